@@ -483,7 +483,7 @@ def bootstrap_lift_interval(mart: DataFrame, experiments: DataFrame, n_replicate
     arm = F.when(_control(), "c").when(_treatment(), "t")
     m = m.withColumn("_arm", arm).where(F.col("_arm").isNotNull())
     m = m.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(n_replicates))))
-    u = (F.xxhash64(F.lit(seed), F.col("b"), F.col("analysis_id")) & F.lit(0x1FFFFFFFFFFFFF)) / F.lit(float(2 ** 53))
+    u = F.xxhash64(F.lit(seed), F.col("b"), F.col("analysis_id")).bitwiseAND(F.lit(0x1FFFFFFFFFFFFF)) / F.lit(float(2 ** 53))
     w = F.size(F.filter(cdf_col, lambda c: c <= u))
     reps = m.withColumn("w", w).groupBy("experiment_id", "b").agg(
         F.sum(F.when(F.col("_arm") == "c", F.col("w"))).alias("w_c"),
