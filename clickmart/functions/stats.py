@@ -1,99 +1,77 @@
-"""Distribution tails and quantiles as Spark column expressions.
+"""Distribution tails and quantiles as Spark SQL expressions.
 
 Spark has no ``erf``, chi-square or Student t distribution functions, so they are built from
-series and continued fractions evaluated with ``aggregate`` over a fixed sequence. The
-expressions stay inside the JVM and only ever run on aggregated result rows.
+series and continued fractions evaluated with ``aggregate`` over a fixed sequence. Every
+builder emits SQL text that the JVM parses in one call (building the same tree node by node
+from Python costs a round trip per node) and binds each argument once with a one-element
+``transform``, so arguments are never copied into every use. The expressions only ever run
+on aggregated result rows.
 
 - erfc: Abramowitz and Stegun 7.1.6 (a series of positive terms) below 2, and the continued
   fraction 7.1.14 from 2 up, 60 terms each.
 - chi-square upper tail for integer degrees of freedom: the finite sums 26.4.4 and 26.4.5.
 - Student t two-sided tail for integer degrees of freedom: 26.7.3 and 26.7.4.
 - normal quantile: a rational first guess refined by one Halley step on the exact CDF.
+
+Arguments are SQL expressions (usually column names); results are Columns.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TERMS = 60
-_SQRT_PI = math.sqrt(math.pi)
-_SQRT2 = math.sqrt(2.0)
+_ids = itertools.count(1)
 
 
-def _c(col: str | Column | float) -> Column:
-    if isinstance(col, Column):
-        return col
-    if isinstance(col, str):
-        return F.col(col)
-    return F.lit(float(col))
+def _v(prefix: str) -> str:
+    """A lambda variable name that no other builder uses."""
+    return f"_{prefix}{next(_ids)}"
 
 
-def _lit(x: float) -> Column:
-    return F.lit(float(x))
+def _let(value: str, body) -> str:
+    """``body(name)`` with ``name`` bound once to ``value``."""
+    name = _v("x")
+    return f"transform(array({value}), {name} -> {body(name)})[0]"
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``body(v)`` with ``v`` bound to ``value`` once.
+def _f(x: float) -> str:
+    return repr(float(x))
 
-    Builders below refer to their argument many times; binding it through a one-element
-    ``transform`` keeps the expression tree linear instead of copying the argument's whole
-    tree into every use.
-    """
-    return F.transform(F.array(value), body)[0]
 
+# --------------------------------------------------------------------------- SQL builders
 
-def _int_seq(lo: int | Column, hi: Column) -> Column:
-    """sequence(lo, hi) as an int array, empty when hi < lo (Spark would count down)."""
-    lo_c = F.lit(lo) if isinstance(lo, int) else lo
-    return F.when(hi >= lo_c, F.sequence(lo_c, hi)).otherwise(F.array().cast("array<int>"))
 
+def erfc_sql(x: str) -> str:
+    """Complementary error function of a SQL expression, as SQL."""
+    def body(v: str) -> str:
+        return _let(f"abs({v})", lambda a: (
+            f"CASE WHEN {v} IS NULL THEN CAST(NULL AS DOUBLE) ELSE "
+            f"(CASE WHEN {v} >= 0 THEN 1.0 ELSE -1.0 END) * {_erfc_abs(a)} "
+            f"+ (CASE WHEN {v} >= 0 THEN 0.0 ELSE 2.0 END) END"))
+    return _let(f"CAST({x} AS DOUBLE)", body)
 
-def erfc(x: str | Column) -> Column:
-    """Complementary error function for any real x (NULL stays NULL)."""
-    return let(_c(x).cast("double"), _erfc)
-
-
-def _erfc(x: Column) -> Column:
-    return let(F.abs(x), lambda ax: _erfc_abs(x, ax))
-
-
-def _erfc_abs(x: Column, ax: Column) -> Column:
-    ks = F.sequence(F.lit(1), F.lit(_TERMS))
-    # 7.1.6: erf(a) = 2/sqrt(pi) exp(-a^2) sum a^(2n+1) 2^n / (1*3*...*(2n+1))
-    series = F.aggregate(
-        ks,
-        F.struct(ax.alias("t"), ax.alias("s")),
-        lambda acc, k: F.struct(
-            (acc["t"] * _lit(2.0) * ax * ax / (k * 2 + 1)).alias("t"),
-            (acc["s"] + acc["t"] * _lit(2.0) * ax * ax / (k * 2 + 1)).alias("s"),
-        ),
-        lambda acc: acc["s"],
-    )
-    erf_small = _lit(2.0 / _SQRT_PI) * F.exp(-ax * ax) * series
-    # 7.1.14: erfc(a) = exp(-a^2)/sqrt(pi) / (a + (1/2)/(a + 1/(a + (3/2)/(a + ...))))
-    fraction = F.aggregate(
-        F.sequence(F.lit(_TERMS), F.lit(1), F.lit(-1)),
-        ax,
-        lambda acc, k: ax + (k / _lit(2.0)) / acc,
-    )
-    erfc_large = F.exp(-ax * ax) / (_lit(_SQRT_PI) * fraction)
-    erfc_abs = F.when(ax < 2.0, _lit(1.0) - erf_small).otherwise(erfc_large)
-    return F.when(x >= 0, erfc_abs).otherwise(_lit(2.0) - erfc_abs)
-
-
-def norm_cdf(z: str | Column) -> Column:
-    """Standard normal distribution function."""
-    z = _c(z).cast("double")
-    return _lit(0.5) * erfc(-z / _lit(_SQRT2))
 
+def _erfc_abs(a: str) -> str:
+    acc, k, f = _v("acc"), _v("k"), _v("f")
+    step = f"{acc}.t * 2.0 * {a} * {a} / (2 * {k} + 1)"
+    series = (f"aggregate(sequence(1, {_TERMS}), named_struct('t', {a}, 's', {a}), "
+              f"({acc}, {k}) -> named_struct('t', {step}, 's', {acc}.s + {step}), {acc} -> {acc}.s)")
+    fraction = f"aggregate(sequence({_TERMS}, 1, -1), {a}, ({f}, {k}) -> {a} + ({k} / 2.0) / {f})"
+    return (f"(CASE WHEN {a} < 2.0 THEN 1.0 - {_f(2.0 / math.sqrt(math.pi))} * exp(-{a} * {a}) * {series} "
+            f"ELSE exp(-{a} * {a}) / ({_f(math.sqrt(math.pi))} * {fraction}) END)")
 
-def norm_sf_two_sided(z: str | Column) -> Column:
-    """Two-sided normal p-value, 2(1 - Phi(|z|)) = erfc(|z| / sqrt 2)."""
-    z = _c(z).cast("double")
-    return erfc(F.abs(z) / _lit(_SQRT2))
+
+def norm_cdf_sql(z: str) -> str:
+    return f"(0.5 * {erfc_sql(f'-({z}) / {_f(math.sqrt(2.0))}')})"
+
+
+def norm_sf_two_sided_sql(z: str) -> str:
+    return erfc_sql(f"abs({z}) / {_f(math.sqrt(2.0))}")
 
 
 # Rational approximation of the normal quantile (P. J. Acklam): numerator and denominator
@@ -109,118 +87,140 @@ _D = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00,
 _P_LOW = 0.02425
 
 
-def _horner(coeffs: tuple[float, ...], x: Column) -> Column:
-    acc = _lit(coeffs[0])
+def _horner(coeffs: tuple[float, ...], x: str) -> str:
+    acc = _f(coeffs[0])
     for c in coeffs[1:]:
-        acc = acc * x + _lit(c)
+        acc = f"({acc} * {x} + {_f(c)})"
     return acc
 
 
-def _ppf_guess(p: Column) -> Column:
-    q_mid = p - _lit(0.5)
-    r = q_mid * q_mid
-    mid = _horner(_A, r) * q_mid / (_horner(_B, r) * r + _lit(1.0))
-    q_lo = F.sqrt(_lit(-2.0) * F.log(p))
-    lo = _horner(_C, q_lo) / (_horner(_D, q_lo) * q_lo + _lit(1.0))
-    q_hi = F.sqrt(_lit(-2.0) * F.log(_lit(1.0) - p))
-    hi = -_horner(_C, q_hi) / (_horner(_D, q_hi) * q_hi + _lit(1.0))
-    return F.when(p < _P_LOW, lo).when(p > 1.0 - _P_LOW, hi).otherwise(mid)
+def _ppf_guess(p: str) -> str:
+    mid = _let(f"{p} - 0.5", lambda q: _let(f"{q} * {q}", lambda r: (
+        f"{_horner(_A, r)} * {q} / ({_horner(_B, r)} * {r} + 1.0)")))
+    lo = _let(f"sqrt(-2.0 * ln({p}))", lambda q: f"{_horner(_C, q)} / ({_horner(_D, q)} * {q} + 1.0)")
+    hi = _let(f"sqrt(-2.0 * ln(1.0 - {p}))", lambda q: f"-{_horner(_C, q)} / ({_horner(_D, q)} * {q} + 1.0)")
+    return f"(CASE WHEN {p} < {_P_LOW} THEN {lo} WHEN {p} > {1 - _P_LOW} THEN {hi} ELSE {mid} END)"
 
 
-def norm_ppf(p: str | Column) -> Column:
+def norm_ppf_sql(p: str) -> str:
     """Standard normal quantile for 0 < p < 1, NULL outside."""
-    return let(_c(p).cast("double"), lambda q: F.when((q > 0) & (q < 1), let(_ppf_guess(q), lambda x0: _halley(q, x0))))
+    def refine(q: str) -> str:
+        def halley(x0: str) -> str:
+            u = f"({norm_cdf_sql(x0)} - {q}) * {_f(math.sqrt(2.0 * math.pi))} * exp({x0} * {x0} / 2.0)"
+            return _let(u, lambda w: f"{x0} - {w} / (1.0 + {x0} * {w} / 2.0)")
+        return f"CASE WHEN {q} > 0 AND {q} < 1 THEN {_let(_ppf_guess(q), halley)} END"
+    return _let(f"CAST({p} AS DOUBLE)", refine)
 
 
-def _halley(p: Column, x0: Column) -> Column:
-    u = (norm_cdf(x0) - p) * _lit(math.sqrt(2.0 * math.pi)) * F.exp(x0 * x0 / _lit(2.0))
-    return let(u, lambda v: x0 - v / (_lit(1.0) + x0 * v / _lit(2.0)))
+def _int_seq(lo: int, hi: str) -> str:
+    return f"(CASE WHEN {hi} >= {lo} THEN sequence({lo}, {hi}) ELSE CAST(array() AS ARRAY<INT>) END)"
 
 
-def chi2_sf(x: str | Column, dof: str | Column) -> Column:
+def chi2_sf_sql(x: str, dof: str) -> str:
     """Upper tail of the chi-square distribution with integer dof >= 1."""
-    return let(_c(x).cast("double"), lambda xv: let(_c(dof).cast("int"), lambda kv: _chi2_sf(xv, kv)))
-
-
-def _chi2_sf(x: Column, k: Column) -> Column:
-    half = x / _lit(2.0)
-    # even dof: exp(-x/2) * sum_{i<k/2} (x/2)^i / i!
-    even_sum = F.aggregate(
-        _int_seq(1, (k / 2).cast("int") - 1),
-        F.struct(_lit(1.0).alias("t"), _lit(1.0).alias("s")),
-        lambda acc, i: F.struct((acc["t"] * half / i).alias("t"), (acc["s"] + acc["t"] * half / i).alias("s")),
-        lambda acc: acc["s"],
-    )
-    even = F.exp(-half) * even_sum
-    # odd dof: erfc(sqrt(x/2)) + sqrt(2/pi) exp(-x/2) sum_{i=1}^{(k-1)/2} x^(i-1/2) / (1*3*...*(2i-1))
-    root = F.sqrt(x)
-    odd_sum = F.aggregate(
-        _int_seq(2, ((k - 1) / 2).cast("int")),
-        F.struct(root.alias("t"), root.alias("s")),
-        lambda acc, i: F.struct((acc["t"] * x / (i * 2 - 1)).alias("t"), (acc["s"] + acc["t"] * x / (i * 2 - 1)).alias("s")),
-        lambda acc: acc["s"],
-    )
-    odd = erfc(F.sqrt(half)) + F.when(k >= 3, _lit(math.sqrt(2.0 / math.pi)) * F.exp(-half) * odd_sum).otherwise(_lit(0.0))
-    value = F.when(k % 2 == 0, even).otherwise(odd)
-    return F.when((k >= 1) & x.isNotNull(), F.when(x <= 0, _lit(1.0)).otherwise(F.least(value, _lit(1.0))))
-
-
-def t_sf_two_sided(t: str | Column, dof: str | Column) -> Column:
+    def body(xv: str, k: str) -> str:
+        acc, i = _v("acc"), _v("i")
+        even_step = f"{acc}.t * ({xv} / 2.0) / {i}"
+        even = (f"exp(-{xv} / 2.0) * aggregate({_int_seq(1, f'CAST({k} / 2 AS INT) - 1')}, "
+                f"named_struct('t', 1.0D, 's', 1.0D), ({acc}, {i}) -> named_struct('t', {even_step}, "
+                f"'s', {acc}.s + {even_step}), {acc} -> {acc}.s)")
+        acc2, j = _v("acc"), _v("j")
+        odd_step = f"{acc2}.t * {xv} / (2 * {j} - 1)"
+        odd_sum = (f"aggregate({_int_seq(2, f'CAST(({k} - 1) / 2 AS INT)')}, "
+                   f"named_struct('t', sqrt({xv}), 's', sqrt({xv})), ({acc2}, {j}) -> named_struct('t', {odd_step}, "
+                   f"'s', {acc2}.s + {odd_step}), {acc2} -> {acc2}.s)")
+        odd = (f"{erfc_sql(f'sqrt({xv} / 2.0)')} + CASE WHEN {k} >= 3 THEN "
+               f"{_f(math.sqrt(2.0 / math.pi))} * exp(-{xv} / 2.0) * {odd_sum} ELSE 0.0 END")
+        value = f"CASE WHEN {k} % 2 = 0 THEN {even} ELSE {odd} END"
+        return (f"CASE WHEN {k} >= 1 AND {xv} IS NOT NULL THEN "
+                f"CASE WHEN {xv} <= 0 THEN 1.0 ELSE least({value}, 1.0) END END")
+    return _let(f"CAST({x} AS DOUBLE)", lambda xv: _let(f"CAST({dof} AS INT)", lambda k: body(xv, k)))
+
+
+def t_sf_two_sided_sql(t: str, dof: str) -> str:
     """Two-sided tail P(|T| > |t|) of Student's t with integer dof >= 1."""
-    return let(_c(t).cast("double"), lambda tv: let(_c(dof).cast("int"), lambda vv: _t_sf(tv, vv)))
-
-
-def _t_sf(t: Column, v: Column) -> Column:
-    return let(F.atan(F.abs(t) / F.sqrt(v.cast("double"))), lambda theta: _t_sf_theta(t, theta, v))
-
-
-def _t_sf_theta(t: Column, theta: Column, v: Column) -> Column:
-    c = F.cos(theta)
-    s = F.sin(theta)
-    c2 = c * c
-    # odd dof: A = 2/pi (theta + sin(theta) (c + c^3 2/3 + c^5 (2*4)/(3*5) + ...)), (v-1)/2 terms
-    odd_sum = F.aggregate(
-        _int_seq(2, ((v - 1) / 2).cast("int")),
-        F.struct(c.alias("t"), c.alias("s")),
-        lambda acc, j: F.struct((acc["t"] * c2 * (j * 2 - 2) / (j * 2 - 1)).alias("t"),
-                                (acc["s"] + acc["t"] * c2 * (j * 2 - 2) / (j * 2 - 1)).alias("s")),
-        lambda acc: acc["s"],
-    )
-    a_odd = _lit(2.0 / math.pi) * (theta + F.when(v >= 3, s * odd_sum).otherwise(_lit(0.0)))
-    # even dof: A = sin(theta) (1 + c^2/2 + c^4 (1*3)/(2*4) + ...), (v-2)/2 terms after the 1
-    even_sum = F.aggregate(
-        _int_seq(1, ((v - 2) / 2).cast("int")),
-        F.struct(_lit(1.0).alias("t"), _lit(1.0).alias("s")),
-        lambda acc, j: F.struct((acc["t"] * c2 * (j * 2 - 1) / (j * 2)).alias("t"),
-                                (acc["s"] + acc["t"] * c2 * (j * 2 - 1) / (j * 2)).alias("s")),
-        lambda acc: acc["s"],
-    )
-    a_even = s * even_sum
-    a = F.when(v % 2 == 1, a_odd).otherwise(a_even)
-    return F.when((v >= 1) & t.isNotNull(), F.greatest(_lit(1.0) - a, _lit(0.0)))
+    def body(tv: str, v: str) -> str:
+        def with_theta(theta: str) -> str:
+            return _let(f"cos({theta})", lambda c: _let(f"{c} * {c}", lambda c2: _t_value(tv, v, theta, c, c2)))
+        return _let(f"atan(abs({tv}) / sqrt(CAST({v} AS DOUBLE)))", with_theta)
+    return _let(f"CAST({t} AS DOUBLE)", lambda tv: _let(f"CAST({dof} AS INT)", lambda v: body(tv, v)))
+
+
+def _t_value(t: str, v: str, theta: str, c: str, c2: str) -> str:
+    acc, j = _v("acc"), _v("j")
+    odd_step = f"{acc}.t * {c2} * (2 * {j} - 2) / (2 * {j} - 1)"
+    odd_sum = (f"aggregate({_int_seq(2, f'CAST(({v} - 1) / 2 AS INT)')}, named_struct('t', {c}, 's', {c}), "
+               f"({acc}, {j}) -> named_struct('t', {odd_step}, 's', {acc}.s + {odd_step}), {acc} -> {acc}.s)")
+    a_odd = f"{_f(2.0 / math.pi)} * ({theta} + CASE WHEN {v} >= 3 THEN sin({theta}) * {odd_sum} ELSE 0.0 END)"
+    acc2, i = _v("acc"), _v("i")
+    even_step = f"{acc2}.t * {c2} * (2 * {i} - 1) / (2 * {i})"
+    even_sum = (f"aggregate({_int_seq(1, f'CAST(({v} - 2) / 2 AS INT)')}, named_struct('t', 1.0D, 's', 1.0D), "
+                f"({acc2}, {i}) -> named_struct('t', {even_step}, 's', {acc2}.s + {even_step}), {acc2} -> {acc2}.s)")
+    a_even = f"sin({theta}) * {even_sum}"
+    return (f"CASE WHEN {v} >= 1 AND {t} IS NOT NULL THEN "
+            f"greatest(1.0 - CASE WHEN {v} % 2 = 1 THEN {a_odd} ELSE {a_even} END, 0.0) END")
+
+
+# --------------------------------------------------------------------------- Column API
+
+
+def erfc(x: str) -> Column:
+    """Complementary error function for any real x (NULL stays NULL)."""
+    return F.expr(erfc_sql(x))
+
+
+def norm_cdf(z: str) -> Column:
+    """Standard normal distribution function."""
+    return F.expr(norm_cdf_sql(z))
+
+
+def norm_sf_two_sided(z: str) -> Column:
+    """Two-sided normal p-value, 2(1 - Phi(|z|)) = erfc(|z| / sqrt 2)."""
+    return F.expr(norm_sf_two_sided_sql(z))
+
+
+def norm_ppf(p: str) -> Column:
+    """Standard normal quantile for 0 < p < 1, NULL outside."""
+    return F.expr(norm_ppf_sql(p))
+
+
+def chi2_sf(x: str, dof: str) -> Column:
+    """Upper tail of the chi-square distribution with integer dof >= 1."""
+    return F.expr(chi2_sf_sql(x, dof))
+
+
+def t_sf_two_sided(t: str, dof: str) -> Column:
+    """Two-sided tail of Student's t with integer dof >= 1."""
+    return F.expr(t_sf_two_sided_sql(t, dof))
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
-    return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))
+    n = F.col(num) if isinstance(num, str) else num
+    d = F.col(den) if isinstance(den, str) else den
+    return F.try_divide(n.cast("double"), d.cast("double"))
 
 
-def two_proportion_ztest(k_t: Column, n_t: Column, k_c: Column, n_c: Column) -> dict[str, Column]:
-    """Pooled two-sided z-test of treatment against control.
+def two_proportion_ztest_sql(k_t: str, n_t: str, k_c: str, n_c: str) -> dict[str, str]:
+    """Pooled two-sided z-test of treatment against control, as SQL over count expressions.
 
     Returns rate_control, rate_treatment, lift, z and p_value. Any value whose formula
     divides by zero (empty arm, zero control rate, pooled rate of 0 or 1) is NULL.
     """
-    kt, nt, kc, nc = (x.cast("double") for x in (k_t, n_t, k_c, n_c))
-    r_t = ratio(kt, nt)
-    r_c = ratio(kc, nc)
-    pooled = ratio(kt + kc, nt + nc)
-    var = pooled * (_lit(1.0) - pooled) * (ratio(_lit(1.0), nt) + ratio(_lit(1.0), nc))
-    z = F.try_divide(r_t - r_c, F.sqrt(var))
+    kt, nt, kc, nc = (f"CAST({x} AS DOUBLE)" for x in (k_t, n_t, k_c, n_c))
+    r_t = f"try_divide({kt}, {nt})"
+    r_c = f"try_divide({kc}, {nc})"
+    z = _let(f"try_divide({kt} + {kc}, {nt} + {nc})", lambda r: (
+        f"try_divide({r_t} - {r_c}, sqrt({r} * (1.0 - {r}) * (try_divide(1.0D, {nt}) + try_divide(1.0D, {nc}))))"))
     return {
         "rate_control": r_c,
         "rate_treatment": r_t,
-        "lift": ratio(r_t, r_c) - _lit(1.0),
+        "lift": f"(try_divide({r_t}, {r_c}) - 1.0)",
         "z": z,
-        "p_value": norm_sf_two_sided(z),
+        "p_value": norm_sf_two_sided_sql(z),
     }
+
+
+def two_proportion_ztest(k_t: str, n_t: str, k_c: str, n_c: str) -> dict[str, Column]:
+    """:func:`two_proportion_ztest_sql` as Columns."""
+    return {k: F.expr(v) for k, v in two_proportion_ztest_sql(k_t, n_t, k_c, n_c).items()}

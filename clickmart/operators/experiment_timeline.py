@@ -70,7 +70,7 @@ def cumulative_daily_readout(users: DataFrame, experiments: DataFrame) -> DataFr
     w = Window.partitionBy("experiment_id").orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = full.select("experiment_id", "as_of_date",
                       *[F.sum(c).over(w).alias(c) for c in ("n_c", "n_t", "k_c", "k_t")])
-    t = two_proportion_ztest(F.col("k_t"), F.col("n_t"), F.col("k_c"), F.col("n_c"))
+    t = two_proportion_ztest("k_t", "n_t", "k_c", "n_c")
     return cum.select(
         "experiment_id", "as_of_date",
         F.col("n_c").cast("bigint").alias("n_control"), F.col("n_t").cast("bigint").alias("n_treatment"),
@@ -108,7 +108,7 @@ def novelty_check(events: DataFrame, experiments: DataFrame, assignments: DataFr
     grid = small(reg.where(F.col("n_weeks") > 0).select(
         "experiment_id", "n_weeks", F.explode(F.sequence(F.lit(0), F.col("n_weeks") - 1)).alias("week")))
     full = grid.join(agg, ["experiment_id", "week"], "left").na.fill(0, ["n_c", "n_t", "k_c", "k_t"])
-    t = two_proportion_ztest(F.col("k_t"), F.col("n_t"), F.col("k_c"), F.col("n_c"))
+    t = two_proportion_ztest("k_t", "n_t", "k_c", "n_c")
     full = full.withColumn("lift", t["lift"]).withColumn("rate_control", t["rate_control"]) \
         .withColumn("rate_treatment", t["rate_treatment"])
     w = Window.partitionBy("experiment_id")
@@ -137,7 +137,7 @@ def pre_period_aa_check(pre_users: DataFrame, experiments: DataFrame) -> DataFra
         F.sum(F.when(F.col("_t"), F.col("had_click")).otherwise(0)).alias("k_t"))
     out = small(experiments.select("experiment_id", "alpha")).join(agg, "experiment_id", "left") \
         .na.fill(0, ["n_c", "n_t", "k_c", "k_t"])
-    t = two_proportion_ztest(F.col("k_t"), F.col("n_t"), F.col("k_c"), F.col("n_c"))
+    t = two_proportion_ztest("k_t", "n_t", "k_c", "n_c")
     return out.select(
         "experiment_id",
         F.col("n_c").cast("bigint").alias("n_control"), F.col("n_t").cast("bigint").alias("n_treatment"),

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.hashing import TWO_POW_32, h32, salted_unit
-from clickmart.functions.stats import chi2_sf, norm_cdf, norm_ppf, ratio, t_sf_two_sided, two_proportion_ztest
+from clickmart.functions.stats import chi2_sf, norm_cdf, ratio, t_sf_two_sided, two_proportion_ztest
 from clickmart.operators.common import join_null_safe
 from clickmart.operators.experiment_mart import ATTRIBUTES
-from clickmart.operators.registry import experiment_arms, small
+from clickmart.operators.registry import experiment_arms, small, with_quantiles
 
 USER_METRICS = ("had_click", "had_contact")
 SEGMENTS = ("device_type", "region", "user_type")
@@ -151,9 +151,9 @@ def srm_chi2(mart: DataFrame, experiments: DataFrame, by: Sequence[str] = ()) ->
         F.sum(term).alias("_chi2"),
         (F.count("*") - 1).cast("int").alias("dof"),
     )
-    chi2 = F.when(F.col("n_total") > 0, F.col("_chi2"))
-    return agg.withColumn("chi2", chi2).withColumn("p_value", chi2_sf(F.col("chi2"), F.col("dof"))) \
-        .drop("_chi2")
+    keep = [c for c in agg.columns if c != "_chi2"]
+    return agg.select(*keep, F.when(F.col("n_total") > 0, F.col("_chi2")).alias("chi2"),
+                      chi2_sf("CASE WHEN n_total > 0 THEN _chi2 END", "dof").alias("p_value"))
 
 
 def srm_test(mart: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def balance_test(mart: DataFrame, experiments: DataFrame, attrs: Sequence[str] =
     agg = cells.groupBy(*key).agg(F.sum(term).alias("chi2"), F.first("dof").alias("dof"))
     reg = experiments.select("experiment_id", "alpha")
     out = agg.join(small(reg), "experiment_id")
-    p = F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_sf(F.col("chi2"), F.col("dof")))
+    p = F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_sf("chi2", "dof"))
     chi2 = F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.col("chi2"))
     return out.select("experiment_id", "attribute", chi2.alias("chi2"), "dof", p.alias("p_value"),
                       F.coalesce(p > F.col("alpha"), F.lit(False)).alias("balanced"))
@@ -214,7 +214,7 @@ def proportion_ztest(mart: DataFrame, experiments: DataFrame, metrics: Sequence[
     """Pooled two-sided z-test of treatment against control per experiment and metric."""
     long = _long_metrics(_metric_totals(mart, experiments, (), metrics), (), metrics)
     long = long.join(small(experiments.select("experiment_id", "alpha")), "experiment_id")
-    t = two_proportion_ztest(F.col("k_t"), F.col("n_t"), F.col("k_c"), F.col("n_c"))
+    t = two_proportion_ztest("k_t", "n_t", "k_c", "n_c")
     return long.select(
         "experiment_id", "metric",
         F.col("n_c").cast("bigint").alias("n_control"), F.col("n_t").cast("bigint").alias("n_treatment"),
@@ -224,8 +224,7 @@ def proportion_ztest(mart: DataFrame, experiments: DataFrame, metrics: Sequence[
     )
 
 
-def _wald(r_t: Column, n_t: Column, r_c: Column, n_c: Column, alpha: Column) -> dict[str, Column]:
-    z = norm_ppf(F.lit(1.0) - alpha / 2)
+def _wald(r_t: Column, n_t: Column, r_c: Column, n_c: Column, z: Column) -> dict[str, Column]:
     half = z * F.sqrt(F.try_divide(r_t * (F.lit(1.0) - r_t), n_t.cast("double"))
                       + F.try_divide(r_c * (F.lit(1.0) - r_c), n_c.cast("double")))
     diff = r_t - r_c
@@ -235,9 +234,9 @@ def _wald(r_t: Column, n_t: Column, r_c: Column, n_c: Column, alpha: Column) ->
 def wald_diff_interval(mart: DataFrame, experiments: DataFrame, metrics: Sequence[str] = USER_METRICS) -> DataFrame:
     """Unpooled Wald interval for treatment minus control, per experiment and metric."""
     long = _long_metrics(_metric_totals(mart, experiments, (), metrics), (), metrics)
-    long = long.join(small(experiments.select("experiment_id", "alpha")), "experiment_id")
+    long = long.join(small(with_quantiles(experiments).select("experiment_id", "alpha", "_za")), "experiment_id")
     r_t, r_c = ratio("k_t", "n_t"), ratio("k_c", "n_c")
-    w = _wald(r_t, F.col("n_t"), r_c, F.col("n_c"), F.col("alpha"))
+    w = _wald(r_t, F.col("n_t"), r_c, F.col("n_c"), F.col("_za"))
     return long.select("experiment_id", "metric", w["diff"].alias("diff"), w["ci_low"].alias("ci_low"),
                        w["ci_high"].alias("ci_high"), (F.lit(1.0) - F.col("alpha")).alias("confidence"))
 
@@ -268,7 +267,7 @@ def guardrail_test(mart: DataFrame, experiments: DataFrame) -> DataFrame:
     totals = _decision_totals(mart, experiments)
     reg = experiments.where(F.col("guardrail_metric").isNotNull()).select("experiment_id", "alpha")
     out = totals.join(small(reg), "experiment_id")
-    t = two_proportion_ztest(F.col("kg_t"), F.col("kp_t"), F.col("kg_c"), F.col("kp_c"))
+    t = two_proportion_ztest("kg_t", "kp_t", "kg_c", "kp_c")
     violated = (t["p_value"] < F.col("alpha")) & (t["rate_treatment"] < t["rate_control"])
     return out.select(
         "experiment_id",
@@ -287,8 +286,8 @@ def wilson_intervals(mart: DataFrame, experiments: DataFrame, metrics: Sequence[
     full = grid.join(per_arm, ["experiment_id", "experiment_group"], "left")
     items = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"k_{m}").alias("k")) for m in metrics])
     long = full.select("experiment_id", "experiment_group", F.coalesce("n", F.lit(0)).alias("n"), F.inline(items))
-    long = long.join(small(experiments.select("experiment_id", "alpha")), "experiment_id")
-    z = norm_ppf(F.lit(1.0) - F.col("alpha") / 2)
+    long = long.join(small(with_quantiles(experiments).select("experiment_id", "_za")), "experiment_id")
+    z = F.col("_za")
     n = F.col("n").cast("double")
     r = ratio(F.coalesce("k", F.lit(0)), n)
     centre = r + z * z / (n * 2)
@@ -304,32 +303,28 @@ def wilson_intervals(mart: DataFrame, experiments: DataFrame, metrics: Sequence[
 
 
 def launch_decision_columns(t: DataFrame) -> DataFrame:
-    """Adds srm_p-based, primary and guardrail tests and the decision to decision totals.
+    """Adds the primary and guardrail tests and the decision to decision totals with srm_p.
 
     First match wins: invalid_srm, guardrail_violated, ship (significant and lift >= mde),
     else do_not_ship. Undefined statistics count as not significant.
     """
-    prim = two_proportion_ztest(F.col("kp_t"), F.col("n_t"), F.col("kp_c"), F.col("n_c"))
-    guard = two_proportion_ztest(F.col("kg_t"), F.col("kp_t"), F.col("kg_c"), F.col("kp_c"))
+    prim = two_proportion_ztest("kp_t", "n_t", "kp_c", "n_c")
+    guard = two_proportion_ztest("kg_t", "kp_t", "kg_c", "kp_c")
     has_guard = F.col("guardrail_metric").isNotNull()
-    out = (t.withColumn("rate_control", prim["rate_control"])
-           .withColumn("rate_treatment", prim["rate_treatment"])
-           .withColumn("lift", prim["lift"])
-           .withColumn("z", prim["z"])
-           .withColumn("p_value", prim["p_value"])
-           .withColumn("guardrail_p", F.when(has_guard, guard["p_value"]))
-           .withColumn("_g_drop", F.when(has_guard, guard["rate_treatment"] < guard["rate_control"])))
+    out = t.select("*", *[prim[k].alias(k) for k in ("rate_control", "rate_treatment", "lift", "z", "p_value")],
+                   F.when(has_guard, guard["p_value"]).alias("guardrail_p"),
+                   F.when(has_guard, guard["rate_treatment"] < guard["rate_control"]).alias("_g_drop"))
     decision = (F.when(F.col("srm_p") < F.col("alpha"), "invalid_srm")
                 .when((F.col("guardrail_p") < F.col("alpha")) & F.col("_g_drop"), "guardrail_violated")
                 .when((F.col("p_value") < F.col("alpha")) & (F.col("lift") >= F.col("mde")), "ship")
                 .otherwise("do_not_ship"))
-    return out.withColumn("decision", decision).drop("_g_drop")
+    return out.select(*[c for c in out.columns if c != "_g_drop"], decision.alias("decision"))
 
 
 def _decisions(mart: DataFrame, experiments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = _decision_totals(mart, experiments, by)
     srm = srm_chi2(mart, experiments, by).select("experiment_id", *by, F.col("p_value").alias("srm_p"))
-    reg = experiments.select("experiment_id", "alpha", "mde", "guardrail_metric")
+    reg = with_quantiles(experiments).select("experiment_id", "alpha", "mde", "guardrail_metric", "_za")
     t = join_null_safe(totals, srm, ["experiment_id", *by], "left").join(small(reg), "experiment_id")
     return launch_decision_columns(t)
 
@@ -337,7 +332,7 @@ def _decisions(mart: DataFrame, experiments: DataFrame, by: Sequence[str] = ())
 def ab_test_readout(mart: DataFrame, experiments: DataFrame) -> DataFrame:
     """One row per experiment: SRM, primary test, Wald interval, guardrail and the decision."""
     d = _decisions(mart, experiments)
-    w = _wald(F.col("rate_treatment"), F.col("n_t"), F.col("rate_control"), F.col("n_c"), F.col("alpha"))
+    w = _wald(F.col("rate_treatment"), F.col("n_t"), F.col("rate_control"), F.col("n_c"), F.col("_za"))
     return d.select(
         "experiment_id",
         F.col("n_c").cast("bigint").alias("n_control"), F.col("n_t").cast("bigint").alias("n_treatment"),
@@ -360,7 +355,7 @@ def segment_lift_tests(mart: DataFrame, experiments: DataFrame, segments: Sequen
     long = unpivot_segments(mart, segments)
     totals = _metric_totals(long, experiments, ["segment", "segment_value"], ["had_click"])
     totals = totals.join(small(experiments.select("experiment_id", "alpha")), "experiment_id")
-    t = two_proportion_ztest(F.col("k_t_had_click"), F.col("n_t"), F.col("k_c_had_click"), F.col("n_c"))
+    t = two_proportion_ztest("k_t_had_click", "n_t", "k_c_had_click", "n_c")
     return totals.select(
         "experiment_id", "segment", "segment_value",
         F.col("n_c").cast("bigint").alias("n_control"), F.col("n_t").cast("bigint").alias("n_treatment"),
@@ -373,15 +368,15 @@ def segment_lift_tests(mart: DataFrame, experiments: DataFrame, segments: Sequen
 def power_and_mde(mart: DataFrame, experiments: DataFrame) -> DataFrame:
     """Detectable effect and power at the observed arm sizes (the sample-size formula inverted)."""
     t = _decision_totals(mart, experiments)
-    reg = experiments.select("experiment_id", "alpha", "power", "mde")
+    reg = with_quantiles(experiments).select("experiment_id", "mde", "_za", "_zb")
     t = t.join(small(reg), "experiment_id")
-    rc = ratio("kp_c", "n_c")
-    se = F.sqrt(rc * (F.lit(1.0) - rc) * (ratio(F.lit(1.0), "n_t") + ratio(F.lit(1.0), "n_c")))
-    se = F.when(se > 0, se)
-    za = norm_ppf(F.lit(1.0) - F.col("alpha") / 2)
-    zb = norm_ppf(F.col("power"))
+    t = t.withColumn("_rc", ratio("kp_c", "n_c"))
+    rc = F.col("_rc")
+    t = t.withColumn("_se", F.sqrt(rc * (F.lit(1.0) - rc) * (ratio(F.lit(1.0), "n_t") + ratio(F.lit(1.0), "n_c"))))
+    se = F.when(F.col("_se") > 0, F.col("_se"))
+    za, zb = F.col("_za"), F.col("_zb")
     mde_abs = (za + zb) * se
-    power = norm_cdf(F.try_divide(rc * F.col("mde"), se) - za)
+    power = norm_cdf("try_divide(_rc * mde, CASE WHEN _se > 0 THEN _se END) - _za")
     return t.select(
         "experiment_id",
         F.col("n_c").cast("bigint").alias("n_control"), F.col("n_t").cast("bigint").alias("n_treatment"),
@@ -409,7 +404,7 @@ def aa_test(mart: DataFrame, experiments: DataFrame, salts: Sequence[str] | None
         F.sum(F.when(~in_a, F.col("had_click")).otherwise(0)).alias("k_b"),
         F.first("alpha").alias("alpha"),
     )
-    t = two_proportion_ztest(F.col("k_b"), F.col("n_b"), F.col("k_a"), F.col("n_a"))
+    t = two_proportion_ztest("k_b", "n_b", "k_a", "n_a")
     return agg.select(
         "experiment_id", "salt", F.col("n_a").cast("bigint").alias("n_a"), F.col("n_b").cast("bigint").alias("n_b"),
         t["rate_control"].alias("rate_a"), t["rate_treatment"].alias("rate_b"),
@@ -451,13 +446,13 @@ def bucketed_ttest(mart: DataFrame, experiments: DataFrame, n_buckets: int = 100
     sp2 = F.when(dof > 0, (ss_c + ss_t) / dof)
     se = F.sqrt(sp2 * (ratio(F.lit(1.0), b_c) + ratio(F.lit(1.0), b_t)))
     t = F.try_divide(F.col("mean_t") - F.col("mean_c"), F.when(se > 0, se))
-    p = t_sf_two_sided(t, dof)
-    return out.select(
-        "experiment_id", b_c.cast("int").alias("buckets_control"), b_t.cast("int").alias("buckets_treatment"),
+    out = out.select(
+        "experiment_id", "alpha", b_c.cast("int").alias("buckets_control"), b_t.cast("int").alias("buckets_treatment"),
         F.col("mean_c").alias("mean_control"), F.col("mean_t").alias("mean_treatment"),
-        t.alias("t"), F.when(dof > 0, dof).cast("int").alias("dof"), p.alias("p_value"),
-        F.coalesce(p < F.col("alpha"), F.lit(False)).alias("significant"),
-    )
+        t.alias("t"), F.when(dof > 0, dof).cast("int").alias("dof"))
+    p = t_sf_two_sided("t", "dof")
+    return out.select("experiment_id", "buckets_control", "buckets_treatment", "mean_control", "mean_treatment",
+                      "t", "dof", p.alias("p_value"), F.coalesce(p < F.col("alpha"), F.lit(False)).alias("significant"))
 
 
 def bootstrap_lift_interval(mart: DataFrame, experiments: DataFrame, n_replicates: int = 200,

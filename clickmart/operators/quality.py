@@ -67,12 +67,14 @@ def identity_tier_check(events: DataFrame) -> DataFrame:
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per event_id: the copy that arrived first.
 
-    Ties on ingested_at go to the least (event_timestamp, session_id, event_type). Only
-    duplicates are removed; invalid values and NULLs stay. min_by is combined map-side, so
-    a key's copies never meet in one task more than once.
+    Ties on ingested_at go to the least (event_timestamp, session_id, event_type), and any
+    remaining tie to the least of the other columns in table order (NULL first), so the
+    choice never depends on task order. Only duplicates are removed; invalid values and
+    NULLs stay. min_by is combined map-side, so a key's copies meet in one task only once.
     """
     cols = [c for c in events.columns]
-    order = F.struct("ingested_at", "event_timestamp", "session_id", "event_type")
+    first = ["ingested_at", "event_timestamp", "session_id", "event_type"]
+    order = F.struct(*first, *[c for c in cols if c not in first and c != "event_id"])
     best = F.min_by(F.struct(*cols), order).alias("_row")
     return events.groupBy("event_id").agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 

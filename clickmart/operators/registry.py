@@ -24,6 +24,17 @@ def small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
+def with_quantiles(experiments: DataFrame) -> DataFrame:
+    """The registry with the normal quantiles its tests need, as plain columns.
+
+    ``_za`` = z at 1 - alpha/2 and ``_zb`` = z at power, computed once per experiment on the
+    registry's rows so no later expression repeats the quantile's expression tree.
+    """
+    from clickmart.functions.stats import norm_ppf
+
+    return experiments.select("*", norm_ppf("1.0 - alpha / 2").alias("_za"), norm_ppf("power").alias("_zb"))
+
+
 def experiment_arms(experiments: DataFrame) -> DataFrame:
     """One row per (experiment_id, arm) with its position (0 = control) and planned weight."""
     return experiments.select(
