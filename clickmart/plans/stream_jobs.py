@@ -47,9 +47,13 @@ def stream_active_users_approx(spark: SparkSession, base_dir: str, out_dir: str
     return counters.run_active_users_approx(landed_raw_events(spark, base_dir, RAW_EVENT_FILES), out)
 
 
-def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Running per-arm counters for every experiment while events stream in."""
-    t = Tables(spark, base_dir)
+def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              tables_dir: str | None = None) -> DataFrame:
+    """Running per-arm counters for every experiment while events stream in.
+
+    The registry and assignments are read from ``tables_dir`` (default: ``base_dir``).
+    """
+    t = Tables(spark, tables_dir or base_dir)
     out = out_dir or fresh_path(spark, "stream_experiment_monitor")
     return counters.run_experiment_monitor(landed_raw_events(spark, base_dir, RAW_EVENT_FILES),
                                            t.experiments, t.experiment_assignments, out)
