@@ -12,7 +12,8 @@ from clickmart.operators.experiment_mart import experiment_user_mart, experiment
 from clickmart.operators.registry import small
 from clickmart.operators.staging import attribute_experiment, stage_section
 from clickmart.plans.common import Tables, write_named
-from clickmart.schemas import RAW_EVENT_COLUMNS
+from clickmart.schemas import EXPERIMENTS, RAW_EVENT_COLUMNS
+from clickmart.sources.tables import scan_source
 
 # The experiment whose arms the auto-parts staging table carries.
 STAGED_EXPERIMENT = "parts_tile_layout"
@@ -41,18 +42,21 @@ def _mart(t: Tables) -> DataFrame:
 
 def build_ab_test_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-user experiment mart, written sorted by analysis_id."""
-    return write_named(_mart(Tables(spark, base_dir)), "mart_ab_test", sort_by=["experiment_id", "analysis_id"])
+    return write_named(_mart(Tables(spark, base_dir)), "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
 
 
-def ab_test_readout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The end-to-end readout of every registered experiment.
+def ab_test_readout(spark: SparkSession, base_dir: str, registry: str | None = None) -> DataFrame:
+    """The end-to-end readout of every experiment in the registry.
 
-    The user mart is written once and every test reads the stored copy; the readout table
-    is written too.
+    ``registry`` is the path of an experiments table to evaluate (default: the one in
+    ``base_dir``). The user mart is written once and every test reads the stored copy; the
+    readout table is written too.
     """
     t = Tables(spark, base_dir)
-    mart = write_named(_mart(t), "mart_ab_test", sort_by=["experiment_id", "analysis_id"])
-    return write_named(ev.ab_test_readout(mart, t.experiments), "ab_test_readout", sort_by=["experiment_id"])
+    experiments = scan_source(spark, registry, EXPERIMENTS) if registry else t.experiments
+    mart = write_named(experiment_user_mart(t.raw_events, experiments, t.experiment_assignments),
+                       "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
+    return write_named(ev.ab_test_readout(mart, experiments), "ab_test_readout", sort_by=["experiment_id"])
 
 
 def _on_mart(fn):

@@ -96,3 +96,19 @@ def test_stream_active_users_within_error(spark, sf001, landing):
     exact = {(r.section, r.event_date): r.dau for r in dashboard_jobs.active_users(spark, sf001).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_stream_dedupe_keeps_a_first_arrival_on_odd_rows(spark, odd):
+    """On tables with repeated keys, every kept row is a least copy of its event_id by
+    (ingested_at, event_timestamp, session_id, event_type) among the valid rows."""
+    from pyspark.sql import Window
+
+    out = tempfile.mkdtemp(prefix="clickmart-dedupe-odd-")
+    got = stream_jobs.stream_ingest_raw_events(spark, odd, out)
+    valid = Tables(spark, odd).raw_events.where(rejection_reason().isNull())
+    order = ["ingested_at", "event_timestamp", "session_id", "event_type"]
+    least = valid.withColumn("_r", F.rank().over(Window.partitionBy("event_id").orderBy(*order))) \
+        .where(F.col("_r") == 1).drop("_r")
+    assert got.count() == valid.select("event_id").distinct().count()
+    assert got.select("event_id").distinct().count() == got.count()
+    assert got.exceptAll(least).count() == 0
