@@ -142,7 +142,7 @@ def t_sf_two_sided_sql(t: str, dof: str) -> str:
     def body(tv: str, v: str) -> str:
         def with_theta(theta: str) -> str:
             return _let(f"cos({theta})", lambda c: _let(f"{c} * {c}", lambda c2: _t_value(tv, v, theta, c, c2)))
-        return _let(f"atan(abs({tv}) / sqrt(CAST({v} AS DOUBLE)))", with_theta)
+        return _let(f"atan(try_divide(abs({tv}), sqrt(CAST({v} AS DOUBLE))))", with_theta)
     return _let(f"CAST({t} AS DOUBLE)", lambda tv: _let(f"CAST({dof} AS INT)", lambda v: body(tv, v)))
 
 

@@ -288,7 +288,7 @@ def wilson_intervals(mart: DataFrame, experiments: DataFrame, metrics: Sequence[
     long = full.select("experiment_id", "experiment_group", F.coalesce("n", F.lit(0)).alias("n"), F.inline(items))
     long = long.join(small(with_quantiles(experiments).select("experiment_id", "_za")), "experiment_id")
     z = F.col("_za")
-    n = F.col("n").cast("double")
+    n = F.when(F.col("n") > 0, F.col("n").cast("double"))
     r = ratio(F.coalesce("k", F.lit(0)), n)
     centre = r + z * z / (n * 2)
     spread = z * F.sqrt(r * (F.lit(1.0) - r) / n + z * z / (n * n * 4))
