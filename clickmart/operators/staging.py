@@ -136,13 +136,33 @@ def attach_arms(rows: DataFrame, assignments: DataFrame, salt_col: str | None =
             .drop("_ukey", "_ckey", "_uexp", "_cexp"))
 
 
+def _pair_key(user_id: Column, cookie_id: Column) -> Column:
+    """One NULL-free join key for an exact (user_id, cookie_id) pair of raw values."""
+    def part(c: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("="), c), F.lit("\u0000"))
+    return F.concat(part(user_id), F.lit("\u0001"), part(cookie_id))
+
+
 def attribute_experiment(events: DataFrame, experiment_assignments: DataFrame) -> DataFrame:
     """Give every event its arm in one experiment, or 'none' with a ZERO experiment id.
 
-    ``experiment_assignments`` holds the enrolments of that one experiment. One output row
-    per input row, because the enrolment side has one row per id.
+    ``experiment_assignments`` holds the enrolments of that one experiment. Arms are
+    resolved once per distinct (user_id, cookie_id) pair, far fewer than events, and each
+    event then meets its pair's arm in a single join. Rows without any id cannot match and
+    get a spread-out key, so anonymous traffic does not land in one partition. One output
+    row per input row.
     """
-    out = attach_arms(events, experiment_assignments, salt_col="event_id", per_experiment=False)
-    return (out.withColumn("experiment_id", F.coalesce("experiment_id", F.lit(ZERO_ID)))
-            .withColumn("experiment_group", F.coalesce("experiment_group", F.lit("none")))
-            .drop("user_group", "cookie_group"))
+    uid, cid = F.col("user_id"), F.col("cookie_id")
+    pairs = (events.where(~(is_missing("user_id") & is_missing("cookie_id")))
+             .select("user_id", "cookie_id").distinct())
+    arms = attach_arms(pairs, experiment_assignments, per_experiment=False) \
+        .where(F.col("experiment_group").isNotNull()) \
+        .select(_pair_key(uid, cid).alias("_pk"), F.col("experiment_group").alias("_grp"),
+                F.col("experiment_id").alias("_exp"))
+    no_ids = is_missing("user_id") & is_missing("cookie_id")
+    keyed = events.withColumn("_pk", F.when(no_ids, F.concat(F.lit("\u0002"), F.col("event_id").cast("string")))
+                              .otherwise(_pair_key(uid, cid)))
+    out = keyed.join(arms, "_pk", "left").drop("_pk")
+    cols = [c for c in events.columns if c not in ("experiment_group", "experiment_id")]
+    return out.select(*cols, F.coalesce("_grp", F.lit("none")).alias("experiment_group"),
+                      F.coalesce("_exp", F.lit(ZERO_ID)).alias("experiment_id"))
