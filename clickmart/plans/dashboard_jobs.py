@@ -88,6 +88,11 @@ def kpi_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.kpi_drilldown(_realty(spark, base_dir), "week", ["region"])
 
 
+def monthly_kpis_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar-month real-estate KPIs per category, with users recounted for the month."""
+    return kpis.kpi_drilldown(_realty(spark, base_dir), "month", ["category"])
+
+
 def dashboard_mart_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw real-estate event counts against the dashboard mart's counters."""
     realty = _realty(spark, base_dir)
