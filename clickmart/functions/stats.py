@@ -196,6 +196,8 @@ def t_sf_two_sided(t: str, dof: str) -> Column:
 
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(f"try_divide(CAST(`{num}` AS DOUBLE), CAST(`{den}` AS DOUBLE))")
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
     return F.try_divide(n.cast("double"), d.cast("double"))

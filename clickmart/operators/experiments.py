@@ -23,18 +23,17 @@ USER_METRICS = ("had_click", "had_contact")
 SEGMENTS = ("device_type", "region", "user_type")
 
 
-def metric_value(name: Column) -> Column:
+def metric_value(name: str) -> Column:
     """The mart's 0/1 metric named by a column (a registry field such as primary_metric)."""
-    m = F.create_map(*[x for n in USER_METRICS for x in (F.lit(n), F.col(n))])
-    return F.try_element_at(m, name)
+    return F.expr("CASE " + " ".join(f"WHEN {name} = '{m}' THEN {m}" for m in USER_METRICS) + " END")
 
 
 def _control() -> Column:
-    return F.col("experiment_group") == F.try_element_at(F.col("_x_arms"), F.lit(1))
+    return F.expr("experiment_group = try_element_at(_x_arms, 1)")
 
 
 def _treatment() -> Column:
-    return F.col("experiment_group") == F.try_element_at(F.col("_x_arms"), F.lit(2))
+    return F.expr("experiment_group = try_element_at(_x_arms, 2)")
 
 
 def _with_registry(mart: DataFrame, experiments: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
@@ -244,8 +243,8 @@ def wald_diff_interval(mart: DataFrame, experiments: DataFrame, metrics: Sequenc
 def _decision_totals(mart: DataFrame, experiments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (experiment_id, *by): arm sizes and successes on the primary and guardrail metrics."""
     m = _with_registry(mart, experiments, ["primary_metric", "guardrail_metric"])
-    prim = metric_value(F.col("primary_metric"))
-    guard = metric_value(F.col("guardrail_metric"))
+    prim = metric_value("primary_metric")
+    guard = metric_value("guardrail_metric")
     p1 = prim == 1
     return m.groupBy("experiment_id", *by).agg(
         F.count("*").alias("n_users"),
@@ -466,21 +465,20 @@ def bootstrap_lift_interval(mart: DataFrame, experiments: DataFrame, n_replicate
     """
     import math
 
-    # Cumulative Poisson(1) probabilities P(W <= k) for k = 0..19; a weight is the number
-    # of these a uniform draw exceeds.
+    # Cumulative Poisson(1) probabilities P(W <= k) for k = 0..19; a weight is the first k
+    # whose cumulative probability exceeds a uniform draw (a CASE chain, so it compiles).
     cdf, term, acc = [], math.exp(-1.0), 0.0
     for k in range(20):
         acc += term
         cdf.append(acc)
         term /= (k + 1)
-    cdf_col = F.array(*[F.lit(c) for c in cdf])
+    draw = f"(xxhash64({int(seed)}, b, analysis_id) & {0x1FFFFFFFFFFFFF}) / {float(2 ** 53)!r}"
+    weight = F.expr("CASE " + " ".join(f"WHEN {draw} < {c!r} THEN {k}" for k, c in enumerate(cdf)) + " ELSE 20 END")
     m = _with_registry(mart, experiments)
     arm = F.when(_control(), "c").when(_treatment(), "t")
     m = m.withColumn("_arm", arm).where(F.col("_arm").isNotNull())
     m = m.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(n_replicates))))
-    u = F.xxhash64(F.lit(seed), F.col("b"), F.col("analysis_id")).bitwiseAND(F.lit(0x1FFFFFFFFFFFFF)) / F.lit(float(2 ** 53))
-    w = F.size(F.filter(cdf_col, lambda c: c <= u))
-    reps = m.withColumn("w", w).groupBy("experiment_id", "b").agg(
+    reps = m.withColumn("w", weight).groupBy("experiment_id", "b").agg(
         F.sum(F.when(F.col("_arm") == "c", F.col("w"))).alias("w_c"),
         F.sum(F.when(F.col("_arm") == "c", F.col("w") * F.col("had_click"))).alias("k_c"),
         F.sum(F.when(F.col("_arm") == "t", F.col("w"))).alias("w_t"),

@@ -118,10 +118,8 @@ def attach_arms(rows: DataFrame, assignments: DataFrame, salt_col: str | None =
     by_cookie = earliest_assignments(assignments, "cookie_id").select(
         F.col("experiment_id").alias("_cexp"), F.col("cookie_id").alias("_ckey"),
         F.col("experiment_group").alias("cookie_group"))
-    u_salt = F.col(salt_col) if salt_col else F.col("cookie_id")
-    c_salt = F.col(salt_col) if salt_col else F.col("user_id")
-    keyed = (rows.withColumn("_ukey", spread_key("user_id", F.coalesce(u_salt.cast("string"), F.lit(""))))
-             .withColumn("_ckey", spread_key("cookie_id", F.coalesce(c_salt.cast("string"), F.lit("")))))
+    keyed = rows.select("*", spread_key("user_id", salt_col or "cookie_id").alias("_ukey"),
+                        spread_key("cookie_id", salt_col or "user_id").alias("_ckey"))
     if per_experiment:
         u_on = [keyed["experiment_id"] == by_user["_uexp"], keyed["_ukey"] == by_user["_ukey"]]
         joined = keyed.join(by_user, u_on, "left").drop(by_user["_ukey"])
