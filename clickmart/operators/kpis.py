@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.calendar import day_of_week, week_start
@@ -118,38 +118,56 @@ def retention_checkpoints(retention: DataFrame, days: Sequence[int] = (1, 7, 14,
                       (F.lit(1.0) - F.col("retention")).alias("churn"))
 
 
-def funnel_conversion(events: DataFrame) -> DataFrame:
-    """Daily view-to-click and click-to-contact conversion per category (counts, no ordering)."""
-    et = F.col("event_type")
-    agg = events.groupBy(F.to_date("event_timestamp").alias("event_date"), "category").agg(
-        F.count_if(et == "page_view").cast("bigint").alias("n_page_views"),
-        F.count_if(et == "listing_click").cast("bigint").alias("n_listing_clicks"),
-        F.count_if(et == "contact_seller").cast("bigint").alias("n_contacts"))
+def funnel_conversion(df: DataFrame) -> DataFrame:
+    """Daily view-to-click and click-to-contact conversion per category (counts, no ordering).
+
+    ``df`` is either real-estate events or the daily dashboard mart; the mart's counters
+    are summed over its other dimensions, so a dashboard refresh need not rescan events.
+    """
+    if "n_page_views" in df.columns:
+        agg = df.groupBy("event_date", "category").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("n_page_views", "n_listing_clicks", "n_contacts")])
+    else:
+        et = F.col("event_type")
+        agg = df.groupBy(F.to_date("event_timestamp").alias("event_date"), "category").agg(
+            F.count_if(et == "page_view").cast("bigint").alias("n_page_views"),
+            F.count_if(et == "listing_click").cast("bigint").alias("n_listing_clicks"),
+            F.count_if(et == "contact_seller").cast("bigint").alias("n_contacts"))
     return agg.withColumn("view_to_click", ratio("n_listing_clicks", "n_page_views")) \
         .withColumn("click_to_contact", ratio("n_contacts", "n_listing_clicks"))
 
 
-def visit_distribution(events: DataFrame, dims: Sequence[str] = DASHBOARD_DIMS) -> DataFrame:
+def visit_distribution(df: DataFrame, dims: Sequence[str] = DASHBOARD_DIMS) -> DataFrame:
     """Page views and their share by weekday and each dimension.
 
-    Views are first counted per full slice, so the unpivot runs on aggregated rows.
+    ``df`` is real-estate events or the daily dashboard mart. Views are first counted per
+    full slice, so the unpivot runs on aggregated rows.
     """
-    views = events.where(F.col("event_type") == "page_view") \
-        .withColumn("day_of_week", day_of_week(F.to_date("event_timestamp")).cast("string"))
     all_dims = ["day_of_week", *dims]
-    slices = views.groupBy(*all_dims).agg(F.count("*").alias("n"))
+    if "n_page_views" in df.columns:
+        slices = df.withColumn("day_of_week", F.col("day_of_week").cast("string")) \
+            .groupBy(*all_dims).agg(F.sum("n_page_views").alias("n"))
+    else:
+        views = df.where(F.col("event_type") == "page_view") \
+            .withColumn("day_of_week", day_of_week(F.to_date("event_timestamp")).cast("string"))
+        slices = views.groupBy(*all_dims).agg(F.count("*").alias("n"))
     items = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in all_dims])
     long = slices.select("n", F.inline(items)).groupBy("dimension", "value").agg(F.sum("n").alias("n_page_views"))
+    long = long.where(F.col("n_page_views") > 0)
     total = F.sum("n_page_views").over(Window.partitionBy("dimension"))
     return long.select("dimension", "value", F.col("n_page_views").cast("bigint").alias("n_page_views"),
                        ratio(F.col("n_page_views"), total).alias("share"))
 
 
-def kpi_drilldown(events: DataFrame, period: str = "week", dims: Sequence[str] = ("region",)) -> DataFrame:
+def kpi_drilldown(events: DataFrame, period: str = "week", dims: Sequence[str] = ("region",),
+                  where: Column | None = None) -> DataFrame:
     """The dashboard measures per period and dimension, with users recounted for the period.
 
-    ``period`` is 'day', 'week' (Monday start) or 'month'. Rows without ids add no users.
+    ``period`` is 'day', 'week' (Monday start) or 'month'; ``where`` is an optional filter
+    (the dashboard's filters, e.g. one device type). Rows without ids add no users.
     """
+    if where is not None:
+        events = events.where(where)
     d = F.to_date("event_timestamp")
     start = {"day": d, "week": week_start(d), "month": F.trunc(d, "month")}[period]
     name = {"day": "event_date", "week": "week_start", "month": "month_start"}[period]

@@ -115,3 +115,22 @@ def test_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * n
+
+
+def test_kpis_from_mart_equal_kpis_from_events(spark, sf001):
+    from clickmart.operators.staging import stage_section
+    from clickmart.plans.common import Tables
+    from tests.compare import normalise
+
+    realty = stage_section(Tables(spark, sf001).raw_events, "realty")
+    mart = marts.daily_metrics_mart(realty)
+    for fn in (kpis.funnel_conversion, kpis.visit_distribution):
+        a = normalise([tuple(r) for r in fn(realty).collect()])
+        b = normalise([tuple(r) for r in fn(mart).collect()])
+        assert a == b
+
+
+def test_day_zero_retention_is_one(spark, sf001):
+    from clickmart.plans import dashboard_jobs
+    rows = dashboard_jobs.build_realty_retention_mart(spark, sf001).where("days_since_cohort = 0").collect()
+    assert rows and all(r.retention_rate == 1.0 and r.n_active_users == r.cohort_size for r in rows)
