@@ -200,7 +200,18 @@ def _metric_totals(mart: DataFrame, experiments: DataFrame, by: Sequence[str] =
     for name in metrics:
         aggs += [F.sum(F.when(_control(), F.col(name)).otherwise(0)).alias(f"k_c_{name}"),
                  F.sum(F.when(_treatment(), F.col(name)).otherwise(0)).alias(f"k_t_{name}")]
-    return m.groupBy("experiment_id", *by).agg(*aggs)
+    return _every_experiment(m.groupBy("experiment_id", *by).agg(*aggs), experiments, by)
+
+
+def _every_experiment(totals: DataFrame, experiments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per-experiment totals with a zero row for registered experiments without users.
+
+    With ``by`` only groups that have users exist, so the totals are returned unchanged.
+    """
+    if by:
+        return totals
+    counts = [c for c in totals.columns if c != "experiment_id"]
+    return small(experiments.select("experiment_id")).join(totals, "experiment_id", "left").na.fill(0, counts)
 
 
 def _long_metrics(totals: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -254,7 +265,7 @@ def _decision_totals(mart: DataFrame, experiments: DataFrame, by: Sequence[str]
         F.count_if(_treatment() & p1).alias("kp_t"),
         F.count_if(_control() & p1 & (guard == 1)).alias("kg_c"),
         F.count_if(_treatment() & p1 & (guard == 1)).alias("kg_t"),
-    )
+    ).transform(lambda t: _every_experiment(t, experiments, by))
 
 
 def guardrail_test(mart: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -394,15 +405,17 @@ def aa_test(mart: DataFrame, experiments: DataFrame, salts: Sequence[str] | None
     are counted with partial aggregation.
     """
     salts = list(salts) if salts is not None else [f"aa-{i}" for i in range(1, 21)]
-    m = _with_registry(mart, experiments, ["alpha"]).where(_control())
+    m = _with_registry(mart, experiments).where(_control())
     m = m.withColumn("salt", F.explode(F.array(*[F.lit(s) for s in salts])))
     in_a = salted_unit(F.col("salt"), F.col("analysis_id")) < 0.5
     agg = m.groupBy("experiment_id", "salt").agg(
         F.count_if(in_a).alias("n_a"), F.count_if(~in_a).alias("n_b"),
         F.sum(F.when(in_a, F.col("had_click")).otherwise(0)).alias("k_a"),
         F.sum(F.when(~in_a, F.col("had_click")).otherwise(0)).alias("k_b"),
-        F.first("alpha").alias("alpha"),
     )
+    grid = small(experiments.select("experiment_id", "alpha",
+                                    F.explode(F.array(*[F.lit(s) for s in salts])).alias("salt")))
+    agg = grid.join(agg, ["experiment_id", "salt"], "left").na.fill(0, ["n_a", "n_b", "k_a", "k_b"])
     t = two_proportion_ztest("k_b", "n_b", "k_a", "n_a")
     return agg.select(
         "experiment_id", "salt", F.col("n_a").cast("bigint").alias("n_a"), F.col("n_b").cast("bigint").alias("n_b"),

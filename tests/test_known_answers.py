@@ -186,3 +186,13 @@ def test_window_audit_known_answers(spark):
     assert (rows[2].start_weekday, rows[2].end_weekday, rows[2].length_days, rows[2].whole_weeks) == \
         ("Thursday", "Friday", 29, False)
     assert rows[1].days_with_data == 1 and len(rows[1].missing_dates) == 27
+
+
+def test_experiment_without_users_still_reports(spark):
+    m = mart(spark, {"control": (20, 5, 1), "treatment": (20, 8, 2)})
+    x = experiments(spark, [{}, dict(experiment_id="Y")])
+    assert {r.experiment_id for r in ev.ab_test_readout(m, x).collect()} == {"X", "Y"}
+    y = [r for r in ev.proportion_ztest(m, x).collect() if r.experiment_id == "Y"]
+    assert len(y) == 2 and all(r.n_control == 0 and r.z is None and not r.significant for r in y)
+    assert {r.experiment_id for r in ev.guardrail_test(m, x).collect()} == {"X", "Y"}
+    assert len([r for r in ev.aa_test(m, x).collect() if r.experiment_id == "Y"]) == 20
