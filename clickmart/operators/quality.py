@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.identity import is_missing
 from clickmart.functions.stats import ratio
-from clickmart.schemas import EVENT_COUNTERS, EVENT_TYPES, RAW_EVENT_COLUMNS, SECTIONS, USER_TYPES
+from clickmart.schemas import EVENT_COUNTERS, EVENT_TYPES, SECTIONS, USER_TYPES
 
 
 def check_unique(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -127,5 +127,3 @@ def rejection_reason(sections: Sequence[str] = SECTIONS, event_types: Sequence[s
             .when(~F.coalesce(F.col("event_type").isin(*event_types), F.lit(False)), "unknown event_type")
             .when(~F.coalesce(F.col("user_type").isin(*user_types), F.lit(False)), "unknown user_type"))
 
-
-RAW_COLUMNS = RAW_EVENT_COLUMNS

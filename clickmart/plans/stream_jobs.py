@@ -8,12 +8,13 @@ location for each call; pass ``out_dir`` to resume an earlier run instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from clickmart.plans.common import Tables, write_named
 from clickmart.operators.staging import sessions_to_events
+from clickmart.plans.common import Tables
+from clickmart.schemas import EVENT_COLUMNS, RAW_EVENTS
 from clickmart.sources.storage import fresh_path
 from clickmart.sources.tables import append_batch
-from clickmart.schemas import RAW_EVENTS, EVENT_COLUMNS
 from clickmart.streaming import counters
 from clickmart.streaming.ingest import load_landed_raw_events
 from clickmart.streaming.sources import landed_raw_events
@@ -62,7 +63,6 @@ def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str |
 def expand_sessions_to_events(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """Expand flagged sessions into event rows and append them to an events table."""
     target = events_path or fresh_path(spark, "session_events")
-    from pyspark.sql import types as T
     schema = T.StructType([f for f in RAW_EVENTS.fields if f.name in EVENT_COLUMNS])
     events = sessions_to_events(Tables(spark, base_dir).sessions)
     append_batch(events, target, schema)
