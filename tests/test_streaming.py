@@ -112,3 +112,17 @@ def test_stream_dedupe_keeps_a_first_arrival_on_odd_rows(spark, odd):
     assert got.count() == valid.select("event_id").distinct().count()
     assert got.select("event_id").distinct().count() == got.count()
     assert got.exceptAll(least).count() == 0
+
+
+@pytest.mark.parametrize("job", ["stream_daily_dashboard_counts", "stream_active_users_approx", "stream_experiment_monitor"])
+def test_counters_resume_after_a_stop(spark, sf001, landing, job):
+    out = tempfile.mkdtemp(prefix="clickmart-resume-")
+    kwargs = {"tables_dir": sf001} if job == "stream_experiment_monitor" else {}
+    last = os.path.join(landing, "raw_events_002.parquet")
+    os.rename(last, last + ".later")
+    first = getattr(stream_jobs, job)(spark, landing, out, **kwargs)
+    first_rows = _rows(first)
+    os.rename(last + ".later", last)
+    resumed = _rows(getattr(stream_jobs, job)(spark, landing, out, **kwargs))
+    fresh = _rows(getattr(stream_jobs, job)(spark, landing, tempfile.mkdtemp(prefix="clickmart-fresh-"), **kwargs))
+    assert resumed == fresh and resumed != first_rows
