@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators import kpis, marts, quality
+from clickmart.functions import identity
+from clickmart.operators import kpis, marts, quality, staging
 from clickmart.operators.incremental import refresh_daily_mart
 from clickmart.operators.staging import stage_section
 from clickmart.plans.common import Tables, write_named
 from clickmart.schemas import SECTIONS
+from clickmart.sources.materialize import materialized
 from clickmart.sources.storage import fresh_path
 from clickmart.sources.tables import ordered_preview as _ordered_preview
 from clickmart.sources.tables import replace_table
@@ -42,15 +46,21 @@ def retention_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.retention_by_device(_realty(spark, base_dir))
 
 
+def _retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retention mart of these tables, materialized once per version of inputs and code."""
+    return materialized(spark, "mart_realty_retention", [os.path.join(base_dir, "raw_events.parquet")],
+                        [marts, staging, identity], lambda: marts.cohort_retention(_realty(spark, base_dir)),
+                        sort_by=["cohort_date", "days_since_cohort"])
+
+
 def retention_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day-1, 7, 14 and 30 retention and churn per cohort, plus a weighted overall row."""
-    return kpis.retention_checkpoints(marts.cohort_retention(_realty(spark, base_dir)))
+    return kpis.retention_checkpoints(_retention(spark, base_dir))
 
 
 def ordered_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 20 rows of the retention mart in key order, as the dashboard lists them."""
-    return _ordered_preview(marts.cohort_retention(_realty(spark, base_dir)),
-                            ["cohort_date", "days_since_cohort"], 20)
+    return _ordered_preview(_retention(spark, base_dir), ["cohort_date", "days_since_cohort"], 20)
 
 
 def active_users(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from clickmart.operators import assignments as asg
 from clickmart.operators import experiment_timeline as tl
 from clickmart.operators import experiments as ev
 from clickmart.operators.experiment_mart import experiment_user_mart, experiment_users
+from clickmart.functions import identity
+from clickmart.operators import experiment_mart, registry, staging
 from clickmart.operators.registry import small
 from clickmart.operators.staging import attribute_experiment, stage_section
 from clickmart.plans.common import Tables, write_named
 from clickmart.schemas import EXPERIMENTS, RAW_EVENT_COLUMNS
+from clickmart.sources.materialize import materialized
 from clickmart.sources.tables import scan_source
 
 # The experiment whose arms the auto-parts staging table carries.
@@ -36,13 +41,23 @@ def stage_autoparts_events(spark: SparkSession, base_dir: str,
     return write_named(staged.select(*cols), "stg_autoparts_events")
 
 
+MART_TABLES = ("raw_events", "experiments", "experiment_assignments")
+
+
 def _mart(t: Tables) -> DataFrame:
-    return experiment_user_mart(t.raw_events, t.experiments, t.experiment_assignments)
+    """The user mart of these tables, materialized once per version of inputs and code."""
+    return materialized(
+        t.spark, "mart_ab_test", [os.path.join(t.base_dir, f"{n}.parquet") for n in MART_TABLES],
+        [experiment_mart, staging, registry, identity],
+        lambda: experiment_user_mart(t.raw_events, t.experiments, t.experiment_assignments),
+        sort_by=["experiment_id", "analysis_id"])
 
 
 def build_ab_test_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-user experiment mart, written sorted by analysis_id."""
-    return write_named(_mart(Tables(spark, base_dir)), "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
+    t = Tables(spark, base_dir)
+    mart = experiment_user_mart(t.raw_events, t.experiments, t.experiment_assignments)
+    return write_named(mart, "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
 
 
 def ab_test_readout(spark: SparkSession, base_dir: str, registry: str | None = None) -> DataFrame:
