@@ -18,7 +18,7 @@ from clickmart.operators.staging import attribute_experiment, stage_section
 from clickmart.plans.common import Tables, write_named
 from clickmart.schemas import EXPERIMENTS, RAW_EVENT_COLUMNS
 from clickmart.sources.materialize import materialized
-from clickmart.sources.tables import scan_source
+from clickmart.sources.tables import define_view, scan_source
 
 # The experiment whose arms the auto-parts staging table carries.
 STAGED_EXPERIMENT = "parts_tile_layout"
@@ -44,12 +44,17 @@ def stage_autoparts_events(spark: SparkSession, base_dir: str,
 MART_TABLES = ("raw_events", "experiments", "experiment_assignments")
 
 
-def _mart(t: Tables) -> DataFrame:
-    """The user mart of these tables, materialized once per version of inputs and code."""
+def _mart(t: Tables, registry_path: str | None = None) -> DataFrame:
+    """The user mart of these tables, materialized once per version of inputs and code.
+
+    ``registry_path`` replaces the folder's experiments table when given.
+    """
+    inputs = [os.path.join(t.base_dir, f"{n}.parquet") for n in MART_TABLES if not (registry_path and n == "experiments")]
+    experiments = scan_source(t.spark, registry_path, EXPERIMENTS) if registry_path else t.experiments
     return materialized(
-        t.spark, "mart_ab_test", [os.path.join(t.base_dir, f"{n}.parquet") for n in MART_TABLES],
+        t.spark, "mart_ab_test", inputs + ([registry_path] if registry_path else []),
         [experiment_mart, staging, registry, identity],
-        lambda: experiment_user_mart(t.raw_events, t.experiments, t.experiment_assignments),
+        lambda: experiment_user_mart(t.raw_events, experiments, t.experiment_assignments),
         sort_by=["experiment_id", "analysis_id"])
 
 
@@ -64,13 +69,13 @@ def ab_test_readout(spark: SparkSession, base_dir: str, registry: str | None = N
     """The end-to-end readout of every experiment in the registry.
 
     ``registry`` is the path of an experiments table to evaluate (default: the one in
-    ``base_dir``). The user mart is written once and every test reads the stored copy; the
-    readout table is written too.
+    ``base_dir``). The user mart is built and kept as a stored table (reused while inputs
+    and code are unchanged), every test reads the stored copy, and the readout table is
+    written too.
     """
     t = Tables(spark, base_dir)
     experiments = scan_source(spark, registry, EXPERIMENTS) if registry else t.experiments
-    mart = write_named(experiment_user_mart(t.raw_events, experiments, t.experiment_assignments),
-                       "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
+    mart = define_view(_mart(t, registry), "mart_ab_test")
     return write_named(ev.ab_test_readout(mart, experiments), "ab_test_readout", sort_by=["experiment_id"])
 
 
