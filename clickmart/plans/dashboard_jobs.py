@@ -46,6 +46,13 @@ def retention_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.retention_by_device(_realty(spark, base_dir))
 
 
+def _daily_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily dashboard mart of these tables, materialized once per version of inputs and code."""
+    return materialized(spark, "mart_realty_dashboard", [os.path.join(base_dir, "raw_events.parquet")],
+                        [marts, staging, identity], lambda: marts.daily_metrics_mart(_realty(spark, base_dir)),
+                        sort_by=["event_date", *marts.DASHBOARD_DIMS])
+
+
 def _retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """The retention mart of these tables, materialized once per version of inputs and code."""
     return materialized(spark, "mart_realty_retention", [os.path.join(base_dir, "raw_events.parquet")],
@@ -84,13 +91,13 @@ def approx_events_per_user_quantiles(spark: SparkSession, base_dir: str) -> Data
 
 
 def funnel_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily view-to-click and click-to-contact conversion per category."""
-    return kpis.funnel_conversion(_realty(spark, base_dir))
+    """Daily view-to-click and click-to-contact conversion per category, from the daily mart."""
+    return kpis.funnel_conversion(_daily_mart(spark, base_dir))
 
 
 def visit_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page views and shares by weekday, category, region, device and user type."""
-    return kpis.visit_distribution(_realty(spark, base_dir))
+    """Page views and shares by weekday, category, region, device and user type, from the daily mart."""
+    return kpis.visit_distribution(_daily_mart(spark, base_dir))
 
 
 def kpi_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,9 +111,8 @@ def monthly_kpis_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dashboard_mart_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw real-estate event counts against the dashboard mart's counters."""
-    realty = _realty(spark, base_dir)
-    return quality.dashboard_reconciliation(realty, marts.daily_metrics_mart(realty))
+    """Raw real-estate event counts against the stored dashboard mart's counters."""
+    return quality.dashboard_reconciliation(_realty(spark, base_dir), _daily_mart(spark, base_dir))
 
 
 def incremental_dashboard_refresh(spark: SparkSession, base_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickmart.operators import assignments as asg
 from clickmart.operators import experiment_timeline as tl
 from clickmart.operators import experiments as ev
-from clickmart.operators.experiment_mart import experiment_user_mart, experiment_users
+from clickmart.operators.experiment_mart import MART_COLUMNS, experiment_user_mart, experiment_users
 from clickmart.functions import identity
 from clickmart.operators import experiment_mart, registry, staging
 from clickmart.operators.registry import small
@@ -44,20 +44,23 @@ def stage_autoparts_events(spark: SparkSession, base_dir: str,
 MART_TABLES = ("raw_events", "experiments", "experiment_assignments")
 
 
-def _mart(t: Tables, registry_path: str | None = None) -> DataFrame:
-    """The user mart of these tables, materialized once per version of inputs and code.
-
-    ``registry_path`` replaces the folder's experiments table when given.
-    """
+def _users(t: Tables, registry_path: str | None = None) -> DataFrame:
+    """The user mart with first-seen and first-click times, materialized once per version of
+    inputs and code. ``registry_path`` replaces the folder's experiments table when given."""
     inputs = [os.path.join(t.base_dir, f"{n}.parquet") for n in MART_TABLES if not (registry_path and n == "experiments")]
     experiments = scan_source(t.spark, registry_path, EXPERIMENTS) if registry_path else t.experiments
     return materialized(
-        t.spark, "mart_ab_test", inputs + ([registry_path] if registry_path else []),
+        t.spark, "experiment_users", inputs + ([registry_path] if registry_path else []),
         [experiment_mart, staging, registry, identity],
-        lambda: experiment_user_mart(t.raw_events, experiments, t.experiment_assignments),
+        lambda: experiment_users(t.raw_events, experiments, t.experiment_assignments),
         sort_by=["experiment_id", "analysis_id"])
 
 
+def _mart(t: Tables, registry_path: str | None = None) -> DataFrame:
+    """The per-user experiment mart read from the materialized users table."""
+    return _users(t, registry_path).select(*MART_COLUMNS)
+
+
 def build_ab_test_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-user experiment mart, written sorted by analysis_id."""
     t = Tables(spark, base_dir)
@@ -123,15 +126,13 @@ def novelty_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def cumulative_daily_readout(spark: SparkSession, base_dir: str) -> DataFrame:
     """The click-rate test as it stood at the end of each test day."""
     t = Tables(spark, base_dir)
-    users = experiment_users(t.raw_events, t.experiments, t.experiment_assignments)
-    return tl.cumulative_daily_readout(users, t.experiments)
+    return tl.cumulative_daily_readout(_users(t), t.experiments)
 
 
 def daily_experiment_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """New and cumulative exposed users per experiment, day and arm."""
     t = Tables(spark, base_dir)
-    users = experiment_users(t.raw_events, t.experiments, t.experiment_assignments)
-    return tl.daily_experiment_exposure(users, t.experiments)
+    return tl.daily_experiment_exposure(_users(t), t.experiments)
 
 
 def pre_period_aa_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,14 +19,15 @@ def plan_text(df) -> str:
 
 
 def test_section_filter_is_pushed_down(spark, sf001):
-    text = plan_text(dashboard_jobs.funnel_conversion(spark, sf001))
+    text = plan_text(dashboard_jobs.kpi_drilldown(spark, sf001))
     assert "PushedFilters: [IsNotNull(section), EqualTo(section,realty)]" in text
 
 
 def test_columns_are_pruned(spark, sf001):
-    text = plan_text(dashboard_jobs.funnel_conversion(spark, sf001))
+    text = plan_text(dashboard_jobs.kpi_drilldown(spark, sf001))
     read = [line for line in text.splitlines() if "ReadSchema" in line][0]
-    assert "event_timestamp" in read and "category" in read and "ingested_at" not in read and "os:" not in read
+    assert "event_timestamp" in read and "region" in read and "ingested_at" not in read and "os:" not in read
+    assert "category" not in read and "fingerprint_id" not in read
 
 
 def test_attribution_has_no_nested_loop(spark, sf001):
