@@ -31,8 +31,16 @@ def test_columns_are_pruned(spark, sf001):
 
 
 def test_attribution_has_no_nested_loop(spark, sf001):
-    text = plan_text(experiment_jobs._mart(experiment_jobs.Tables(spark, sf001)))
-    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    from clickmart.operators.experiment_mart import experiment_user_mart
+    from clickmart.operators.staging import attribute_experiment, stage_section
+    from clickmart.plans.common import Tables
+
+    t = Tables(spark, sf001)
+    for df in (experiment_user_mart(t.raw_events, t.experiments, t.experiment_assignments),
+               attribute_experiment(stage_section(t.raw_events, "autoparts"), t.experiment_assignments)):
+        text = plan_text(df)
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+        assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
 
 
 @pytest.mark.parametrize("job", [
