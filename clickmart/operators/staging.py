@@ -99,8 +99,22 @@ def earliest_assignments(assignments: DataFrame, id_col: str) -> DataFrame:
                     F.col("_a.assignment_id").alias("assignment_id")))
 
 
-def attach_arms(rows: DataFrame, assignments: DataFrame, salt_col: str | None = None,
-                per_experiment: bool = True) -> DataFrame:
+def arm_lookups(assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest enrolment per account id and per cookie id, as the two join sides of
+    :func:`attach_arms`. Build them once and pass them as ``lookups`` where the same
+    assignments meet many batches of rows (a stream)."""
+    by_user = earliest_assignments(assignments, "user_id").select(
+        F.col("experiment_id").alias("_uexp"), F.col("user_id").alias("_ukey"),
+        F.col("experiment_group").alias("user_group"))
+    by_cookie = earliest_assignments(assignments, "cookie_id").select(
+        F.col("experiment_id").alias("_cexp"), F.col("cookie_id").alias("_ckey"),
+        F.col("experiment_group").alias("cookie_group"))
+    return by_user, by_cookie
+
+
+def attach_arms(rows: DataFrame, assignments: DataFrame | None, salt_col: str | None = None,
+                per_experiment: bool = True,
+                lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Attribute each row to an arm: account match first, then cookie.
 
     With ``per_experiment`` the rows carry ``experiment_id`` and match only that
@@ -110,14 +124,10 @@ def attach_arms(rows: DataFrame, assignments: DataFrame, salt_col: str | None =
     by a spread-out key that no id can equal, so the many rows without an account do not
     pile into one shuffle partition. Adds ``user_group``, ``cookie_group``,
     ``experiment_group`` (NULL when neither id matches) and, without ``per_experiment``,
-    ``experiment_id``; arm and experiment always come from the same enrolment.
+    ``experiment_id``; arm and experiment always come from the same enrolment. ``lookups``
+    are prebuilt :func:`arm_lookups` and replace ``assignments``.
     """
-    by_user = earliest_assignments(assignments, "user_id").select(
-        F.col("experiment_id").alias("_uexp"), F.col("user_id").alias("_ukey"),
-        F.col("experiment_group").alias("user_group"))
-    by_cookie = earliest_assignments(assignments, "cookie_id").select(
-        F.col("experiment_id").alias("_cexp"), F.col("cookie_id").alias("_ckey"),
-        F.col("experiment_group").alias("cookie_group"))
+    by_user, by_cookie = lookups if lookups is not None else arm_lookups(assignments)
     keyed = rows.select("*", spread_key("user_id", salt_col or "cookie_id").alias("_ukey"),
                         spread_key("cookie_id", salt_col or "user_id").alias("_ckey"))
     if per_experiment:

@@ -7,12 +7,17 @@ location for each call; pass ``out_dir`` to resume an earlier run instead.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clickmart.operators.staging import sessions_to_events
+from clickmart.functions import identity
+from clickmart.operators import staging
+from clickmart.operators.staging import arm_lookups, sessions_to_events
 from clickmart.plans.common import Tables
 from clickmart.schemas import EVENT_COLUMNS, RAW_EVENTS
+from clickmart.sources.materialize import materialized
 from clickmart.sources.storage import fresh_path
 from clickmart.sources.tables import append_batch
 from clickmart.streaming import counters
@@ -54,10 +59,15 @@ def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str |
 
     The registry and assignments are read from ``tables_dir`` (default: ``base_dir``).
     """
-    t = Tables(spark, tables_dir or base_dir)
+    folder = tables_dir or base_dir
+    t = Tables(spark, folder)
     out = out_dir or fresh_path(spark, "stream_experiment_monitor")
+    source = [os.path.join(folder, "experiment_assignments.parquet")]
+    by_user, by_cookie = arm_lookups(t.experiment_assignments)
+    lookups = (materialized(spark, "arm_lookup_user", source, [staging, identity], lambda: by_user),
+               materialized(spark, "arm_lookup_cookie", source, [staging, identity], lambda: by_cookie))
     return counters.run_experiment_monitor(landed_raw_events(spark, base_dir, RAW_EVENT_FILES),
-                                           t.experiments, t.experiment_assignments, out)
+                                           t.experiments, lookups, out)
 
 
 def expand_sessions_to_events(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:

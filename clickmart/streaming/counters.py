@@ -60,11 +60,16 @@ def run_active_users_approx(stream: DataFrame, out_dir: str, once: bool = True)
     return out.select("section", "event_date", F.hll_sketch_estimate("sketch").cast("double").alias("dau_est"))
 
 
-def experiment_user_counters(stream: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Streaming per-(experiment, arm, user) counters of kept rows (stream-static joins)."""
+def experiment_user_counters(stream: DataFrame, experiments: DataFrame,
+                             lookups: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Streaming per-(experiment, arm, user) counters of kept rows.
+
+    ``lookups`` are the stored earliest-enrolment tables (:func:`arm_lookups`); each
+    micro-batch joins against them instead of re-aggregating the assignments.
+    """
     rows = window_rows(stream, experiments)
     arms = small(experiments.select("experiment_id", F.col("arms").alias("_x_arms")))
-    kept = (attach_arms(rows, assignments).join(arms, "experiment_id")
+    kept = (attach_arms(rows, None, lookups=lookups).join(arms, "experiment_id")
             .where(F.array_contains("_x_arms", F.col("experiment_group")))
             .withColumn("analysis_id", analysis_id()))
     et = F.col("event_type")
@@ -74,10 +79,10 @@ def experiment_user_counters(stream: DataFrame, experiments: DataFrame, assignme
         F.count_if(et == "contact_seller").alias("n_contacts"))
 
 
-def run_experiment_monitor(stream: DataFrame, experiments: DataFrame, assignments: DataFrame,
+def run_experiment_monitor(stream: DataFrame, experiments: DataFrame, lookups: tuple[DataFrame, DataFrame],
                            out_dir: str, once: bool = True) -> DataFrame:
     """Bring the per-arm experiment counters up to date and return them."""
-    agg = experiment_user_counters(stream, experiments, assignments)
+    agg = experiment_user_counters(stream, experiments, lookups)
     run_available([_start_changelog(agg, out_dir, "experiment_monitor", once)])
     users = read_latest(stream.sparkSession, os.path.join(out_dir, "changelog"),
                         ["experiment_id", "experiment_group", "analysis_id"])
