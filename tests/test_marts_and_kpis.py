@@ -134,3 +134,27 @@ def test_day_zero_retention_is_one(spark, sf001):
     from clickmart.plans import dashboard_jobs
     rows = dashboard_jobs.build_realty_retention_mart(spark, sf001).where("days_since_cohort = 0").collect()
     assert rows and all(r.retention_rate == 1.0 and r.n_active_users == r.cohort_size for r in rows)
+
+
+def test_device_split_sums_to_retention_mart(spark, sf001):
+    from clickmart.plans import dashboard_jobs
+    whole = {(r.cohort_date, r.days_since_cohort): (r.n_active_users, r.cohort_size)
+             for r in dashboard_jobs.build_realty_retention_mart(spark, sf001).collect()}
+    summed = {}
+    for r in dashboard_jobs.retention_by_segment(spark, sf001).collect():
+        a, s = summed.get((r.cohort_date, r.days_since_cohort), (0, 0))
+        summed[(r.cohort_date, r.days_since_cohort)] = (a + r.n_active_users, s + r.cohort_size)
+    assert summed.keys() <= whole.keys()
+    for key, (active, _) in whole.items():
+        assert summed[key][0] == active
+    # A device with nobody active on an offset has no row there, so sizes add up on day 0.
+    for (cohort, day), (_, size) in whole.items():
+        if day == 0:
+            assert summed[(cohort, 0)][1] == size
+
+
+def test_weekly_retention_week_zero(spark, sf001):
+    from clickmart.plans import dashboard_jobs
+    rows = dashboard_jobs.weekly_cohort_retention(spark, sf001).collect()
+    assert rows and all(r.retention_rate == 1.0 for r in rows if r.weeks_since_cohort == 0)
+    assert all(r.cohort_week.weekday() == 0 for r in rows)
