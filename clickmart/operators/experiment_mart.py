@@ -30,16 +30,27 @@ def window_rows(events: DataFrame, experiments: DataFrame, start_col: str = "sta
     """Events inside each experiment's window and section, tagged with experiment_id.
 
     The registry is broadcast (its size checked), so the event side is never shuffled for
-    this join; an event in two overlapping experiments yields one row for each.
+    this join; an event in two overlapping experiments yields one row for each. The span
+    from the earliest window start to the latest window end is also applied as a literal
+    range on event_timestamp, which Parquet pushes down to skip row groups (and which prunes
+    date partitions of a table laid out by event date).
     """
     reg = experiments.select("experiment_id", F.col("section").alias("_x_section"),
                              F.col(start_col).alias("_x_start"), F.col(end_col).alias("_x_end"))
     ts = F.col("event_timestamp")
+    lo, hi = reg.agg(F.min("_x_start"), F.max("_x_end")).first() or (None, None)
+    if lo is not None and hi is not None:
+        events = events.where((ts >= _ntz(lo)) & ((ts <= _ntz(hi)) if closed_end else (ts < _ntz(hi))))
     end_ok = ts <= F.col("_x_end") if closed_end else ts < F.col("_x_end")
     cond = (F.col("section") == F.col("_x_section")) & (ts >= F.col("_x_start")) & end_ok
     return events.join(small(reg), cond, "inner").drop("_x_section", "_x_start", "_x_end")
 
 
+def _ntz(value) -> Column:
+    """A timestamp_ntz literal, independent of the session time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+
+
 def visitor_pairs(rows: DataFrame, grain: Sequence[str | Column] = ()) -> DataFrame:
     """One row per (experiment_id, user_id, cookie_id, *grain) with counts and the earliest row."""
     first = F.min(F.struct("event_timestamp", "event_id", *ATTRIBUTES)).alias("_first")
