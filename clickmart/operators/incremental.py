@@ -15,26 +15,30 @@ def touched_dates(batch: DataFrame, section: str = "realty") -> DataFrame:
     return stage_section(batch, section).select(F.to_date("event_timestamp").alias("event_date")).distinct()
 
 
-# Touched dates are turned into literal day ranges on event_timestamp up to this many dates.
+# Touched dates become a literal filter on event_timestamp up to this many dates.
 MAX_LITERAL_DATES = 1000
 
 
-def _day_ranges(dates: list) -> Column:
-    """event_timestamp within any of the given days, as ranges Parquet can push down."""
-    cond = None
-    for d in sorted(dates):
-        day = (F.col("event_timestamp") >= F.expr(f"TIMESTAMP_NTZ '{d.isoformat()} 00:00:00'")) & \
-              (F.col("event_timestamp") < F.expr(f"CAST(DATE '{d.isoformat()}' + 1 AS TIMESTAMP_NTZ)"))
-        cond = day if cond is None else cond | day
-    return cond if cond is not None else F.lit(False)
+def _on_days(dates: list) -> Column:
+    """event_timestamp on one of the given days.
+
+    The span from the first to the last day is a literal range Parquet pushes down for
+    row-group skipping; the exact days are a set lookup per row.
+    """
+    if not dates:
+        return F.lit(False)
+    first, last = min(dates).isoformat(), max(dates).isoformat()
+    span = ((F.col("event_timestamp") >= F.expr(f"TIMESTAMP_NTZ '{first} 00:00:00'"))
+            & (F.col("event_timestamp") < F.expr(f"CAST(DATE '{last}' + 1 AS TIMESTAMP_NTZ)")))
+    return span & F.to_date("event_timestamp").isin(*[F.lit(d) for d in dates])
 
 
 def refresh_daily_mart(target: str, all_events: DataFrame, batch: DataFrame, section: str = "realty") -> DataFrame:
     """Recompute the dates the batch touches from all rows and overwrite only those partitions.
 
     The touched dates are few (bounded by the calendar, not by the data), so up to
-    ``MAX_LITERAL_DATES`` of them become literal day ranges on event_timestamp that the scan
-    pushes down; beyond that a semi-join selects the rows. The write uses dynamic partition
+    ``MAX_LITERAL_DATES`` of them become a literal filter (a pushed-down time span plus a
+    set lookup per row); beyond that a semi-join selects the rows. The write uses dynamic partition
     overwrite, so a touched date's old slices are replaced in full (slices that no longer
     exist disappear) and untouched dates keep their files. Returns the refreshed mart read back.
     """
@@ -42,7 +46,7 @@ def refresh_daily_mart(target: str, all_events: DataFrame, batch: DataFrame, sec
     listed = [r.event_date for r in dates.limit(MAX_LITERAL_DATES + 1).collect()]
     rows = stage_section(all_events, section)
     if len(listed) <= MAX_LITERAL_DATES:
-        rows = rows.where(_day_ranges(listed))
+        rows = rows.where(_on_days(listed))
     else:
         rows = rows.withColumn("_d", F.to_date("event_timestamp")) \
             .join(small(dates.withColumnRenamed("event_date", "_d")), "_d", "left_semi").drop("_d")
