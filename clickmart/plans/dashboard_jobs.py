@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.functions import identity
+from clickmart import schemas
+from clickmart.functions import calendar, identity
 from clickmart.operators import kpis, marts, quality, staging
 from clickmart.operators.incremental import refresh_daily_mart
 from clickmart.operators.staging import stage_section
@@ -49,14 +50,16 @@ def retention_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 def _daily_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily dashboard mart of these tables, materialized once per version of inputs and code."""
     return materialized(spark, "mart_realty_dashboard", [os.path.join(base_dir, "raw_events.parquet")],
-                        [marts, staging, identity], lambda: marts.daily_metrics_mart(_realty(spark, base_dir)),
+                        [marts, staging, identity, calendar, schemas],
+                        lambda: marts.daily_metrics_mart(_realty(spark, base_dir)),
                         sort_by=["event_date", *marts.DASHBOARD_DIMS])
 
 
 def _retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """The retention mart of these tables, materialized once per version of inputs and code."""
     return materialized(spark, "mart_realty_retention", [os.path.join(base_dir, "raw_events.parquet")],
-                        [marts, staging, identity], lambda: marts.cohort_retention(_realty(spark, base_dir)),
+                        [marts, staging, identity, calendar, schemas],
+                        lambda: marts.cohort_retention(_realty(spark, base_dir)),
                         sort_by=["cohort_date", "days_since_cohort"])
 
 

@@ -11,6 +11,7 @@ from clickmart.operators import assignments as asg
 from clickmart.operators import experiment_timeline as tl
 from clickmart.operators import experiments as ev
 from clickmart.operators.experiment_mart import MART_COLUMNS, experiment_user_mart, experiment_users
+from clickmart import schemas
 from clickmart.functions import identity
 from clickmart.operators import experiment_mart, registry, staging
 from clickmart.operators.registry import small
@@ -51,7 +52,7 @@ def _users(t: Tables, registry_path: str | None = None) -> DataFrame:
     experiments = scan_source(t.spark, registry_path, EXPERIMENTS) if registry_path else t.experiments
     return materialized(
         t.spark, "experiment_users", inputs + ([registry_path] if registry_path else []),
-        [experiment_mart, staging, registry, identity],
+        [experiment_mart, staging, registry, identity, schemas],
         lambda: experiment_users(t.raw_events, experiments, t.experiment_assignments),
         sort_by=["experiment_id", "analysis_id"])
 

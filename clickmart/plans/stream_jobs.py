@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickmart import schemas
 from clickmart.functions import identity
 from clickmart.operators import staging
 from clickmart.operators.staging import arm_lookups, sessions_to_events
@@ -64,8 +65,8 @@ def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str |
     out = out_dir or fresh_path(spark, "stream_experiment_monitor")
     source = [os.path.join(folder, "experiment_assignments.parquet")]
     by_user, by_cookie = arm_lookups(t.experiment_assignments)
-    lookups = (materialized(spark, "arm_lookup_user", source, [staging, identity], lambda: by_user),
-               materialized(spark, "arm_lookup_cookie", source, [staging, identity], lambda: by_cookie))
+    lookups = (materialized(spark, "arm_lookup_user", source, [staging, identity, schemas], lambda: by_user),
+               materialized(spark, "arm_lookup_cookie", source, [staging, identity, schemas], lambda: by_cookie))
     return counters.run_experiment_monitor(landed_raw_events(spark, base_dir, RAW_EVENT_FILES),
                                            t.experiments, lookups, out)
 
