@@ -45,22 +45,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """An order-independent fingerprint of an edge set: its size and two seeded 64-bit hash
+    sums (summed as decimals, so they never overflow). Equal sets give equal signatures; a
+    changed set gives the same one only by a hash collision on both seeds."""
+    row = edges.agg(
+        F.count("*"),
+        F.sum(F.xxhash64(F.lit("s1"), "a", "b").cast("decimal(38,0)")),
+        F.sum(F.xxhash64(F.lit("s2"), "a", "b").cast("decimal(38,0)")),
+    ).first()
+    return tuple(row)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node_key, cluster_id, cluster_size), cluster_id being the smallest node_key of the component.
 
     String comparison is by bytes, so 'cookie:...' keys sort before 'user:...' keys.
-    The loop runs on the driver but only counts rows to test convergence.
+    The loop runs on the driver but only compares edge-set signatures (one aggregate row per
+    round) to test convergence.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    previous = _signature(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current)).checkpoint()
+        signature = _signature(current)
         # Converged when a round changes no edge.
-        if nxt.exceptAll(current).limit(1).count() == 0 and current.exceptAll(nxt).limit(1).count() == 0:
-            current = nxt
+        if signature == previous:
             break
-        current = nxt
+        previous = signature
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every edge points from a node to its component's minimum.
