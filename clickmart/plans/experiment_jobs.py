@@ -63,10 +63,12 @@ def _mart(t: Tables, registry_path: str | None = None) -> DataFrame:
 
 
 def build_ab_test_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-user experiment mart, written sorted by analysis_id."""
-    t = Tables(spark, base_dir)
-    mart = experiment_user_mart(t.raw_events, t.experiments, t.experiment_assignments)
-    return write_named(mart, "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
+    """The per-user experiment mart, written sorted by analysis_id.
+
+    The mart is computed through the shared materialization, so the readouts that follow
+    read it instead of computing it again.
+    """
+    return write_named(_mart(Tables(spark, base_dir)), "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
 
 
 def ab_test_readout(spark: SparkSession, base_dir: str, registry: str | None = None) -> DataFrame:

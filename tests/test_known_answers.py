@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickmart.functions import stats
 from clickmart.operators import experiments as ev
 from clickmart.operators import planning
-from tests.fixtures import experiments, mart, raw_events, ts
+from tests.fixtures import experiments, mart, raw_events
 
 
 def one(df):
