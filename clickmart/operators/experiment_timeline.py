@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.stats import two_proportion_ztest
+from clickmart.functions.stats import chi2_sf, two_proportion_ztest
 from clickmart.operators.experiment_mart import kept_pairs, user_rollup, visitor_pairs, window_rows
 from clickmart.operators.registry import experiment_arms, small
 
@@ -79,6 +79,33 @@ def cumulative_daily_readout(users: DataFrame, experiments: DataFrame) -> DataFr
     )
 
 
+def daily_srm_monitor(users: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Sample-ratio chi-square of the arms as they stood at the end of each test day.
+
+    A user counts from the date of their earliest kept row, under the arm the user mart
+    gives them, so each day's counts are those of the cumulative readout. chi2 is summed
+    over every registry arm against N times its planned weight (dof = arms - 1); NULL while
+    nobody has been exposed. Catches an enrolment fault in the first days of a test.
+    """
+    exposure = daily_experiment_exposure(users, experiments)
+    weights = small(experiment_arms(experiments).select("experiment_id", "experiment_group", "arm_pos", "weight"))
+    cells = exposure.join(weights, ["experiment_id", "experiment_group"]) \
+        .withColumn("_n", F.sum("cumulative_users").over(Window.partitionBy("experiment_id", "exposure_date")))
+    expected = F.col("_n") * F.col("weight")
+    agg = cells.groupBy("experiment_id", F.col("exposure_date").alias("as_of_date")).agg(
+        F.sum(F.when(F.col("arm_pos") == 0, F.col("cumulative_users"))).cast("bigint").alias("n_control"),
+        F.sum(F.when(F.col("arm_pos") == 1, F.col("cumulative_users"))).cast("bigint").alias("n_treatment"),
+        F.max("_n").alias("_n"),
+        F.sum(F.try_divide((F.col("cumulative_users") - expected) * (F.col("cumulative_users") - expected),
+                           expected)).alias("_chi2"),
+        (F.count("*") - 1).cast("int").alias("dof"))
+    reg = small(experiments.select("experiment_id", "alpha"))
+    out = agg.join(reg, "experiment_id").withColumn("chi2", F.when(F.col("_n") > 0, F.col("_chi2")))
+    p = chi2_sf("chi2", "dof")
+    return out.select("experiment_id", "as_of_date", "n_control", "n_treatment", "chi2", "dof",
+                      p.alias("p_value"), F.coalesce(p < F.col("alpha"), F.lit(False)).alias("mismatch"))
+
+
 def _week_index(ts: Column, start: Column) -> Column:
     return F.floor(F.timestamp_diff("MICROSECOND", start, ts) / F.lit(_WEEK_US)).cast("int")
 

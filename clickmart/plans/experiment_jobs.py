@@ -138,6 +138,12 @@ def daily_experiment_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     return tl.daily_experiment_exposure(_users(t), t.experiments)
 
 
+def daily_srm_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sample-ratio check of the arms as of the end of each test day."""
+    t = Tables(spark, base_dir)
+    return tl.daily_srm_monitor(_users(t), t.experiments)
+
+
 def pre_period_aa_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arm click rates in the four weeks before each experiment started."""
     t = Tables(spark, base_dir)

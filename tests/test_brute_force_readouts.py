@@ -139,3 +139,27 @@ def test_bootstrap_interval_is_plausible(spark, sf001, con, registry):
         rt, rc, nt, nc = p.rate_treatment, p.rate_control, p.n_treatment, p.n_control
         se = (rt / rc) * math.sqrt((1 - rt) / (rt * nt) + (1 - rc) / (rc * nc))
         assert 0.6 < (r.ci_high - r.ci_low) / (2 * 1.96 * se) < 1.6
+
+
+def test_daily_srm_monitor(spark, sf001, con, registry):
+    firsts = con.execute(f"""
+        WITH {mart_ctes()}
+        SELECT f.experiment_id, f.grp, CAST(MIN(k.event_timestamp) AS DATE)
+        FROM firsts f JOIN kept k ON k.experiment_id = f.experiment_id AND k.aid = f.aid
+        GROUP BY f.experiment_id, f.aid, f.grp""").fetchall()
+    got = {(r.experiment_id, r.as_of_date): r for r in experiment_jobs.daily_srm_monitor(spark, sf001).collect()}
+    for e, x in registry.items():
+        day = x["start_at"].date()
+        while day <= x["end_at"].date():
+            obs = [sum(1 for r in firsts if r[0] == e and r[1] == arm and r[2] <= day) for arm in x["arms"]]
+            n = sum(obs)
+            r = got.pop((e, day))
+            assert (r.n_control, r.n_treatment) == tuple(obs[:2]) and r.dof == len(obs) - 1
+            if n:
+                chi2 = sum((o - n * w) ** 2 / (n * w) for o, w in zip(obs, x["weights"]))
+                assert close(r.chi2, chi2) and close(r.p_value, B.chi2_sf(chi2, len(obs) - 1))
+                assert r.mismatch == (B.chi2_sf(chi2, len(obs) - 1) < x["alpha"])
+            else:
+                assert r.chi2 is None and not r.mismatch
+            day += dt.timedelta(days=1)
+    assert not got
