@@ -73,11 +73,12 @@ def cohort_offsets(activity: DataFrame, cohorts: DataFrame) -> DataFrame:
         "days_since_cohort", F.datediff("activity_date", "cohort_date").cast("int"))
 
 
-def user_active_dates(events: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per trackable user: the set of active dates, the cohort date and extras."""
+def user_active_dates(events: DataFrame, extra: Sequence[Column] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """One row per trackable user: the set of active dates, the cohort date and ``extra``
+    aggregates over the ``carry`` columns."""
     act = (events.where(F.col("user_type").isin(*TRACKABLE_USER_TYPES))
            .select(analysis_id().alias("analysis_id"), F.to_date("event_timestamp").alias("d"),
-                   "event_timestamp", "event_id", *[c for c in ("device_type",) if c in events.columns])
+                   "event_timestamp", "event_id", *carry)
            .where(F.col("analysis_id").isNotNull()))
     users = act.groupBy("analysis_id").agg(F.collect_set("d").alias("dates"), *extra)
     return users.withColumn("cohort_date", F.array_min("dates"))
@@ -106,10 +107,18 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     return retention_from_users(user_active_dates(events))
 
 
+def retention_by_first(events: DataFrame, attribute: str) -> DataFrame:
+    """Cohort retention split by ``attribute`` of each user's earliest row (NULL its own value).
+
+    Ties on (event_timestamp, event_id) go to the least value, NULL first.
+    """
+    first = F.min_by(F.col(attribute), F.struct("event_timestamp", "event_id", F.col(attribute))).alias(attribute)
+    return retention_from_users(user_active_dates(events, [first], [attribute]), [attribute])
+
+
 def retention_by_device(events: DataFrame) -> DataFrame:
     """Cohort retention split by the device of each user's earliest row (NULL its own value)."""
-    first = F.min_by(F.col("device_type"), F.struct("event_timestamp", "event_id")).alias("device_type")
-    return retention_from_users(user_active_dates(events, [first]), ["device_type"])
+    return retention_by_first(events, "device_type")
 
 
 def weekly_cohort_retention(events: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ def _retention(spark: SparkSession, base_dir: str) -> DataFrame:
                         sort_by=["cohort_date", "days_since_cohort"])
 
 
+def retention_by_user_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort retention split by each user's first user type (registered or cookie)."""
+    return marts.retention_by_first(_realty(spark, base_dir), "user_type")
+
+
 def retention_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day-1, 7, 14 and 30 retention and churn per cohort, plus a weighted overall row."""
     return kpis.retention_checkpoints(_retention(spark, base_dir))
