@@ -360,6 +360,27 @@ def launch_decisions_by_segment(mart: DataFrame, experiments: DataFrame,
                     F.col("n_users").cast("bigint").alias("n_users"), "lift", "decision")
 
 
+def guardrail_by_segment(mart: DataFrame, experiments: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
+    """The guardrail z-test inside each segment value, for experiments with a guardrail.
+
+    Population and rule are those of :func:`guardrail_test`; no correction for the number
+    of segments, and segments never change the launch decision.
+    """
+    long = unpivot_segments(mart, segments)
+    totals = _decision_totals(long, experiments, ["segment", "segment_value"])
+    reg = experiments.where(F.col("guardrail_metric").isNotNull()).select("experiment_id", "alpha")
+    out = totals.join(small(reg), "experiment_id")
+    t = two_proportion_ztest("kg_t", "kp_t", "kg_c", "kp_c")
+    violated = (t["p_value"] < F.col("alpha")) & (t["rate_treatment"] < t["rate_control"])
+    return out.select(
+        "experiment_id", "segment", "segment_value",
+        F.col("kp_c").cast("bigint").alias("n_control"), F.col("kp_t").cast("bigint").alias("n_treatment"),
+        t["rate_control"].alias("rate_control"), t["rate_treatment"].alias("rate_treatment"),
+        t["z"].alias("z"), t["p_value"].alias("p_value"),
+        F.coalesce(violated, F.lit(False)).alias("violated"),
+    )
+
+
 def segment_lift_tests(mart: DataFrame, experiments: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
     """Click-rate z-test inside each segment value, with no multiple-test correction."""
     long = unpivot_segments(mart, segments)

@@ -101,6 +101,7 @@ balance_test = _on_mart(ev.balance_test)
 proportion_ztest = _on_mart(ev.proportion_ztest)
 wald_diff_interval = _on_mart(ev.wald_diff_interval)
 guardrail_test = _on_mart(ev.guardrail_test)
+guardrail_by_segment = _on_mart(ev.guardrail_by_segment)
 wilson_intervals = _on_mart(ev.wilson_intervals)
 aa_test = _on_mart(ev.aa_test)
 bucketed_ttest = _on_mart(ev.bucketed_ttest)

@@ -182,6 +182,7 @@ def test_segment_tests(setup):
     mart, reg_df, pdf, reg = setup
     got = {(r.experiment_id, r.segment, r.segment_value): r for r in ev.segment_lift_tests(mart, reg_df).collect()}
     dec = {(r.experiment_id, r.segment, r.segment_value): r for r in ev.launch_decisions_by_segment(mart, reg_df).collect()}
+    guard = {(r.experiment_id, r.segment, r.segment_value): r for r in ev.guardrail_by_segment(mart, reg_df).collect()}
     count = 0
     for e, x in reg.items():
         d = pdf[pdf.experiment_id == e]
@@ -193,5 +194,10 @@ def test_segment_tests(setup):
                 want = B.ztest(*arm_counts(sub, x, "had_click"))
                 assert close(got[key].z, want["z"]) and close(got[key].p_value, want["p_value"])
                 assert dec[key].n_users == len(sub)
+                if x["guardrail_metric"]:
+                    g = B.ztest(*arm_counts(sub[sub[x["primary_metric"]] == 1], x, x["guardrail_metric"]))
+                    assert close(guard[key].z, g["z"]) and close(guard[key].p_value, g["p_value"])
+                else:
+                    assert key not in guard
                 count += 1
     assert count == len(got) == len(dec)
