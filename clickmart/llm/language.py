@@ -76,9 +76,10 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     sums = (labelled.mapInArrow(count, "lang string, piece bigint, times double")
             .groupBy("lang", "piece").agg(F.sum("times").alias("times")).toPandas())
     languages = sorted(sums["lang"].unique())
-    counts = np.zeros((4 * pieces(model_path(path)).count, len(languages)))
+    size = pieces(model_path(path)).count
+    counts = np.zeros((4 * size, len(languages)))
     counts[sums["piece"].to_numpy(np.int64), np.searchsorted(languages, sums["lang"].to_numpy(str)) if languages else []] = sums["times"]
-    return LanguageModel(languages, log_weights(counts.reshape(4, -1, len(languages))), path)
+    return LanguageModel(languages, log_weights(counts.reshape(4, size, len(languages))), path)
 
 
 class _Scores(dict):
