@@ -30,3 +30,8 @@ def weekday_name(date: str | Column) -> Column:
     names = F.array(*[F.lit(n) for n in
                       ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")])
     return F.element_at(names, F.weekday(_c(date)) + 1)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock time to another, with microseconds, in any session time zone."""
+    return (end - start).cast("interval second").cast("decimal(20,6)")

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.functions.calendar import seconds_between
 from clickmart.functions.stats import chi2_sf, two_proportion_ztest
 from clickmart.operators.experiment_mart import kept_pairs, user_rollup, visitor_pairs, window_rows
 from clickmart.operators.registry import experiment_arms, small
 
-_DAY_US = 86_400_000_000
-_WEEK_US = 7 * _DAY_US
+WEEK_SECONDS = 7 * 86_400
 
 
 def _arm_flags(users: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def daily_srm_monitor(users: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def _week_index(ts: Column, start: Column) -> Column:
-    return F.floor(F.timestamp_diff("MICROSECOND", start, ts) / F.lit(_WEEK_US)).cast("int")
+    return F.floor(seconds_between(start, ts) / F.lit(WEEK_SECONDS)).cast("int")
 
 
 def novelty_check(events: DataFrame, experiments: DataFrame, assignments: DataFrame,
@@ -119,7 +119,7 @@ def novelty_check(events: DataFrame, experiments: DataFrame, assignments: DataFr
     mart gives them.
     """
     reg = experiments.select("experiment_id", "start_at", "end_at").withColumn(
-        "n_weeks", F.floor(F.timestamp_diff("MICROSECOND", F.col("start_at"), F.col("end_at")) / F.lit(_WEEK_US)).cast("int"))
+        "n_weeks", F.floor(seconds_between(F.col("start_at"), F.col("end_at")) / F.lit(WEEK_SECONDS)).cast("int"))
     rows = window_rows(events, experiments).join(small(reg.select("experiment_id", F.col("start_at").alias("_s"),
                                                                      F.col("n_weeks").alias("_nw"))), "experiment_id")
     rows = rows.withColumn("week", _week_index(F.col("event_timestamp"), F.col("_s"))) \

@@ -303,8 +303,9 @@ def wilson_intervals(mart: DataFrame, experiments: DataFrame, metrics: Sequence[
     centre = r + z * z / (n * 2)
     spread = z * F.sqrt(r * (F.lit(1.0) - r) / n + z * z / (n * n * 4))
     denom = F.lit(1.0) + z * z / n
-    low = (centre - spread) / denom
-    high = (centre + spread) / denom
+    # At rates of 0 and 1 rounding would put a bound just outside.
+    low = F.when(r.isNotNull(), F.greatest(F.lit(0.0), F.least(r, (centre - spread) / denom)))
+    high = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(r, (centre + spread) / denom)))
     return long.select(
         "experiment_id", "metric", "experiment_group", F.col("n").cast("bigint").alias("n"),
         r.alias("rate"), low.alias("low"), high.alias("high"),
@@ -474,9 +475,8 @@ def bucketed_ttest(mart: DataFrame, experiments: DataFrame, n_buckets: int = 100
     b_c = F.coalesce("b_c", F.lit(0))
     b_t = F.coalesce("b_t", F.lit(0))
     dof = b_c + b_t - 2
-    ss_c = F.when(b_c == 1, F.lit(0.0)).otherwise((b_c - 1) * F.col("s_c"))
-    ss_t = F.when(b_t == 1, F.lit(0.0)).otherwise((b_t - 1) * F.col("s_t"))
-    sp2 = F.when(dof > 0, (ss_c + ss_t) / dof)
+    # An arm with a single bucket has no variance, so the test is undefined.
+    sp2 = F.when((b_c > 1) & (b_t > 1), ((b_c - 1) * F.col("s_c") + (b_t - 1) * F.col("s_t")) / dof)
     se = F.sqrt(sp2 * (ratio(F.lit(1.0), b_c) + ratio(F.lit(1.0), b_t)))
     t = F.try_divide(F.col("mean_t") - F.col("mean_c"), F.when(se > 0, se))
     out = out.select(
@@ -488,14 +488,18 @@ def bucketed_ttest(mart: DataFrame, experiments: DataFrame, n_buckets: int = 100
                       "t", "dof", p.alias("p_value"), F.coalesce(p < F.col("alpha"), F.lit(False)).alias("significant"))
 
 
+#: Buckets of users that the bootstrap draws; thousands make the interval as wide as single users do.
+BOOTSTRAP_BUCKETS = 4096
+
+
 def bootstrap_lift_interval(mart: DataFrame, experiments: DataFrame, n_replicates: int = 200,
                             seed: int = 7, confidence: float = 0.95) -> DataFrame:
     """Percentile bootstrap interval of the relative click-rate lift, resampling users.
 
-    A Poisson bootstrap: in replicate b every user gets an independent Poisson(1) weight
-    from a hash of (seed, b, analysis_id), the standard distributed stand-in for drawing n
-    users with replacement. Replicates are generated inside each task and summed with
-    partial aggregation, so only (experiment, arm, replicate) totals are shuffled.
+    Users are hashed into ``BOOTSTRAP_BUCKETS`` buckets, whose totals are summed once. In each
+    replicate every bucket gets an independent Poisson(1) weight from a hash of (seed,
+    replicate, bucket), the standard distributed stand-in for drawing with replacement. So the
+    replicates multiply a fixed number of rows, however many users there are.
     """
     import math
 
@@ -506,17 +510,19 @@ def bootstrap_lift_interval(mart: DataFrame, experiments: DataFrame, n_replicate
         acc += term
         cdf.append(acc)
         term /= (k + 1)
-    draw = f"(xxhash64({int(seed)}, b, analysis_id) & {0x1FFFFFFFFFFFFF}) / {float(2 ** 53)!r}"
+    draw = f"(xxhash64({int(seed)}, b, bucket) & {0x1FFFFFFFFFFFFF}) / {float(2 ** 53)!r}"
     weight = F.expr("CASE " + " ".join(f"WHEN {draw} < {c!r} THEN {k}" for k, c in enumerate(cdf)) + " ELSE 20 END")
     m = _with_registry(mart, experiments)
     arm = F.when(_control(), "c").when(_treatment(), "t")
     m = m.withColumn("_arm", arm).where(F.col("_arm").isNotNull())
-    m = m.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(n_replicates))))
+    totals = (m.groupBy("experiment_id", "_arm", F.pmod(F.xxhash64(F.lit(int(seed)), "analysis_id"), F.lit(BOOTSTRAP_BUCKETS)).alias("bucket"))
+              .agg(F.count("*").alias("users"), F.sum("had_click").alias("clicks")))
+    m = totals.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(n_replicates))))
     reps = m.withColumn("w", weight).groupBy("experiment_id", "b").agg(
-        F.sum(F.when(F.col("_arm") == "c", F.col("w"))).alias("w_c"),
-        F.sum(F.when(F.col("_arm") == "c", F.col("w") * F.col("had_click"))).alias("k_c"),
-        F.sum(F.when(F.col("_arm") == "t", F.col("w"))).alias("w_t"),
-        F.sum(F.when(F.col("_arm") == "t", F.col("w") * F.col("had_click"))).alias("k_t"),
+        F.sum(F.when(F.col("_arm") == "c", F.col("w") * F.col("users"))).alias("w_c"),
+        F.sum(F.when(F.col("_arm") == "c", F.col("w") * F.col("clicks"))).alias("k_c"),
+        F.sum(F.when(F.col("_arm") == "t", F.col("w") * F.col("users"))).alias("w_t"),
+        F.sum(F.when(F.col("_arm") == "t", F.col("w") * F.col("clicks"))).alias("k_t"),
     ).withColumn("lift", ratio(ratio("k_t", "w_t"), ratio("k_c", "w_c")) - 1)
     point = _metric_totals(mart, experiments, (), ["had_click"]).select(
         "experiment_id", (ratio(ratio("k_t_had_click", "n_t"), ratio("k_c_had_click", "n_c")) - 1).alias("lift"))

@@ -1,11 +1,4 @@
-"""Identity stitching: connected components of accounts and cookies seen together.
-
-Components are found with the alternating large-star / small-star edge rewriting of
-Kiveris et al. ("Connected Components in MapReduce and Beyond", 2014), which needs
-O(log^2 n) rounds whatever the length of the chains. Each round is a few shuffles of the
-edge list; the edge list is checkpointed to the shared checkpoint folder every round so the
-plan never grows and a lost executor only repeats one round.
-"""
+"""Identity stitching: connected components of accounts and cookies seen together."""
 
 from __future__ import annotations
 
@@ -13,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.identity import is_missing
-from clickmart.sources.storage import ensure_checkpoint_dir
+from clickmart.operators.components import component_roots
 
 
 def identity_nodes_and_edges(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,59 +21,13 @@ def identity_nodes_and_edges(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
-        edges.select(F.col("b").alias("x"), F.col("a").alias("y")))
-    low = both.groupBy("x").agg(F.min("y").alias("m")).withColumn("m", F.least("m", "x"))
-    return both.join(low, "x").where(F.col("y") > F.col("x")) \
-        .select(F.col("y").alias("a"), F.col("m").alias("b")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
-    low = down.groupBy("x").agg(F.min("y").alias("m"))
-    linked = down.join(low, "x")
-    out = linked.select(F.col("y").alias("a"), F.col("m").alias("b")).unionByName(
-        linked.select(F.col("x").alias("a"), F.col("m").alias("b")))
-    return out.where(F.col("a") != F.col("b")).distinct()
-
-
-def _signature(edges: DataFrame) -> tuple:
-    """An order-independent fingerprint of an edge set: its size and two seeded 64-bit hash
-    sums (summed as decimals, so they never overflow). Equal sets give equal signatures; a
-    changed set gives the same one only by a hash collision on both seeds."""
-    row = edges.agg(
-        F.count("*"),
-        F.sum(F.xxhash64(F.lit("s1"), "a", "b").cast("decimal(38,0)")),
-        F.sum(F.xxhash64(F.lit("s2"), "a", "b").cast("decimal(38,0)")),
-    ).first()
-    return tuple(row)
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node_key, cluster_id, cluster_size), cluster_id being the smallest node_key of the component.
 
     String comparison is by bytes, so 'cookie:...' keys sort before 'user:...' keys.
-    The loop runs on the driver but only compares edge-set signatures (one aggregate row per
-    round) to test convergence.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    previous = _signature(current)
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        signature = _signature(current)
-        # Converged when a round changes no edge.
-        if signature == previous:
-            break
-        previous = signature
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # After convergence every edge points from a node to its component's minimum.
-    parent = current.select(F.greatest("a", "b").alias("node_key"), F.least("a", "b").alias("root")) \
-        .groupBy("node_key").agg(F.min("root").alias("root"))
-    labelled = nodes.join(parent, "node_key", "left").withColumn("cluster_id", F.coalesce("root", "node_key"))
+    roots = component_roots(edges).withColumnRenamed("node", "node_key")
+    labelled = nodes.join(roots, "node_key", "left").withColumn("cluster_id", F.coalesce("root", "node_key"))
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return labelled.join(sizes, "cluster_id").select("node_key", "cluster_id",
                                                      F.col("cluster_size").cast("bigint").alias("cluster_size"))

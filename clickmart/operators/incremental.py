@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators.marts import DASHBOARD_DIMS, daily_metrics_mart
@@ -15,41 +15,28 @@ def touched_dates(batch: DataFrame, section: str = "realty") -> DataFrame:
     return stage_section(batch, section).select(F.to_date("event_timestamp").alias("event_date")).distinct()
 
 
-# Touched dates become a literal filter on event_timestamp up to this many dates.
-MAX_LITERAL_DATES = 1000
+def rows_of_dates(events: DataFrame, dates: DataFrame) -> DataFrame:
+    """The events on the given dates (event_date).
 
-
-def _on_days(dates: list) -> Column:
-    """event_timestamp on one of the given days.
-
-    The span from the first to the last day is a literal range Parquet pushes down for
-    row-group skipping; the exact days are a set lookup per row.
+    Their span is a literal range that Parquet pushes down to skip row groups; within it a
+    semi-join with the dates, at most one row for each day of the calendar, picks the rows.
     """
-    if not dates:
-        return F.lit(False)
-    first, last = min(dates).isoformat(), max(dates).isoformat()
-    span = ((F.col("event_timestamp") >= F.expr(f"TIMESTAMP_NTZ '{first} 00:00:00'"))
-            & (F.col("event_timestamp") < F.expr(f"CAST(DATE '{last}' + 1 AS TIMESTAMP_NTZ)")))
-    return span & F.to_date("event_timestamp").isin(*[F.lit(d) for d in dates])
+    first, last = dates.agg(F.min("event_date"), F.max("event_date")).first()
+    if first is None:
+        return events.where(F.lit(False))
+    ts = F.col("event_timestamp")
+    span = (ts >= F.expr(f"TIMESTAMP_NTZ '{first} 00:00:00'")) & (ts < F.expr(f"CAST(DATE '{last}' + 1 AS TIMESTAMP_NTZ)"))
+    return events.where(span).join(small(dates), F.to_date("event_timestamp") == F.col("event_date"), "left_semi")
 
 
 def refresh_daily_mart(target: str, all_events: DataFrame, batch: DataFrame, section: str = "realty") -> DataFrame:
     """Recompute the dates the batch touches from all rows and overwrite only those partitions.
 
-    The touched dates are few (bounded by the calendar, not by the data), so up to
-    ``MAX_LITERAL_DATES`` of them become a literal filter (a pushed-down time span plus a
-    set lookup per row); beyond that a semi-join selects the rows. The write uses dynamic partition
-    overwrite, so a touched date's old slices are replaced in full (slices that no longer
-    exist disappear) and untouched dates keep their files. Returns the refreshed mart read back.
+    The write uses dynamic partition overwrite, so a touched date's old slices are replaced in
+    full (slices that no longer exist disappear) and untouched dates keep their files. Returns
+    the refreshed mart read back.
     """
-    dates = touched_dates(batch, section)
-    listed = [r.event_date for r in dates.limit(MAX_LITERAL_DATES + 1).collect()]
-    rows = stage_section(all_events, section)
-    if len(listed) <= MAX_LITERAL_DATES:
-        rows = rows.where(_on_days(listed))
-    else:
-        rows = rows.withColumn("_d", F.to_date("event_timestamp")) \
-            .join(small(dates.withColumnRenamed("event_date", "_d")), "_d", "left_semi").drop("_d")
+    rows = rows_of_dates(stage_section(all_events, section), touched_dates(batch, section))
     fresh = daily_metrics_mart(rows)
     (fresh.repartition("event_date").sortWithinPartitions(*DASHBOARD_DIMS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

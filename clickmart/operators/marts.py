@@ -51,28 +51,6 @@ def trackable_activity(events: DataFrame) -> DataFrame:
             .where(F.col("analysis_id").isNotNull()))
 
 
-def user_activity_days(events: DataFrame) -> DataFrame:
-    """Distinct (user, date) pairs of trackable users, over any event type."""
-    return trackable_activity(events).distinct()
-
-
-def first_seen_cohorts(activity: DataFrame) -> DataFrame:
-    """Each user's first active date. A cohort is the first visit inside the loaded data,
-    so early cohorts also hold users who were active before it began."""
-    return activity.groupBy("analysis_id").agg(F.min("activity_date").alias("cohort_date"))
-
-
-def cohort_sizes(cohorts: DataFrame) -> DataFrame:
-    """Users per cohort date."""
-    return cohorts.groupBy("cohort_date").agg(F.count("*").alias("cohort_size"))
-
-
-def cohort_offsets(activity: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Join active days to each user's cohort and add days_since_cohort."""
-    return activity.join(cohorts, "analysis_id").withColumn(
-        "days_since_cohort", F.datediff("activity_date", "cohort_date").cast("int"))
-
-
 def user_active_dates(events: DataFrame, extra: Sequence[Column] = (), carry: Sequence[str] = ()) -> DataFrame:
     """One row per trackable user: the set of active dates, the cohort date and ``extra``
     aggregates over the ``carry`` columns."""

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions.calendar import seconds_between
 from clickmart.functions.identity import is_missing
 from clickmart.functions.stats import ratio
 from clickmart.schemas import EVENT_COUNTERS, EVENT_TYPES, SECTIONS, USER_TYPES
@@ -81,13 +82,13 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 def late_arrival_report(events: DataFrame) -> DataFrame:
     """Per section and event date: rows arriving over one and seven days late and the worst delay."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("ingested_at"))
-    day = 86_400_000_000
+    delay = seconds_between(F.col("event_timestamp"), F.col("ingested_at"))
+    day = 86_400
     agg = events.groupBy("section", F.to_date("event_timestamp").alias("event_date")).agg(
         F.count("*").cast("bigint").alias("n_rows"),
         F.count_if(delay > day).cast("bigint").alias("n_late_1d"),
         F.count_if(delay > 7 * day).cast("bigint").alias("n_late_7d"),
-        F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"))
+        F.floor(F.max(delay)).cast("bigint").alias("max_delay_seconds"))
     return agg.withColumn("share_final_after_1d", F.lit(1.0) - ratio("n_late_1d", "n_rows"))
 
 

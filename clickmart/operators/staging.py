@@ -3,13 +3,10 @@ experiment attribution."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.calendar import day_of_week, is_weekend
-from clickmart.functions.identity import analysis_id, is_missing, spread_key
+from clickmart.functions.identity import is_missing, spread_key
 from clickmart.schemas import EVENT_COLUMNS, ZERO_ID
 
 
@@ -21,32 +18,6 @@ def stage_section(events: DataFrame, section: str) -> DataFrame:
     return events.where(F.col("section") == F.lit(section)).drop("section")
 
 
-def resolve_identity(events: DataFrame, fallback: str | None = None) -> DataFrame:
-    """Add ``analysis_id``: the account id unless missing, else the cookie id (else ``fallback``)."""
-    return events.withColumn("analysis_id", analysis_id("user_id", "cookie_id", fallback))
-
-
-def filter_trackable(events: DataFrame, user_types: Sequence[str] = ("registered", "cookie")) -> DataFrame:
-    """Drop anonymous traffic: keep rows whose user_type is exactly one of ``user_types``."""
-    return events.where(F.col("user_type").isin(*user_types))
-
-
-def filter_experiment_window(events: DataFrame, start: Column | str, end: Column | str,
-                             ts: str = "event_timestamp") -> DataFrame:
-    """Keep rows with start <= ts <= end; both ends inclusive, as a closed window."""
-    s = F.lit(start).cast("timestamp_ntz") if isinstance(start, str) else start
-    e = F.lit(end).cast("timestamp_ntz") if isinstance(end, str) else end
-    return events.where((F.col(ts) >= s) & (F.col(ts) <= e))
-
-
-def calendar_features(events: DataFrame, ts: str = "event_timestamp") -> DataFrame:
-    """Add event_date, day_of_week (Monday = 1) and is_weekend (Saturday and Sunday)."""
-    d = F.to_date(F.col(ts))
-    return (events.withColumn("event_date", d)
-            .withColumn("day_of_week", day_of_week(d))
-            .withColumn("is_weekend", is_weekend(d)))
-
-
 # Session flags and the event type each one produces, in the order events are emitted.
 SESSION_FLAGS = (
     ("had_click", "listing_click"),
@@ -101,8 +72,7 @@ def earliest_assignments(assignments: DataFrame, id_col: str) -> DataFrame:
 
 def arm_lookups(assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earliest enrolment per account id and per cookie id, as the two join sides of
-    :func:`attach_arms`. Build them once and pass them as ``lookups`` where the same
-    assignments meet many batches of rows (a stream)."""
+    :func:`attach_arms`."""
     by_user = earliest_assignments(assignments, "user_id").select(
         F.col("experiment_id").alias("_uexp"), F.col("user_id").alias("_ukey"),
         F.col("experiment_group").alias("user_group"))
@@ -112,9 +82,8 @@ def arm_lookups(assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_user, by_cookie
 
 
-def attach_arms(rows: DataFrame, assignments: DataFrame | None, salt_col: str | None = None,
-                per_experiment: bool = True,
-                lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def attach_arms(rows: DataFrame, assignments: DataFrame, salt_col: str | None = None,
+                per_experiment: bool = True) -> DataFrame:
     """Attribute each row to an arm: account match first, then cookie.
 
     With ``per_experiment`` the rows carry ``experiment_id`` and match only that
@@ -124,10 +93,9 @@ def attach_arms(rows: DataFrame, assignments: DataFrame | None, salt_col: str |
     by a spread-out key that no id can equal, so the many rows without an account do not
     pile into one shuffle partition. Adds ``user_group``, ``cookie_group``,
     ``experiment_group`` (NULL when neither id matches) and, without ``per_experiment``,
-    ``experiment_id``; arm and experiment always come from the same enrolment. ``lookups``
-    are prebuilt :func:`arm_lookups` and replace ``assignments``.
+    ``experiment_id``; arm and experiment always come from the same enrolment.
     """
-    by_user, by_cookie = lookups if lookups is not None else arm_lookups(assignments)
+    by_user, by_cookie = arm_lookups(assignments)
     keyed = rows.select("*", spread_key("user_id", salt_col or "cookie_id").alias("_ukey"),
                         spread_key("cookie_id", salt_col or "user_id").alias("_ckey"))
     if per_experiment:

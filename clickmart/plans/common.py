@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.sources.storage import fresh_path
-from clickmart.sources.tables import read_table, replace_table
+from clickmart.schemas import COLUMN_COMMENTS
+from clickmart.sources.storage import new_version_path
+from clickmart.sources.tables import read_table, replace_table, with_comments
 
 
 class Tables:
@@ -22,7 +23,7 @@ class Tables:
 
 
 def write_named(df: DataFrame, name: str, sort_by=(), partition_by=()) -> DataFrame:
-    """Replace this run's copy of table ``name`` in the shared folder, expose it by name and
-    return it read back."""
-    path = fresh_path(df.sparkSession, name)
-    return replace_table(df, path, sort_by=sort_by, partition_by=partition_by, name=name)
+    """Replace the stored table ``name``, with its column comments, expose it by name and
+    return it read back. Later sessions read it with ``stored_table``."""
+    path = new_version_path(df.sparkSession, name)
+    return replace_table(with_comments(df, COLUMN_COMMENTS), path, sort_by=sort_by, partition_by=partition_by, name=name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickmart.operators import assignments as asg
 from clickmart.operators import experiment_timeline as tl
 from clickmart.operators import experiments as ev
-from clickmart.operators.experiment_mart import MART_COLUMNS, experiment_user_mart, experiment_users
+from clickmart.operators.experiment_mart import MART_COLUMNS, experiment_users
 from clickmart import schemas
 from clickmart.functions import identity
 from clickmart.operators import experiment_mart, registry, staging
@@ -54,7 +54,7 @@ def _users(t: Tables, registry_path: str | None = None) -> DataFrame:
         t.spark, "experiment_users", inputs + ([registry_path] if registry_path else []),
         [experiment_mart, staging, registry, identity, schemas],
         lambda: experiment_users(t.raw_events, experiments, t.experiment_assignments),
-        sort_by=["experiment_id", "analysis_id"])
+        sort_by=["analysis_id", "experiment_id"])
 
 
 def _mart(t: Tables, registry_path: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def build_ab_test_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     The mart is computed through the shared materialization, so the readouts that follow
     read it instead of computing it again.
     """
-    return write_named(_mart(Tables(spark, base_dir)), "mart_ab_test", sort_by=["analysis_id", "experiment_id"])
+    return define_view(_mart(Tables(spark, base_dir)), "mart_ab_test")
 
 
 def ab_test_readout(spark: SparkSession, base_dir: str, registry: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def identity_tier_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_raw_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per event_id, the earliest-arrived copy, written as a table."""
     out = quality.dedupe_events(Tables(spark, base_dir).raw_events)
-    return write_named(out, "raw_events_deduped", sort_by=["event_timestamp", "event_id"])
+    return write_named(out, "raw_events_deduped")
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:

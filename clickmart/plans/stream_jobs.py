@@ -1,8 +1,9 @@
 """Loading and streaming jobs over the raw-event landing folder.
 
-``base_dir`` is the landing folder; the loaders pick up its ``raw_events*.parquet`` files.
-Outputs, checkpoints and stream state go to a fresh folder under the shared checkpoint
-location for each call; pass ``out_dir`` to resume an earlier run instead.
+``base_dir`` is the landing folder; the loaders pick up its ``raw_events*.parquet`` files and
+folders. Outputs, checkpoints and stream state of a job have a lasting folder for each landing
+folder under the shared checkpoint location, so the next run resumes there; ``out_dir`` names
+another one.
 """
 
 from __future__ import annotations
@@ -10,48 +11,46 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmart import schemas
-from clickmart.functions import identity
-from clickmart.operators import staging
-from clickmart.operators.staging import arm_lookups, sessions_to_events
+from clickmart.operators.staging import sessions_to_events
 from clickmart.plans.common import Tables
 from clickmart.schemas import EVENT_COLUMNS, RAW_EVENTS
-from clickmart.sources.materialize import materialized
-from clickmart.sources.storage import fresh_path
-from clickmart.sources.tables import append_batch
+from clickmart.sources.storage import lasting_path, matching_paths
+from clickmart.sources.tables import append_batch, union_batches
 from clickmart.streaming import counters
 from clickmart.streaming.ingest import load_landed_raw_events
 from clickmart.streaming.sources import landed_raw_events
 
-RAW_EVENT_FILES = "raw_events*.parquet"
+#: Batches of the event history count from this date, forwards and backwards.
+FIRST_BATCH, BATCH_DAYS = "2026-03-02", 10
 
 
 def ingest_raw_event_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load landed raw-event files into the events table, quarantining invalid rows."""
-    out = out_dir or fresh_path(spark, "ingest_raw_events")
-    events, _ = load_landed_raw_events(landed_raw_events(spark, base_dir, RAW_EVENT_FILES), out)
+    out = out_dir or lasting_path(spark, "ingest_raw_events", base_dir)
+    events, _ = load_landed_raw_events(landed_raw_events(spark, base_dir), out)
     return events
 
 
 def stream_ingest_raw_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuously load raw events, keeping only the first arrival of each event_id."""
-    out = out_dir or fresh_path(spark, "stream_ingest_raw_events")
-    events, _ = load_landed_raw_events(landed_raw_events(spark, base_dir, RAW_EVENT_FILES), out, deduplicate=True)
+    out = out_dir or lasting_path(spark, "stream_ingest_raw_events", base_dir)
+    events, _ = load_landed_raw_events(landed_raw_events(spark, base_dir), out, deduplicate=True)
     return events
 
 
 def stream_daily_dashboard_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily real-estate counters kept current as events stream in."""
-    out = out_dir or fresh_path(spark, "stream_daily_dashboard_counts")
-    return counters.run_daily_dashboard_counts(landed_raw_events(spark, base_dir, RAW_EVENT_FILES), out)
+    out = out_dir or lasting_path(spark, "stream_daily_dashboard_counts", base_dir)
+    return counters.run_daily_dashboard_counts(landed_raw_events(spark, base_dir), out)
 
 
 def stream_active_users_approx(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming DAU estimates per section from mergeable sketches."""
-    out = out_dir or fresh_path(spark, "stream_active_users_approx")
-    return counters.run_active_users_approx(landed_raw_events(spark, base_dir, RAW_EVENT_FILES), out)
+    out = out_dir or lasting_path(spark, "stream_active_users_approx", base_dir)
+    return counters.run_active_users_approx(landed_raw_events(spark, base_dir), out)
 
 
 def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -62,19 +61,37 @@ def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str |
     """
     folder = tables_dir or base_dir
     t = Tables(spark, folder)
-    out = out_dir or fresh_path(spark, "stream_experiment_monitor")
-    source = [os.path.join(folder, "experiment_assignments.parquet")]
-    by_user, by_cookie = arm_lookups(t.experiment_assignments)
-    lookups = (materialized(spark, "arm_lookup_user", source, [staging, identity, schemas], lambda: by_user),
-               materialized(spark, "arm_lookup_cookie", source, [staging, identity, schemas], lambda: by_cookie))
-    return counters.run_experiment_monitor(landed_raw_events(spark, base_dir, RAW_EVENT_FILES),
-                                           t.experiments, lookups, out)
+    out = out_dir or lasting_path(spark, "stream_experiment_monitor", base_dir)
+    return counters.run_experiment_monitor(landed_raw_events(spark, base_dir), t.experiments, t.experiment_assignments, out)
 
 
 def expand_sessions_to_events(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
-    """Expand flagged sessions into event rows and append them to an events table."""
-    target = events_path or fresh_path(spark, "session_events")
+    """Expand flagged sessions into event rows, append them to an events table and return them.
+
+    The table is ``events_path`` or a lasting one for ``base_dir``; every run appends its rows.
+    """
+    target = events_path or lasting_path(spark, "session_events", base_dir)
     schema = T.StructType([f for f in RAW_EVENTS.fields if f.name in EVENT_COLUMNS])
     events = sessions_to_events(Tables(spark, base_dir).sessions)
     append_batch(events, target, schema)
-    return spark.read.schema(schema).parquet(target)
+    return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def load_event_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load delivered events and the events of flagged sessions in batches of ten days.
+
+    Both feeds are united first. A batch is a partition of the events table, which appears in
+    full or not at all, so the table itself records the finished batches; later runs skip
+    these. One job loads all that are missing.
+    """
+    target = out_dir or lasting_path(spark, "event_history", base_dir)
+    tables = Tables(spark, base_dir)
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_EVENTS.fields if f.name in EVENT_COLUMNS]
+    rows = union_batches(tables.raw_events.select(*columns), sessions_to_events(tables.sessions).select(*columns))
+    days = F.datediff(F.to_date("event_timestamp"), F.lit(FIRST_BATCH).cast("date"))
+    rows = rows.select(F.date_add(F.lit(FIRST_BATCH).cast("date"), (F.floor(days / BATCH_DAYS) * BATCH_DAYS).cast("int")).alias("batch_start"), "*")
+    finished = [os.path.basename(p).partition("=")[2] for p, _ in matching_paths(spark, os.path.join(target, "batch_start=*"))]
+    if finished:
+        rows = rows.where(~F.coalesce(F.col("batch_start").cast("string"), F.lit("")).isin(finished))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_start").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)

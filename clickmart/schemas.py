@@ -136,3 +136,22 @@ TABLES = {
     "experiments": EXPERIMENTS,
     "test_windows": TEST_WINDOWS,
 }
+
+#: What the columns of the stored marts hold.
+COLUMN_COMMENTS = {
+    "analysis_id": "Account id if present, else cookie id: the unit of analysis",
+    "experiment_id": "Experiment that the row belongs to",
+    "experiment_group": "Arm: control or treatment",
+    "had_click": "1 if the user clicked a listing in the test window",
+    "had_contact": "1 if the user contacted a seller in the test window",
+    "n_page_views": "Page views",
+    "n_clicks": "Listing clicks",
+    "n_contacts": "Contacts with sellers",
+    "event_date": "Calendar date of the events (UTC)",
+    "n_unique_users": "Distinct accounts or cookies of the slice",
+    "cohort_date": "Date of the users' first visit",
+    "days_since_cohort": "Days between the first visit and this one",
+    "active_users": "Users of the cohort active on that day",
+    "cohort_size": "Users of the cohort",
+    "retention_rate": "Active users over cohort size",
+}

@@ -13,22 +13,26 @@ from __future__ import annotations
 import hashlib
 import inspect
 import os
+import uuid
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.sources.storage import shared_root
+from clickmart.sources.storage import matching_paths, shared_root
 
 
 def _file_status(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    """Path, size and modification time of every file of a table."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return f"{path}:missing"
-    summary = fs.getContentSummary(p)
-    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return "\n".join([path, *sorted(found)])
 
 
 def fingerprint(spark: SparkSession, inputs: Sequence[str], modules: Sequence[ModuleType]) -> str:
@@ -45,14 +49,10 @@ def materialized(spark: SparkSession, name: str, inputs: Sequence[str], modules:
                  build: Callable[[], DataFrame], sort_by: Sequence[str] = ()) -> DataFrame:
     """The stored copy of ``name`` for these inputs and code, built and written if absent."""
     target = os.path.join(shared_root(spark), "clickmart", "materialized", name, fingerprint(spark, inputs, modules))
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(os.path.join(target, "_SUCCESS"))
-    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(done):
+    versions = os.path.join(target, "*", "_SUCCESS")
+    if not matching_paths(spark, versions):
         df = build()
-        (df.orderBy(*sort_by) if sort_by else df).write.mode("overwrite").parquet(target)
-        columns = df.columns
-    else:
-        columns = None
-    stored = spark.read.parquet(target)
-    return stored.select(*columns) if columns else stored
+        # Each builder writes a folder of its own, which counts once it is complete: none
+        # disturbs the readers of another's.
+        (df.orderBy(*sort_by) if sort_by else df).write.parquet(os.path.join(target, uuid.uuid4().hex))
+    return spark.read.parquet(os.path.dirname(matching_paths(spark, versions)[0][0]))

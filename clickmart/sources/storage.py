@@ -8,8 +8,10 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,3 +48,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run's copy of the table ``name``."""
     return os.path.join(shared_root(spark), "clickmart", name, uuid.uuid4().hex)
+
+
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that always belongs to the job ``name`` over the input folder ``source``, so
+    that a later run goes on where an earlier one stopped."""
+    return os.path.join(shared_root(spark), "clickmart", name, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """The paths that match a glob pattern in any store Spark reads, each with whether it is a
+    folder, in order of name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted((x.getPath().toString(), x.isDirectory()) for x in found or [])
+
+
+def new_version_path(spark: SparkSession, name: str) -> str:
+    """Where the next version of the stored table ``name`` is written. It becomes the current
+    one in a single step, when its write commits; readers of earlier ones aren't disturbed."""
+    return os.path.join(shared_root(spark), "clickmart", "tables", name, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def stored_table(spark: SparkSession, name: str):
+    """The current version of a stored table, from this or any earlier session."""
+    done = matching_paths(spark, os.path.join(shared_root(spark), "clickmart", "tables", name, "*", "_SUCCESS"))
+    if not done:
+        raise FileNotFoundError(f"no table named {name} has been stored")
+    return spark.read.parquet(os.path.dirname(done[-1][0]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +34,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return scan_source(spark, os.path.join(base_dir, f"{name}.parquet"), TABLES.get(name))
 
 
-def with_comments(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Attach the schema's column comments to the matching columns of ``df``."""
-    comments = {f.name: f.metadata.get("comment") for f in schema.fields}
-    return df.select(*[
-        F.col(c).alias(c, metadata={"comment": comments[c]}) if comments.get(c) else F.col(c)
-        for c in df.columns
-    ])
+def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
+    """Attach comments to the columns of ``df`` that have one; Parquet files keep them."""
+    return df.select(*[F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c)
+                       for c in df.columns])
 
 
 def replace_table(df: DataFrame, target: str, sort_by: Sequence[str] = (),

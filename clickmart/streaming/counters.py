@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.identity import analysis_id
-from clickmart.operators.experiment_mart import window_rows
+from clickmart.operators.experiment_mart import kept_pairs, window_rows
 from clickmart.operators.marts import DASHBOARD_DIMS, event_counters
-from clickmart.operators.registry import small
-from clickmart.operators.staging import attach_arms, stage_section
+from clickmart.operators.staging import stage_section
 from clickmart.schemas import EVENT_COUNTERS, SECTIONS, TRACKABLE_USER_TYPES
 from clickmart.streaming.sources import changelog_writer, read_latest, run_available
 
@@ -60,34 +59,29 @@ def run_active_users_approx(stream: DataFrame, out_dir: str, once: bool = True)
     return out.select("section", "event_date", F.hll_sketch_estimate("sketch").cast("double").alias("dau_est"))
 
 
-def experiment_user_counters(stream: DataFrame, experiments: DataFrame,
-                             lookups: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Streaming per-(experiment, arm, user) counters of kept rows.
+def visitor_counters(stream: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Streaming counters per experiment and pair of account and cookie in its window.
 
-    ``lookups`` are the stored earliest-enrolment tables (:func:`arm_lookups`); each
-    micro-batch joins against them instead of re-aggregating the assignments.
+    Arms aren't needed to count, so the stream is reduced to visitors without any join.
     """
-    rows = window_rows(stream, experiments)
-    arms = small(experiments.select("experiment_id", F.col("arms").alias("_x_arms")))
-    kept = (attach_arms(rows, None, lookups=lookups).join(arms, "experiment_id")
-            .where(F.array_contains("_x_arms", F.col("experiment_group")))
-            .withColumn("analysis_id", analysis_id()))
     et = F.col("event_type")
-    return kept.groupBy("experiment_id", "experiment_group", "analysis_id").agg(
+    return window_rows(stream, experiments).groupBy("experiment_id", "user_id", "cookie_id").agg(
         F.count_if(et == "page_view").alias("n_page_views"),
         F.count_if(et == "listing_click").alias("n_clicks"),
         F.count_if(et == "contact_seller").alias("n_contacts"))
 
 
-def run_experiment_monitor(stream: DataFrame, experiments: DataFrame, lookups: tuple[DataFrame, DataFrame],
+def run_experiment_monitor(stream: DataFrame, experiments: DataFrame, assignments: DataFrame,
                            out_dir: str, once: bool = True) -> DataFrame:
-    """Bring the per-arm experiment counters up to date and return them."""
-    agg = experiment_user_counters(stream, experiments, lookups)
-    run_available([_start_changelog(agg, out_dir, "experiment_monitor", once)])
-    users = read_latest(stream.sparkSession, os.path.join(out_dir, "changelog"),
-                        ["experiment_id", "experiment_group", "analysis_id"])
-    return users.groupBy("experiment_id", "experiment_group").agg(
-        F.count("*").cast("bigint").alias("n_users"),
+    """Bring the counters up to date and return them per experiment and arm.
+
+    The arms meet the counted visitors, one row each, not the events. Visitors without an
+    account or a cookie get spread-out keys there, so they don't share a task.
+    """
+    run_available([_start_changelog(visitor_counters(stream, experiments), out_dir, "experiment_monitor", once)])
+    visitors = read_latest(stream.sparkSession, os.path.join(out_dir, "changelog"), ["experiment_id", "user_id", "cookie_id"])
+    return kept_pairs(visitors, experiments, assignments).groupBy("experiment_id", "experiment_group").agg(
+        F.countDistinct("analysis_id").cast("bigint").alias("n_users"),
         F.sum("n_page_views").cast("bigint").alias("n_page_views"),
         F.sum("n_clicks").cast("bigint").alias("n_clicks"),
         F.sum("n_contacts").cast("bigint").alias("n_contacts"))

@@ -16,40 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmart.operators.quality import rejection_reason
+from clickmart.operators.quality import dedupe_events, rejection_reason
 from clickmart.schemas import RAW_EVENT_COLUMNS, RAW_EVENTS
-from clickmart.streaming.sources import run_available
-
-
-def first_arrivals(valid: DataFrame) -> DataFrame:
-    """Streaming state of the first arrival of every event_id.
-
-    Keyed by event_id, the state keeps the least copy by (ingested_at, event_timestamp,
-    session_id, event_type), remaining ties going to the least other columns with NULL
-    first as in the batch de-duplication, together with the timestamps of the first and
-    the latest micro-batch that touched the key (``current_timestamp()`` is the
-    micro-batch's own timestamp in a stream). Copies arriving in later micro-batches never
-    replace the row already loaded. Runs in update mode; see :func:`append_new_keys`.
-    """
-    first = ["ingested_at", "event_timestamp", "session_id", "event_type"]
-    order = F.struct(*first, *[c for c in RAW_EVENT_COLUMNS if c not in first and c != "event_id"])
-    stamped = valid.withColumn("_batch_ts", F.current_timestamp())
-    return stamped.groupBy("event_id").agg(
-        F.min_by(F.struct(*RAW_EVENT_COLUMNS), order).alias("_row"),
-        F.min("_batch_ts").alias("_first_batch"),
-        F.max("_batch_ts").alias("_last_batch"))
-
-
-def append_new_keys(path: str):
-    """foreachBatch sink: append the rows of keys first seen in this micro-batch.
-
-    Each micro-batch writes its own folder, replaced on a retry, so a batch is appended at
-    most once. A key whose first micro-batch is earlier was loaded then and is skipped.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select("_row.*")
-        new.write.mode("overwrite").parquet(os.path.join(path, f"_batch={int(batch_id)}"))
-    return write
+from clickmart.streaming.sources import changelog_writer, read_changelog, run_available
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, name: str, once: bool) -> StreamingQuery:
@@ -66,16 +35,16 @@ def start_raw_event_loader(stream: DataFrame, events_path: str, quarantine_path:
 
     Valid rows are appended to ``events_path`` in the declared column order; rows failing
     validation go to ``quarantine_path`` with a ``reason``. With ``deduplicate`` only the
-    first arrival of each event_id is loaded and copies arriving any time later are
-    dropped; the seen ids live in the query's state store (use the RocksDB provider,
-    ``spark.sql.streaming.stateStore.providerClass``, for large tables).
+    earliest copy of each event_id in a micro-batch is written, to a changelog from which
+    :func:`deduplicated_events` picks the earliest of all. So no state is kept, and the order
+    in which copies land changes nothing.
     """
     reason = rejection_reason()
     valid = stream.where(reason.isNull()).select(*RAW_EVENT_COLUMNS)
     invalid = stream.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
         .select(*RAW_EVENT_COLUMNS, "reason")
     if deduplicate:
-        w = (first_arrivals(valid).writeStream.outputMode("update").foreachBatch(append_new_keys(events_path))
+        w = (valid.writeStream.foreachBatch(changelog_writer(events_path, dedupe_events))
              .option("checkpointLocation", os.path.join(checkpoint_dir, "events")).queryName(f"{name}_events"))
         loader = (w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")).start()
     else:
@@ -84,6 +53,11 @@ def start_raw_event_loader(stream: DataFrame, events_path: str, quarantine_path:
                            f"{name}_quarantine", once)]
 
 
+def deduplicated_events(spark: SparkSession, events_path: str) -> DataFrame:
+    """One row per event_id loaded so far: the copy that arrived first."""
+    return read_changelog(spark, events_path, lambda log: dedupe_events(log.select(*RAW_EVENT_COLUMNS)))
+
+
 def load_landed_raw_events(stream: DataFrame, out_dir: str, deduplicate: bool = False) -> tuple[DataFrame, DataFrame]:
     """Load everything landed so far and return (events table, quarantine table).
 
@@ -96,7 +70,7 @@ def load_landed_raw_events(stream: DataFrame, out_dir: str, deduplicate: bool =
     run_available(start_raw_event_loader(stream, events_path, quarantine_path,
                                          os.path.join(out_dir, "_checkpoints"), deduplicate))
     q_schema = T.StructType(RAW_EVENTS.fields + [T.StructField("reason", T.StringType())])
-    events = spark.read.parquet(events_path).select(*RAW_EVENT_COLUMNS) if deduplicate \
+    events = deduplicated_events(spark, events_path) if deduplicate \
         else spark.read.schema(RAW_EVENTS).parquet(events_path)
     quarantine = spark.read.schema(q_schema).parquet(quarantine_path)
     return events, quarantine

@@ -1,7 +1,6 @@
 """Plain-Python statistics used as independent checks of the Spark expressions.
 
-Tails use the regularized incomplete gamma and beta functions (series and continued
-fractions from Numerical Recipes), not the finite sums the library evaluates.
+Tails are integrals of the densities, computed numerically.
 """
 
 from __future__ import annotations
@@ -9,88 +8,42 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+import numpy as np
+
 
 def norm_sf2(z):
     return None if z is None else math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gser(a, x):
-    s = term = 1.0 / a
-    n = a
-    while abs(term) > abs(s) * 1e-17:
-        n += 1
-        term *= x / n
-        s += term
-    return s * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gcf(a, x):
-    b = x + 1.0 - a
-    c, d = 1.0 / 1e-300, 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1e-300 if abs(d) < 1e-300 else d
-        c = b + an / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        d = 1.0 / d
-        h *= d * c
-        if abs(d * c - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def _area(density, start, end, steps=4000):
+    """The integral of a smooth density by Gauss-Legendre quadrature on equal parts."""
+    nodes, weights = np.polynomial.legendre.leggauss(12)
+    edges = np.linspace(start, end, steps // 12 + 1)
+    half = np.diff(edges)[:, None] / 2
+    points = (edges[:-1, None] + half) + half * nodes
+    return float((density(points) * weights * half).sum())
 
 
 def chi2_sf(x, k):
+    """P(X > x), X being the sum of k squared standard normals: the distance from the origin of
+    a k-dimensional standard normal point exceeds sqrt(x)."""
     if x is None or k is None or k < 1:
         return None
     if x <= 0:
         return 1.0
-    a = k / 2.0
-    return 1.0 - _gser(a, x / 2) if x / 2 < a + 1 else _gcf(a, x / 2)
-
-
-def _betacf(a, b, x):
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (1e-300 if abs(d) < 1e-300 else d)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (1e-300 if abs(d) < 1e-300 else d)
-        c = 1.0 + aa / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (1e-300 if abs(d) < 1e-300 else d)
-        c = 1.0 + aa / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < 1e-16:
-            break
-    return h
-
-
-def _betai(a, b, x):
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x))
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1 - x) / b
+    scale = math.log(2) * (1 - k / 2) - math.lgamma(k / 2)
+    start = math.sqrt(x)
+    return _area(lambda r: np.exp(scale + (k - 1) * np.log(r) - r * r / 2), start, max(start, math.sqrt(k)) + 14)
 
 
 def t_sf2(t, v):
+    """P(|T| > |t|) for v degrees of freedom. With t = sqrt(v) tan(angle) the density is
+    proportional to cos(angle) ** (v - 1)."""
     if t is None or v is None or v < 1:
         return None
-    return _betai(v / 2.0, 0.5, v / (v + t * t))
+    scale = math.lgamma((v + 1) / 2) - math.lgamma(v / 2) - math.log(math.pi) / 2
+    angle = math.atan(abs(t) / math.sqrt(v))
+    return 2 * _area(lambda a: np.exp(scale) * np.cos(a) ** (v - 1), angle, math.pi / 2)
 
 
 def div(a, b):

@@ -156,7 +156,9 @@ def test_bucketed_ttest(setup):
         bc, bt = len(vc), len(vt)
         r = got[e]
         assert (r.buckets_control, r.buckets_treatment) == (bc, bt)
-        if bc + bt - 2 > 0 and bc and bt:
+        if bc < 2 or bt < 2:  # no variance in one arm
+            assert r.t is None and r.p_value is None
+        else:
             mc, mt = sum(vc) / bc, sum(vt) / bt
             ssc = sum((v - mc) ** 2 for v in vc)
             sst = sum((v - mt) ** 2 for v in vt)

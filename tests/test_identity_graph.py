@@ -64,3 +64,15 @@ def test_matches_brute_force_on_table(spark, sf001):
     events = Tables(spark, sf001).raw_events
     got = {r.node_key: (r.cluster_id, r.cluster_size) for r in stitch_identities(events).collect()}
     assert got == brute_force(_pairs(events))
+
+
+def test_centre_of_a_large_cluster(spark):
+    from clickmart.operators.components import component_roots, split_centres, with_least_neighbour
+
+    edges = spark.range(1, 3001, numPartitions=6).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    assert {(r.node, r.root) for r in component_roots(edges).collect()} == {(n, 0) for n in range(1, 3001)}
+    directed = edges.toDF("x", "y")
+    centres, others = split_centres(directed, 3000)
+    assert [r.x for r in centres.collect()] == [0] and others.count() == 0
+    tasks = with_least_neighbour(directed, 3000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 6 and max(r["count"] for r in tasks) == 500

@@ -6,9 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-import pytest
-
-from clickmart.plans import dashboard_jobs, experiment_jobs, planning_jobs, quality_jobs
+from clickmart.plans import dashboard_jobs
 
 
 def plan_text(df) -> str:
@@ -43,12 +41,28 @@ def test_attribution_has_no_nested_loop(spark, sf001):
         assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
 
 
-@pytest.mark.parametrize("job", [
-    experiment_jobs.ab_test_readout, experiment_jobs.bucketed_ttest, experiment_jobs.novelty_check,
-    experiment_jobs.bootstrap_lift_interval, dashboard_jobs.retention_checkpoints, dashboard_jobs.active_users,
-    planning_jobs.experiment_design_report, quality_jobs.dedupe_raw_events,
-])
-def test_no_python_in_plans(spark, sf001, job):
-    text = plan_text(job(spark, sf001))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
-        assert marker not in text
+def _operators(spark, base):
+    """The operators behind the jobs, on the tables themselves: a job that stores its result
+    would only show the scan of what it stored."""
+    from clickmart.operators import experiments as ev
+    from clickmart.operators import kpis, marts, planning, quality
+    from clickmart.operators.experiment_mart import experiment_user_mart
+    from clickmart.operators.staging import stage_section
+    from clickmart.plans.common import Tables
+
+    t = Tables(spark, base)
+    mart = experiment_user_mart(t.raw_events, t.experiments, t.experiment_assignments)
+    return {
+        "readout": ev.ab_test_readout(mart, t.experiments), "buckets": ev.bucketed_ttest(mart, t.experiments),
+        "bootstrap": ev.bootstrap_lift_interval(mart, t.experiments), "dedupe": quality.dedupe_events(t.raw_events),
+        "retention": kpis.retention_checkpoints(marts.cohort_retention(stage_section(t.raw_events, "realty"))),
+        "design": planning.experiment_design_report(t.raw_events, t.experiments),
+    }
+
+
+def test_operators_stay_in_the_jvm_and_do_not_sort_globally(spark, sf001):
+    for name, df in _operators(spark, sf001).items():
+        text = plan_text(df)
+        assert "Aggregate" in text and "raw_events.parquet" in text, name
+        for marker in ("EvalPython", "InPandas", "InArrow", "PythonUDF", "rangepartitioning"):
+            assert marker not in text, (name, marker)

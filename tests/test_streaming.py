@@ -126,3 +126,47 @@ def test_counters_resume_after_a_stop(spark, sf001, landing, job):
     resumed = _rows(getattr(stream_jobs, job)(spark, landing, out, **kwargs))
     fresh = _rows(getattr(stream_jobs, job)(spark, landing, tempfile.mkdtemp(prefix="clickmart-fresh-"), **kwargs))
     assert resumed == fresh and resumed != first_rows
+
+
+@pytest.mark.parametrize("partitions", [[], ["section"], ["section", "event_type"]])
+def test_events_stored_as_a_folder(spark, sf0001, tmp_path, partitions):
+    raw = Tables(spark, sf0001).raw_events
+    writer = raw.repartition(3, F.rand(1)).write
+    (writer.partitionBy(*partitions) if partitions else writer).parquet(f"{tmp_path}/raw_events.parquet")
+    valid = raw.where(rejection_reason().isNull())
+    assert _rows(stream_jobs.ingest_raw_event_batches(spark, str(tmp_path))) == _rows(valid)
+    assert _rows(stream_jobs.stream_ingest_raw_events(spark, str(tmp_path))) == _rows(dedupe_events(valid))
+
+
+def test_no_landed_files(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_events"):
+        stream_jobs.ingest_raw_event_batches(spark, str(tmp_path))
+
+
+def test_copies_in_any_order_over_many_batches(spark, sf0001, tmp_path, monkeypatch):
+    """Copies of an event spread over files at random, loaded over restarts and merges."""
+    monkeypatch.setattr("clickmart.streaming.sources.MERGE_AFTER", 2)
+    raw = Tables(spark, sf0001).raw_events
+    late = raw.withColumn("ingested_at", F.expr("ingested_at + INTERVAL 3 DAYS"))
+    rows = raw.unionByName(late).withColumn("_file", F.floor(F.rand(3) * 5)).cache()
+    (tmp_path / "in").mkdir()
+    for n in range(5):
+        rows.where(F.col("_file") == n).drop("_file").write.parquet(f"{tmp_path}/in/raw_events_{n}.parquet")
+        got = stream_jobs.stream_ingest_raw_events(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert _rows(got) == _rows(dedupe_events(raw.where(rejection_reason().isNull())))
+    assert len(list((tmp_path / "out" / "events" / "merged").glob("_batch=*"))) == 2
+
+
+def test_event_history_goes_on_after_a_stop(spark, sf0001, tmp_path):
+    from clickmart.operators.staging import sessions_to_events
+
+    t = Tables(spark, sf0001)
+    whole = stream_jobs.load_event_history(spark, sf0001, f"{tmp_path}/out")
+    want = t.raw_events.select("event_id").unionByName(sessions_to_events(t.sessions).select("event_id"))
+    assert _rows(whole.select("event_id")) == _rows(want)
+    off = whole.where(F.abs(F.datediff(F.to_date("event_timestamp"), "batch_start") - 4.5) > 4.5)
+    assert off.count() == 0 and whole.where("datediff(batch_start, DATE '2026-03-02') % 10 != 0").count() == 0
+    loaded = _rows(whole)
+    first = sorted((tmp_path / "out").glob("batch_start=*"))[0]
+    first.rename(tmp_path / "taken out")  # as if the run had stopped before this batch
+    assert _rows(stream_jobs.load_event_history(spark, sf0001, f"{tmp_path}/out")) == loaded
