@@ -19,7 +19,8 @@ def with_row_number(rows: DataFrame, order: list[str], name: str = "row_number")
     equal in all of ``order`` get adjacent numbers in any order; an empty input stays empty.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    placed = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Finding the ranges reads all rows once more; checkpointed, they aren't computed again.
+    placed = (rows.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
     part = F.shiftright("_place", _ROW_BITS)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
