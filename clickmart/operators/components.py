@@ -18,6 +18,13 @@ from clickmart.sources.storage import ensure_checkpoint_dir
 #: centres as its inverse.
 CENTRE_SHARE = 1 / 10_000
 
+#: Edges that make a task worth its while; small graphs are kept in few tasks and files.
+EDGES_PER_TASK = 50_000
+
+
+def _tasks(total: int) -> int:
+    return 1 + total // EDGES_PER_TASK
+
 
 def split_centres(edges: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
     """Each node's least neighbour, (x, m), for the few centres and for all other nodes.
@@ -45,14 +52,15 @@ def _large_star(edges: DataFrame, total: int) -> DataFrame:
     both = edges.select(F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")),
                                           F.struct(F.col("b").alias("x"), F.col("a").alias("y")))).alias("e")).select("e.*")
     return (with_least_neighbour(both, 2 * total).where(F.col("y") > F.col("x"))
-            .select(F.col("y").alias("a"), F.least("m", "x").alias("b")).distinct())
+            .select(F.col("y").alias("a"), F.least("m", "x").alias("b"))
+            .coalesce(_tasks(total)).distinct().coalesce(_tasks(total)))
 
 
 def _small_star(edges: DataFrame, total: int) -> DataFrame:
     down = edges.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
     linked = with_least_neighbour(down, total)
     return (linked.select(F.explode(F.array(F.col("x"), F.col("y"))).alias("a"), F.col("m").alias("b"))
-            .where(F.col("a") != F.col("b")).distinct())
+            .where(F.col("a") != F.col("b")).coalesce(_tasks(total)).distinct().coalesce(_tasks(total)))
 
 
 def _signature(edges: DataFrame) -> tuple:
