@@ -32,6 +32,11 @@ def words_of(text: str | None) -> list[str]:
     return _letters((text or "").lower())
 
 
+def has_letter(text: Column) -> Column:
+    """Whether :func:`words_of` finds a word in a text; false for NULL."""
+    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages in alphabetical order with their log piece weights (4, pieces, languages)."""

@@ -23,8 +23,11 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told: those without text or any letter."""
+    """Drops documents whose language can't be told: those without text or any letter. If no
+    document with a letter is labelled, there are no languages to tell apart, and the others stay."""
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
     return docs.where(language.identify(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 

@@ -116,6 +116,13 @@ def test_packing(spark):
     assert packing.pack(packing.token_pieces(table(spark, texts).limit(0), 128), 128).count() == 0
 
 
+def test_pipeline_without_languages(spark, tmp_path):
+    texts = [None, "", "12 3!", "a first text", "ein zweiter Text", "мир", "你好", "x²"]
+    docs = table(spark, texts).drop("set_key").withColumn("lang", F.lit(None).cast("string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {3, 4, 5, 6, 7}
+
+
 def test_pipeline(spark, tmp_path):
     sentence = "the quick brown fox jumps over the lazy dog near the old stone bridge at noon"
     # A made-up address to mask.
