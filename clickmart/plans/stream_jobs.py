@@ -81,8 +81,10 @@ def load_event_history(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Load delivered events and the events of flagged sessions in batches of ten days.
 
     Both feeds are united first. A batch is a partition of the events table, which appears in
-    full or not at all, so the table itself records the finished batches; later runs skip
-    these. One job loads all that are missing.
+    full or not at all and has a row for each united row, so the table itself records which
+    batches are finished and from how many rows. Later runs skip a batch while the feeds, which
+    only ever gain rows, have as many for it, and else load it again in full. One job loads all
+    that are missing or have grown.
     """
     target = out_dir or lasting_path(spark, "event_history", base_dir)
     tables = Tables(spark, base_dir)
@@ -90,8 +92,9 @@ def load_event_history(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = union_batches(tables.raw_events.select(*columns), sessions_to_events(tables.sessions).select(*columns))
     days = F.datediff(F.to_date("event_timestamp"), F.lit(FIRST_BATCH).cast("date"))
     rows = rows.select(F.date_add(F.lit(FIRST_BATCH).cast("date"), (F.floor(days / BATCH_DAYS) * BATCH_DAYS).cast("int")).alias("batch_start"), "*")
-    finished = [os.path.basename(p).partition("=")[2] for p, _ in matching_paths(spark, os.path.join(target, "batch_start=*"))]
-    if finished:
-        rows = rows.where(~F.coalesce(F.col("batch_start").cast("string"), F.lit("")).isin(finished))
+    if matching_paths(spark, os.path.join(target, "batch_start=*")):
+        batch = F.coalesce(F.col("batch_start").cast("string"), F.lit(""))
+        sizes = [t.groupBy(batch.alias("batch")).count() for t in (rows, spark.read.schema(rows.schema).parquet(target))]
+        rows = rows.where(~batch.isin([r.batch for r in sizes[0].intersect(sizes[1]).collect()]))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_start").parquet(target)
     return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)

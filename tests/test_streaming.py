@@ -157,6 +157,24 @@ def test_copies_in_any_order_over_many_batches(spark, sf0001, tmp_path, monkeypa
     assert len(list((tmp_path / "out" / "events" / "merged").glob("_batch=*"))) == 2
 
 
+def test_event_history_takes_in_late_rows(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    t.sessions.write.parquet(f"{tmp_path}/in/sessions.parquet")
+    late = F.crc32("event_id") % 5 == 0
+    t.raw_events.where(~late).write.parquet(f"{tmp_path}/in/raw_events.parquet")
+    first = stream_jobs.load_event_history(spark, f"{tmp_path}/in", f"{tmp_path}/out").count()
+    # Late events of one batch only: the files of all others stay as they are.
+    batch = "event_timestamp >= '2026-04-01' AND event_timestamp < '2026-04-11'"
+    added = t.raw_events.where(late).where(batch)
+    added.write.mode("append").parquet(f"{tmp_path}/in/raw_events.parquet")
+    before = set((tmp_path / "out").glob("batch_start=*/*.parquet"))
+    got = stream_jobs.load_event_history(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert got.count() == first + added.count() > first
+    assert _rows(got) == _rows(stream_jobs.load_event_history(spark, f"{tmp_path}/in", f"{tmp_path}/fresh"))
+    changed = before ^ set((tmp_path / "out").glob("batch_start=*/*.parquet"))
+    assert {p.parent.name for p in changed} == {"batch_start=2026-04-01"}
+
+
 def test_event_history_goes_on_after_a_stop(spark, sf0001, tmp_path):
     from clickmart.operators.staging import sessions_to_events
 
