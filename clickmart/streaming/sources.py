@@ -14,6 +14,8 @@ from clickmart.sources.storage import matching_paths
 
 #: Input bytes of a micro-batch at most: large ones, so that a long backlog takes few.
 MAX_BATCH_BYTES = 64 * 1024**3
+#: Files are read however much older they are than the newest one: backfills keep old times.
+MAX_FILE_AGE = "36500d"
 #: A changelog is merged once this many micro-batches have been written since the last merge.
 MERGE_AFTER = 50
 
@@ -33,7 +35,7 @@ def landed_raw_events(spark: SparkSession, landing_dir: str, table: str = "raw_e
         raise FileNotFoundError(f"no input matches {pattern}")
     # Only a plain folder path makes the file source look for partition columns.
     source = found[0][0] if len(found) == 1 and found[0][1] else pattern
-    return (spark.readStream.schema(RAW_EVENTS).option("latestFirst", "false")
+    return (spark.readStream.schema(RAW_EVENTS).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
             .option("maxBytesPerTrigger", max_batch_bytes).parquet(source))
 
 

@@ -58,6 +58,19 @@ def test_ingest_restart_loads_each_file_once(spark, sf001, landing):
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
+def test_backfilled_files_keep_their_old_times(spark, sf0001, tmp_path):
+    raw = Tables(spark, sf0001).raw_events.where(rejection_reason().isNull())
+    (tmp_path / "in").mkdir()
+    for n in range(2):
+        raw.where(F.crc32("event_id") % 2 == n).coalesce(1).write.parquet(f"{tmp_path}/part{n}")
+        landed = tmp_path / "in" / f"raw_events_{n}.parquet"
+        next((tmp_path / f"part{n}").glob("*.parquet")).rename(landed)
+        weeks_ago = landed.stat().st_mtime - n * 40 * 86400
+        os.utime(landed, (weeks_ago, weeks_ago))
+        got = stream_jobs.ingest_raw_event_batches(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert got.count() == raw.count()
+
+
 def test_stream_dedupe_matches_batch(spark, sf001, landing):
     out = tempfile.mkdtemp(prefix="clickmart-dedupe-")
     got = stream_jobs.stream_ingest_raw_events(spark, landing, out)
