@@ -1,8 +1,8 @@
 """Document fingerprints: a Merkle tree over passages and sections.
 
-A text is cut into passages of up to eight words that end at a line's end at the latest. A
-passage whose hash ends in 0 or 1 closes a section, so an edit changes the sections it touches
-and leaves the borders of all others. A section's hash covers its passages' hashes, and the
+A text is cut into passages of up to sixteen words. A line's end closes a passage, and so does
+a word whose hash ends in 0 or 1; a passage whose hash does closes a section. So an edit changes
+the passages and sections it touches and leaves the borders of all others, also within a line. A section's hash covers its passages' hashes, and the
 root covers the sections'. The fingerprint is printed as
 
     root:section.passages/section.passages/...
@@ -18,7 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PASSAGE = r"(?:[^ \n]*+ ){0,7}(?:[^ \n]*+[ \n]|[^ \n]++)"
+_WORD = r"[^ \n]*+[ \n]|[^ \n]++"
+#: In the hashes of words, each followed by a line's end or a blank.
+_PASSAGE = r"(?:.{31}[2-9a-f] ){0,15}.{32}[ \n]"
 _ROOT = 64
 
 
@@ -30,7 +32,9 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text. A NULL text counts as empty; equal texts have equal
     fingerprints, and different ones have different roots."""
-    passages = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PASSAGE), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0))
+    hashed = F.transform(words, lambda w: F.concat(F.md5(w), F.when(F.endswith(w, F.lit("\n")), "\n").otherwise(" ")))
+    passages = F.regexp_extract_all(F.array_join(hashed, ""), F.lit(_PASSAGE), F.lit(0))
     hashes = F.array_join(F.transform(passages, F.md5), " ")
 
     def printed(sections: Column) -> Column:

@@ -87,6 +87,16 @@ def test_fingerprints_locate_edits(spark):
     assert 1 <= len(changed[0]) <= 3 and changed[2] == []
 
 
+def test_fingerprints_locate_edits_within_a_line(spark):
+    words = [f"w{n * n}" for n in range(3000)]
+    texts = [words, [*words[:5], "new", *words[5:]], [*words[:5], *words[6:]], ["new", *words]]
+    found = rows(spark, [" ".join(t) for t in texts]).select("doc_id", merkle.fingerprint(F.col("text")).alias("f")).collect()
+    f = [r.f for r in sorted(found)]
+    pairs = spark.createDataFrame([(f[0], x) for x in f[1:]], "a string, b string")
+    for near, changed in pairs.select(merkle.likeness(F.col("a"), F.col("b")), merkle.changed_sections(F.col("a"), F.col("b"))).collect():
+        assert 0.97 < near < 1 and 1 <= len(changed) <= 3
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 500])
 def test_next_rows(spark, size):
     keys = [3 * n * n for n in range(size)]
