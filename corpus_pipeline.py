@@ -32,9 +32,11 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
+    """Keeps one row of each text, also where rows are repeated with the same doc_id."""
     index = exact_dedup.DigestIndex(spark, fresh_path(spark, "digest_index"))
-    return _only(docs, exact_dedup.deduplicate(docs, index).where("kept"))
+    kept = exact_dedup.deduplicate(docs, index).where("kept").select(F.struct("doc_id", "digest").alias("_copy"))
+    copies = docs.withColumn("_copy", F.struct("doc_id", exact_dedup.text_digest(F.col("text")).alias("digest")))
+    return copies.join(kept, "_copy", "left_semi").dropDuplicates(["_copy"]).drop("_copy")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

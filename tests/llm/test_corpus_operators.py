@@ -116,6 +116,15 @@ def test_packing(spark):
     assert packing.pack(packing.token_pieces(table(spark, texts).limit(0), 128), 128).count() == 0
 
 
+def test_repeated_rows_are_kept_once(spark, tmp_path):
+    docs = table(spark, ["a", "b", "a", None]).unionByName(table(spark, ["c", "b"]))
+    docs = docs.unionByName(docs.where("text = 'a'").withColumn("doc_id", F.lit(None).cast("long")))
+    got = corpus_pipeline.without_copies(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == [(0, "c"), (1, "b"), (2, "a"), (3, "")]
+    lost = docs.where("doc_id IS NULL")
+    assert [(r.doc_id, r.text) for r in corpus_pipeline.without_copies(spark, lost, str(tmp_path)).collect()] == [(None, "a")]
+
+
 def test_pipeline_without_languages(spark, tmp_path):
     texts = [None, "", "12 3!", "a first text", "ein zweiter Text", "мир", "你好", "x²"]
     docs = table(spark, texts).drop("set_key").withColumn("lang", F.lit(None).cast("string"))
