@@ -26,14 +26,36 @@ from clickmart.operators.components import component_roots
 from clickmart.sources.storage import ensure_checkpoint_dir
 
 WORDS = 5
-BANDS, ROWS = 26, 5
+#: The share of pairs at the threshold that may have no band in common.
+MISSED = 4e-5
+#: Rows of a band at most, and samples at most where bands of several rows allow it.
+ROWS, SAMPLES = 5, 256
 SKETCH_BITS = 512
-#: How far below the threshold a sketch's estimate may lie; about five standard errors.
+#: How far below a threshold of 80 percent or more a sketch's estimate may lie.
 MARGIN = 0.16
 #: Documents, and runs of words, in a block.
 BLOCK_DOCS, BLOCK_RUNS = 2_000, 400_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SEEDS = np.random.SeedSequence(5).generate_state(BANDS * ROWS, np.uint64) | np.uint64(1)
+
+
+def band_plan(percent: int) -> tuple[int, int]:
+    """How many bands, and rows in each, find the pairs at a threshold; from 80 percent on the
+    same."""
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    alike = min(percent, 80) / 100
+    plans = [(int(np.ceil(np.log(MISSED) / np.log1p(-alike**rows))), rows) for rows in range(ROWS, 0, -1)]
+    return next((p for p in plans if p[0] * p[1] <= SAMPLES), plans[-1])
+
+
+def _margin(percent: int, samples: int) -> float:
+    """How far below the threshold a sketch's estimate may lie: under 80 percent, five standard
+    errors of the samples and of the bits they share."""
+    if percent >= 80:
+        return MARGIN
+    alike = percent / 100
+    left = np.exp(-4 * samples * (1 - alike) / SKETCH_BITS)
+    return 5 * np.sqrt(alike * (1 - alike) / samples + SKETCH_BITS / 4 * (1 - left**2) / (2 * samples * left) ** 2)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -55,24 +77,26 @@ def word_runs(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
-def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The band hashes (n, BANDS) and odd sketches (n, SKETCH_BITS / 8 bytes) of non-empty sets."""
+def _signatures(sets: list[np.ndarray], count: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The band hashes (n, count) and odd sketches (n, SKETCH_BITS / 8 bytes) of non-empty sets."""
+    seeds = np.random.SeedSequence(5).generate_state(count * rows, np.uint64) | np.uint64(1)
     flat = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    least = np.stack([np.minimum.reduceat(flat * seed, starts) for seed in _SEEDS], axis=1)
-    bands = least[:, ::ROWS].copy()
-    for k in range(1, ROWS):
-        bands = bands * _ODD + least[:, k::ROWS]
-    bands = _mixed(bands + np.arange(BANDS, dtype=np.uint64))
-    bits = (_mixed(least + np.arange(len(_SEEDS), dtype=np.uint64)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    least = np.stack([np.minimum.reduceat(flat * seed, starts) for seed in seeds], axis=1)
+    bands = least[:, ::rows].copy()
+    for k in range(1, rows):
+        bands = bands * _ODD + least[:, k::rows]
+    bands = _mixed(bands + np.arange(count, dtype=np.uint64))
+    bits = (_mixed(least + np.arange(len(seeds), dtype=np.uint64)) % np.uint64(SKETCH_BITS)).astype(np.int64)
     odd = np.zeros((len(sets), SKETCH_BITS), np.uint8)
     np.add.at(odd, (np.arange(len(sets))[:, None], bits), 1)
     return bands.view(np.int64), np.packbits(odd & 1, axis=1)
 
 
-def set_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def set_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """doc_id, runs (the size of its set), set_key (equal for equal sets), bands and sketch.
-    The last three are NULL for a document without words."""
+    The last three are NULL for a document without words; bands are those for ``percent``."""
+    plan = band_plan(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +107,7 @@ def set_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     sets.append(word_runs(batch.column(1)[at + len(sets)].as_py()))
                     total += len(sets[-1])
                 full = [n for n, s in enumerate(sets) if len(s)]
-                bands, sketches = _signatures([sets[n] for n in full]) if full else ([], [])
+                bands, sketches = _signatures([sets[n] for n in full], *plan) if full else ([], [])
                 key, band, sketch = ([None] * len(sets) for _ in range(3))
                 for n, b, s in zip(full, bands, sketches):
                     key[n], band[n], sketch[n] = xxhash.xxh3_128_digest(sets[n].tobytes()), b, s.tobytes()
@@ -154,10 +178,10 @@ def _in_block_pairs(blocks: Column) -> Column:
     return F.explode(pairs).alias("_pair")
 
 
-def _alike_sketches(least: float) -> Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]:
+def _alike_sketches(least: float, samples: int) -> Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]:
     """Links for odd sketches whose estimated similarity is ``least`` or more."""
     # 2k(1-J) samples differ; they toggle each of n bits, which differ with chance (1-exp(-2d/n))/2.
-    most = SKETCH_BITS / 2 * (1 - np.exp(-4 * len(_SEEDS) * (1 - least) / SKETCH_BITS))
+    most = SKETCH_BITS / 2 * (1 - np.exp(-4 * samples * (1 - least) / SKETCH_BITS))
 
     def link(values: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         bits = np.frombuffer(b"".join(values), np.uint64).reshape(len(values), -1)
@@ -197,10 +221,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     Returns one row per row of ``docs``: doc_id, n_shingles (its distinct runs of five words)
     and component_id, the smallest id that it reaches by links. A document without words is
     linked with nothing. Ids should be unique and filled. A pair at the threshold shares no
-    band in 4 of 100,000 cases at 80 percent and 1 of 10 million at 85.
+    band in at most 4 of 100,000 cases up to 80 percent and 1 of 10 million at 85. The lower
+    the threshold, the more pairs are compared.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    signed = set_signatures(docs, id_col, text_col).checkpoint()
+    signed = set_signatures(docs, id_col, text_col, percent).checkpoint()
     alike = (signed.where("runs > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "runs", "bands", "sketch")).alias("first"))
              .select("set_key", "first.*").checkpoint())
     # Documents that share a band, in blocks where there are many, linked by their sketches.
@@ -210,7 +235,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     candidates = (banded.join(shared, "_group").join(alike.select("doc_id", "sketch"), "doc_id")
                   .select("_group", "doc_id", "sketch", _in_block_pairs(blocks))
                   .withColumns({"_low": F.col("_pair.low"), "_high": F.col("_pair.high")}))
-    loose = component_roots(_search(candidates, "sketch", _alike_sketches(percent / 100 - MARGIN))).checkpoint()
+    samples = int(np.prod(band_plan(percent)))
+    alike_sketches = _alike_sketches(percent / 100 - _margin(percent, samples), samples)
+    loose = component_roots(_search(candidates, "sketch", alike_sketches)).checkpoint()
     # The members of each loose group, with their whole texts, linked by their full sets.
     members = loose.select("node", "root").unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
     sized = members.join(alike.select(F.col("doc_id").alias("node"), "runs"), "node")

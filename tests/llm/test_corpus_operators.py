@@ -96,6 +96,15 @@ def test_near_duplicates(spark, monkeypatch):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_at_a_low_threshold(spark):
+    texts = []
+    for n in range(300):  # pairs that share 72 of 120 runs of words
+        words = [f"w{n}_{k}" for k in range(124)]
+        texts += [" ".join(words[:100]), " ".join(words[:76] + words[100:])]
+    got = sorted(near_duplicates(table(spark, texts), percent=60).collect())
+    assert [r.component_id for r in got] == [n - n % 2 for n in range(600)]
+
+
 def test_packing(spark):
     draw = random.Random(5)
     texts = [None, "", "a  b\n\nc\t", *("word " * draw.randint(1, 300) for _ in range(300))]
