@@ -5,10 +5,18 @@ Kiveris et al. ("Connected Components in MapReduce and Beyond", 2014), which nee
 O(log^2 n) rounds whatever the length of the chains. Each round is a few shuffles of the
 edge list; the edge list is checkpointed to the shared checkpoint folder every round so the
 plan never grows and a lost executor only repeats one round.
+
+Before the rounds each task joins up the components among its own edges, which leaves one edge
+for each node it has. A graph whose edges fit one task is finished by that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +26,42 @@ from clickmart.sources.storage import ensure_checkpoint_dir
 #: centres as its inverse.
 CENTRE_SHARE = 1 / 10_000
 
-#: Edges that make a task worth its while; small graphs are kept in few tasks and files.
-EDGES_PER_TASK = 50_000
+#: Edges that a task holds at once.
+EDGES_PER_TASK = 500_000
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes`` - 1, the least one that edges (a, b) connect it to."""
+    least = np.arange(nodes)
+    while True:
+        own, other = least[a], least[b]
+        apart = own != other
+        if not apart.any():
+            return least
+        np.minimum.at(least, np.maximum(own, other)[apart], np.minimum(own, other)[apart])
+        while (least[least] != least).any():
+            least = least[least]
+
+
+def joined_within_tasks(edges: DataFrame, tasks: int) -> DataFrame:
+    """Edges (a, b) from each node of a task's edges to the least node that they connect it to."""
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        count = sum(map(len, held))
+        ends = pa.concat_arrays([x.column(n) for n in range(2) for x in held]).dictionary_encode()
+        order = pc.sort_indices(ends.dictionary)
+        rank = np.empty(len(order), np.int64)
+        rank[order.to_numpy()] = np.arange(len(order))
+        codes = rank[ends.indices.to_numpy()]
+        least = _least_connected(codes[:count], codes[count:], len(order))
+        nodes, values = np.flatnonzero(least != np.arange(len(order))), ends.dictionary.take(order)
+        yield from pa.table([values.take(pa.array(x)) for x in (nodes, least[nodes])], ["a", "b"]).to_batches(100_000)
 
-def _tasks(total: int) -> int:
-    return 1 + total // EDGES_PER_TASK
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.select("a", "b").repartition(tasks).mapInArrow(join, f"a {kind}, b {kind}")
 
 
 def split_centres(edges: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
@@ -48,19 +86,18 @@ def with_least_neighbour(edges: DataFrame, total: int) -> DataFrame:
             .unionByName(marked.where(F.col("m").isNull()).select("x", "y").join(others, "x").select("x", "y", "m")))
 
 
-def _large_star(edges: DataFrame, total: int) -> DataFrame:
+def _large_star(edges: DataFrame, total: int, tasks: int) -> DataFrame:
     both = edges.select(F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")),
                                           F.struct(F.col("b").alias("x"), F.col("a").alias("y")))).alias("e")).select("e.*")
     return (with_least_neighbour(both, 2 * total).where(F.col("y") > F.col("x"))
-            .select(F.col("y").alias("a"), F.least("m", "x").alias("b"))
-            .coalesce(_tasks(total)).distinct().coalesce(_tasks(total)))
+            .select(F.col("y").alias("a"), F.least("m", "x").alias("b")).coalesce(tasks).distinct().coalesce(tasks))
 
 
-def _small_star(edges: DataFrame, total: int) -> DataFrame:
+def _small_star(edges: DataFrame, total: int, tasks: int) -> DataFrame:
     down = edges.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
     linked = with_least_neighbour(down, total)
     return (linked.select(F.explode(F.array(F.col("x"), F.col("y"))).alias("a"), F.col("m").alias("b"))
-            .where(F.col("a") != F.col("b")).coalesce(_tasks(total)).distinct().coalesce(_tasks(total)))
+            .where(F.col("a") != F.col("b")).coalesce(tasks).distinct().coalesce(tasks))
 
 
 def _signature(edges: DataFrame) -> tuple:
@@ -75,7 +112,7 @@ def _signature(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, root) of every node of undirected ``edges`` (a, b) that isn't itself the smallest
     node of its component; ``root`` is that smallest node.
 
@@ -83,10 +120,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edge; chains of any length end that way.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    current = (edges.where(F.col("a") != F.col("b"))
-               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
-    previous, signature = None, _signature(current)
-    while signature != previous and signature[0]:
-        current = _small_star(_large_star(current, signature[0]), 2 * signature[0]).checkpoint()
-        previous, signature = signature, _signature(current)
+    edges = edges.where(F.col("a") != F.col("b")).checkpoint()
+    tasks = 1 + edges.count() // edges_per_task
+    current = joined_within_tasks(edges, tasks).checkpoint()
+    if tasks > 1:
+        previous, signature = None, _signature(current)
+        while signature != previous:
+            current = _small_star(_large_star(current, signature[0], tasks), 2 * signature[0], tasks).checkpoint()
+            previous, signature = signature, _signature(current)
     return current.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("root"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from clickmart.functions.identity import is_missing
+from clickmart.operators.components import component_roots, split_centres, with_least_neighbour
 from clickmart.operators.identity_graph import stitch_identities
 from clickmart.plans.common import Tables
 from tests.fixtures import Z, raw_events
@@ -67,12 +71,31 @@ def test_matches_brute_force_on_table(spark, sf001):
 
 
 def test_centre_of_a_large_cluster(spark):
-    from clickmart.operators.components import component_roots, split_centres, with_least_neighbour
-
     edges = spark.range(1, 3001, numPartitions=6).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
-    assert {(r.node, r.root) for r in component_roots(edges).collect()} == {(n, 0) for n in range(1, 3001)}
+    assert {(r.node, r.root) for r in component_roots(edges, 1000).collect()} == {(n, 0) for n in range(1, 3001)}
     directed = edges.toDF("x", "y")
     centres, others = split_centres(directed, 3000)
     assert [r.x for r in centres.collect()] == [0] and others.count() == 0
     tasks = with_least_neighbour(directed, 3000).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == 6 and max(r["count"] for r in tasks) == 500
+
+
+@pytest.mark.parametrize("edges_per_task", [80, 10_000])
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_components_over_any_number_of_tasks(spark, edges_per_task, kind):
+    draw = random.Random(edges_per_task)
+    links = [(draw.randrange(400), draw.randrange(400)) for _ in range(250)] + [(n, n + 1) for n in range(500, 560)] + [(3, 3)]
+    links = [(a, b) if kind == "long" else (f"é{a}", f"é{b}") for a, b in links]
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    edges = spark.createDataFrame(links, f"a {kind}, b {kind}")
+    assert {r.node: r.root for r in component_roots(edges, edges_per_task).collect()} == {n: root(n) for n in parent if root(n) != n}
+    assert component_roots(edges.limit(0), edges_per_task).count() == 0
