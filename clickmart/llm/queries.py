@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import bpe, exact_dedup, language, lm_score, packing, pii, shards
+from clickmart.llm import bpe, exact_dedup, fill_middle, language, lm_score, packing, pii, shards, simhash
 from clickmart.llm.near_dedup import near_duplicates
 from clickmart.llm.pii_lines import labelled_lines
 from clickmart.sources.storage import fresh_path
@@ -86,3 +86,16 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as tokens in as few sequences of 2048 as best-two-fit finds."""
     return packing.pack(packing.token_pieces(documents(spark, base_dir), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
+def group_similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over runs of four words differ in up to 4 bits."""
+    groups = simhash.fingerprint_groups(documents(spark, base_dir), distance=4, words=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def fill_documents_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, and the text read back from it."""
+    made = fill_middle.fill_in_middle(documents(spark, base_dir))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.original_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"))
