@@ -141,7 +141,7 @@ def key_masks(prints: DataFrame, total: int, distance: int) -> list[int]:
 def near_links(prints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints of ``prints`` (print, each once) that chains of
     pairs within ``distance`` connect."""
-    masks = key_masks(prints, prints.count(), distance)
+    masks = key_masks(prints, max(prints.count(), 1), distance)
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     keyed = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed])).alias("_key", "_bits"))
     sizes = keyed.groupBy("_key", "_bits").agg(F.count("*").alias("_size")).where("_size > 1")
