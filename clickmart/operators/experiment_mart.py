@@ -61,6 +61,7 @@ def visitor_pairs(rows: DataFrame, grain: Sequence[str | Column] = ()) -> DataFr
         F.count_if(et == "listing_click").alias("n_clicks"),
         F.count_if(et == "contact_seller").alias("n_contacts"),
         F.min(F.when(et == "listing_click", F.col("event_timestamp"))).alias("_first_click_at"),
+        F.min(F.when(et == "contact_seller", F.col("event_timestamp"))).alias("_first_contact_at"),
     )
 
 
@@ -77,8 +78,8 @@ def user_rollup(kept: DataFrame, grain: Sequence[str] = ()) -> DataFrame:
     """Roll attributed pairs up to one row per (experiment_id, analysis_id, *grain).
 
     The arm and attributes come from the user's earliest kept row by (event_timestamp,
-    event_id). Also returns ``first_seen_at`` and ``first_click_at`` for exposure and
-    cumulative readouts.
+    event_id). Also returns ``first_seen_at``, ``first_click_at`` and ``first_contact_at`` for
+    exposure and cumulative readouts.
     """
     first = F.min(F.struct(F.col("_first.event_timestamp").alias("ts"), F.col("_first.event_id").alias("id"),
                            F.col("experiment_group").alias("grp"),
@@ -89,6 +90,7 @@ def user_rollup(kept: DataFrame, grain: Sequence[str] = ()) -> DataFrame:
         F.sum("n_clicks").alias("n_clicks"),
         F.sum("n_contacts").alias("n_contacts"),
         F.min("_first_click_at").alias("first_click_at"),
+        F.min("_first_contact_at").alias("first_contact_at"),
     )
     return agg.select(
         "experiment_id", "analysis_id", *grain,
@@ -101,11 +103,12 @@ def user_rollup(kept: DataFrame, grain: Sequence[str] = ()) -> DataFrame:
         F.col("n_contacts").cast("bigint").alias("n_contacts"),
         F.col("_u.ts").alias("first_seen_at"),
         "first_click_at",
+        "first_contact_at",
     )
 
 
 def experiment_users(events: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The mart with its two timing columns, for readouts that need when users arrived."""
+    """The mart with its timing columns, for readouts that need when users arrived."""
     pairs = visitor_pairs(window_rows(events, experiments))
     return user_rollup(kept_pairs(pairs, experiments, assignments))
 

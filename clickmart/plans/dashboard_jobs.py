@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 
 from clickmart import schemas
 from clickmart.functions import calendar, identity
-from clickmart.operators import kpis, marts, quality, staging
+from clickmart.operators import kpis, marts, quality, return_visits, sessions, staging, traffic
 from clickmart.operators.incremental import refresh_daily_mart
 from clickmart.operators.staging import stage_section
 from clickmart.plans.common import Tables, write_named
 from clickmart.schemas import SECTIONS
 from clickmart.sources.materialize import materialized
-from clickmart.sources.storage import fresh_path
+from clickmart.sources.storage import ensure_checkpoint_dir, fresh_path, stored_table
 from clickmart.sources.tables import ordered_preview as _ordered_preview
 from clickmart.sources.tables import replace_table
 
+#: The dates that the daily health monitor covers.
+MONITORED_DATES = ("2026-03-02", "2026-05-30")
+#: A visitor with more than this share of a section's rows is heavy.
+HEAVY_SHARE = 0.05
+#: Return visits are predicted from this date on.
+SCORING_DATE = "2026-05-01"
+
 
 def _realty(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_section(Tables(spark, base_dir).raw_events, "realty")
@@ -138,3 +145,53 @@ def incremental_dashboard_refresh(spark: SparkSession, base_dir: str,
     marts_df = marts.daily_metrics_mart(stage_section(first, "realty"))
     replace_table(marts_df, target, sort_by=list(marts.DASHBOARD_DIMS), partition_by=["event_date"])
     return refresh_daily_mart(target, events, batch)
+
+
+def weekly_user_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New, retained, returned and lost users of each section, week by week."""
+    return traffic.weekly_user_growth(Tables(spark, base_dir).raw_events, SECTIONS)
+
+
+def kpi_anomaly_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Real-estate key figures per region and day that stand out from the four weeks before."""
+    return traffic.kpi_anomaly_alerts(_realty(spark, base_dir), *MONITORED_DATES)
+
+
+def heavy_visitor_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far visitors with over 5 % of a section's rows distort its daily clicks per view. They
+    are stored as the table heavy_visitors."""
+    events = Tables(spark, base_dir).raw_events
+    ensure_checkpoint_dir(spark)
+    daily = traffic.daily_traffic_by_visitor(events, traffic.heavy_candidates(events, HEAVY_SHARE, SECTIONS), SECTIONS).checkpoint()
+    heavy = write_named(traffic.heavy_visitors(daily, HEAVY_SHARE), "heavy_visitors")
+    return traffic.heavy_visitor_impact(daily, heavy)
+
+
+def audience_overlap_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated users that any two weeks share, from the stored table daily_audiences."""
+    audiences = write_named(traffic.daily_audiences(Tables(spark, base_dir).raw_events, SECTIONS), "daily_audiences")
+    return traffic.audience_overlap(audiences)
+
+
+def build_sessions_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sessions table of all traffic, rebuilt from raw events and stored by name."""
+    events = quality.dedupe_events(Tables(spark, base_dir).raw_events)
+    return write_named(sessions.sessions_from_events(events, SECTIONS), "sessions_from_events")
+
+
+def ordered_session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions that view, click and contact in this order, each step soon after the last."""
+    events = quality.dedupe_events(Tables(spark, base_dir).raw_events)
+    return sessions.ordered_session_funnel(events, SECTIONS)
+
+
+def return_visit_scores(spark: SparkSession, base_dir: str, stored_model: bool = False) -> DataFrame:
+    """How likely each real-estate visitor is to come back in the next four weeks.
+
+    The model is learned from earlier weeks and stored as return_visit_model; with
+    ``stored_model`` the one stored last scores the visitors instead.
+    """
+    users = marts.user_active_dates(_realty(spark, base_dir)).select("analysis_id", "dates")
+    model = stored_table(spark, "return_visit_model") if stored_model else write_named(
+        return_visits.learn_returns(users, SCORING_DATE), "return_visit_model")
+    return return_visits.score_returns(users, model, SCORING_DATE)

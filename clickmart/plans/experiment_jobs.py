@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickmart.operators import assignments as asg
 from clickmart.operators import experiment_timeline as tl
 from clickmart.operators import experiments as ev
+from clickmart.operators import sensitive_readouts as sens
 from clickmart.operators.experiment_mart import MART_COLUMNS, experiment_users
 from clickmart import schemas
 from clickmart.functions import identity
@@ -174,3 +175,28 @@ def load_experiment_assignments(spark: SparkSession, base_dir: str) -> DataFrame
     t = Tables(spark, base_dir)
     return write_named(asg.assign_variants(t.raw_events, t.experiments), "experiment_assignments_loaded",
                        sort_by=["experiment_id", "assigned_at"])
+
+
+def covariate_adjusted_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readout of the primary metric, adjusted for what users did in the four weeks before."""
+    t = Tables(spark, base_dir)
+    return sens.covariate_adjusted_readout(_mart(t), t.experiments, sens.earlier_actors(t.raw_events, t.experiments))
+
+
+def always_valid_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily readout that may be checked every day and acted on at once."""
+    t = Tables(spark, base_dir)
+    return sens.always_valid_readout(_users(t), t.experiments)
+
+
+def segment_effect_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether effects differ between the values of the segments that experiments declare."""
+    t = Tables(spark, base_dir)
+    return sens.segment_effect_differences(_mart(t), t.experiments, t.experiment_segments)
+
+
+def experiment_revenue_payback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What treatments earn per user from billed contacts, and how soon a launch pays back."""
+    t = Tables(spark, base_dir)
+    revenue = sens.contact_revenue(t.raw_events, t.experiments, t.experiment_assignments, t.contact_charges)
+    return sens.revenue_payback(_mart(t), t.experiments, revenue)

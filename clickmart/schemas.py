@@ -129,12 +129,31 @@ TEST_WINDOWS = T.StructType(
     ]
 )
 
+CONTACT_CHARGES = T.StructType(
+    [
+        _f("charge_id", _S, "charge UUID"),
+        _f("event_id", _S, "contact event that is charged for"),
+        _f("charged_at", _TS, "when it was billed"),
+        _f("amount_kopecks", T.LongType(), "amount in kopecks, negative for a refund"),
+    ]
+)
+
+EXPERIMENT_SEGMENTS = T.StructType(
+    [
+        _f("segment_id", T.LongType(), "declaration number"),
+        _f("experiment_id", _S, "experiment that declares the segment"),
+        _f("segment", _S, "visitor attribute to split by"),
+    ]
+)
+
 TABLES = {
     "raw_events": RAW_EVENTS,
     "experiment_assignments": ASSIGNMENTS,
     "sessions": SESSIONS,
     "experiments": EXPERIMENTS,
     "test_windows": TEST_WINDOWS,
+    "contact_charges": CONTACT_CHARGES,
+    "experiment_segments": EXPERIMENT_SEGMENTS,
 }
 
 #: What the columns of the stored marts hold.
@@ -154,4 +173,7 @@ COLUMN_COMMENTS = {
     "active_users": "Users of the cohort active on that day",
     "cohort_size": "Users of the cohort",
     "retention_rate": "Active users over cohort size",
+    "section": "Site section",
+    "share": "Share of all rows of the section",
+    "users": "Sketch of the distinct users, to be united or intersected with others",
 }

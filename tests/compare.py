@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ("raw_events", "experiment_assignments", "sessions", "experiments", "test_windows")
+TABLES = ("raw_events", "experiment_assignments", "sessions", "experiments", "test_windows",
+          "contact_charges", "experiment_segments")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

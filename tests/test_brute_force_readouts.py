@@ -8,6 +8,7 @@ import hashlib
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmart.plans import experiment_jobs, planning_jobs
 from clickmart.plans.reference_sql import reference_sql
@@ -163,3 +164,106 @@ def test_daily_srm_monitor(spark, sf001, con, registry):
                 assert r.chi2 is None and not r.mismatch
             day += dt.timedelta(days=1)
     assert not got
+
+
+def mart_rows(con, columns: str):
+    return con.execute(f"SELECT experiment_id, analysis_id, experiment_group, {columns} FROM ({reference_sql()['build_ab_test_mart']})").fetchall()
+
+
+def difference(rows_t, rows_c, alpha):
+    """Mean difference, interval and p-value of two samples with unequal variances."""
+    var = lambda v: sum((x - sum(v) / len(v)) ** 2 for x in v) / (len(v) - 1)
+    diff = sum(rows_t) / len(rows_t) - sum(rows_c) / len(rows_c)
+    se = math.sqrt(var(rows_t) / len(rows_t) + var(rows_c) / len(rows_c))
+    return diff, diff - se * B.zq(1 - alpha / 2), diff + se * B.zq(1 - alpha / 2), B.norm_sf2(diff / se)
+
+
+def test_covariate_adjusted_readout(spark, sf001, con, registry):
+    acts = {"had_click": "listing_click", "had_contact": "contact_seller"}
+    got = {r.experiment_id: r for r in experiment_jobs.covariate_adjusted_readout(spark, sf001).collect()}
+    assert got.keys() == registry.keys()
+    for e, x in registry.items():
+        before = {r[0] for r in con.execute(f"SELECT {AID} FROM raw_events WHERE section = ? AND event_type = ? AND event_timestamp < ? AND event_timestamp >= ?",
+                                            [x["section"], acts[x["primary_metric"]], x["start_at"], x["start_at"] - dt.timedelta(days=28)]).fetchall()}
+        users = [(g, y, int(a in before)) for _, a, g, y in [r for r in mart_rows(con, x["primary_metric"]) if r[0] == e] if g in x["arms"][:2]]
+        n, mx, my = len(users), sum(u[2] for u in users) / len(users), sum(u[1] for u in users) / len(users)
+        cov, var, vary = (sum((u[i] - m) * (u[j] - k) for u in users) for i, j, m, k in ((1, 2, my, mx), (2, 2, mx, mx), (1, 1, my, my)))
+        theta = cov / var if var else 0.0
+        arms = [[y - theta * (c - mx) for g, y, c in users if g == arm] for arm in x["arms"][:2]]
+        want = (*map(len, arms), theta, *(sum(a) / len(a) for a in arms), *difference(arms[1], arms[0], x["alpha"]), cov ** 2 / var / vary if var and vary else None)
+        assert all(close(a, b) for a, b in zip(tuple(got[e])[1:], want)), (tuple(got[e]), want)
+
+
+def test_covariate_narrows_the_interval(spark):
+    # Made-up users whose metric mostly repeats what they did before the test.
+    from clickmart.operators.experiments import wald_diff_interval
+    from clickmart.operators.sensitive_readouts import covariate_adjusted_readout
+    from tests import fixtures
+
+    registry, mart = fixtures.experiments(spark, [{}]), fixtures.mart(spark, {"control": (400, 200, 0), "treatment": (400, 230, 0)})
+    earlier = mart.where("had_click = 1 AND crc32(analysis_id) % 10 > 0").select("experiment_id", "analysis_id")
+    one, plain = covariate_adjusted_readout(mart, registry, earlier).first(), wald_diff_interval(mart, registry, ["had_click"]).first()
+    assert one.variance_reduction > 0.7 and one.ci_high - one.ci_low < 0.6 * (plain.ci_high - plain.ci_low)
+    none = covariate_adjusted_readout(mart.where("experiment_group = 'control'"), registry, earlier.limit(0)).first()
+    assert (none.n_treatment, none.theta, none.diff, none.p_value) == (0, 0.0, None, None)
+    assert covariate_adjusted_readout(mart.limit(0), registry, earlier).first().theta is None
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_segment_effect_differences(spark, table):
+    from tests.conftest import data_dir
+
+    con = duck(data_dir(table))
+    known = {r[0]: r[1:] for r in con.execute("SELECT experiment_id, arms, alpha, primary_metric FROM experiments").fetchall()}
+    got = {(r.experiment_id, r.segment): tuple(r)[2:] for r in experiment_jobs.segment_effect_differences(spark, data_dir(table)).collect()}
+    allowed = ("is_registered", "user_type", "device_type", "os", "region")
+    declared = {r for r in con.execute("SELECT DISTINCT experiment_id, segment FROM experiment_segments").fetchall() if r[0] in known and r[1] in allowed}
+    assert got.keys() == declared
+    for e, segment in declared:
+        arms, alpha, metric = known[e]
+        users, parts = [r for r in mart_rows(con, f"{segment}, {metric}") if r[0] == e], []
+        for value in {r[3] for r in users}:
+            c, t = ([r[4] for r in users if r[2] == arm and r[3] == value] for arm in arms[:2])
+            rate = sum(c + t) / len(c + t) if c + t else 0
+            if c and t and 0 < rate < 1:
+                parts.append((sum(t) / len(t) - sum(c) / len(c), rate * (1 - rate) * (1 / len(t) + 1 / len(c))))
+        common = sum(d / v for d, v in parts) / sum(1 / v for _, v in parts) if parts else None
+        q = sum((d - common) ** 2 / v for d, v in parts) if len(parts) > 1 else None
+        p = B.chi2_sf(q, len(parts) - 1)
+        want = (len(parts), common, min((d for d, _ in parts), default=None), max((d for d, _ in parts), default=None), q, p)
+        assert all(close(a, b) for a, b in zip(got[e, segment], want)) and got[e, segment][-1] == (p is not None and p < alpha)
+
+
+def test_experiment_revenue_payback(spark, sf001, con, registry):
+    got = {r.experiment_id: r for r in experiment_jobs.experiment_revenue_payback(spark, sf001).collect()}
+    charges = {c: (e, a or 0) for c, e, a in con.execute("SELECT charge_id, event_id, amount_kopecks FROM contact_charges").fetchall()}
+    contacts = set(con.execute(f"WITH {mart_ctes()} SELECT experiment_id, aid, event_id FROM kept WHERE event_type = 'contact_seller'").fetchall())
+    paid = {}
+    for event, amount in charges.values():
+        paid[event] = paid.get(event, 0) + amount / 100
+    for e, x in registry.items():
+        earned = {}
+        for own, user, event in contacts:
+            if own == e:
+                earned[user] = earned.get(user, 0) + paid.get(event, 0)
+        arms = [[earned.get(a, 0) for own, a, g, _ in mart_rows(con, "1") if own == e and g == arm] for arm in x["arms"][:2]]
+        diff, low, high, _ = difference(arms[1], arms[0], x["alpha"])
+        gain = diff * len(arms[0] + arms[1]) / (x["end_at"] - x["start_at"]).days
+        payback = 600_000 / gain if gain > 0 else None
+        want = (*map(len, arms), *(sum(a) / len(a) for a in arms), diff, low, high, gain, payback)
+        assert all(close(a, b) for a, b in zip(tuple(got[e])[1:], want)) and got[e].acceptable == (payback is not None and payback <= 90)
+
+
+def test_false_alarms_stay_rare_over_all_days(spark):
+    """Of 400 made-up experiments without any difference, few are ever significant on any of 28 days."""
+    from clickmart.operators.sensitive_readouts import always_valid_readout
+    from tests import fixtures
+
+    registry = fixtures.experiments(spark, [dict(experiment_id=str(n)) for n in range(400)])
+    hash_of = lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1000))
+    first = F.lit("2026-03-30 10:00:00").cast("timestamp_ntz") + F.make_dt_interval((hash_of(1) % 28).cast("int"))
+    users = spark.range(400 * 1500).select(
+        (F.col("id") % 400).cast("string").alias("experiment_id"), F.when(hash_of(2) < 500, "control").otherwise("treatment").alias("experiment_group"),
+        first.alias("first_seen_at"), F.when(hash_of(3) < 300, first).alias("first_click_at"), F.lit(None).cast("timestamp_ntz").alias("first_contact_at"))
+    ever = always_valid_readout(users, registry).groupBy("experiment_id").agg(F.max("significant").alias("ever"))
+    assert ever.where("ever").count() <= 0.05 * 400 and ever.count() == 400
