@@ -105,9 +105,10 @@ def record_paths(value: object, prefix: str = "") -> set[str]:
 def canonical_turns(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """(conversation, turn, role, text) of a table whose layout is known.
 
-    Missing roles and texts are empty. A table of an unknown layout raises a ValueError.
+    The layout is told by a hash of all field paths but the id's. Missing roles and texts are
+    empty. A table of an unknown layout raises a ValueError.
     """
-    layout = select_layout(schema_paths(rows.schema))
+    layout = select_layout(schema_paths(rows.schema) - {id_col})
     if layout is None:
         raise ValueError(f"no known conversation layout has the fields {sorted(schema_paths(rows.schema))}")
     own = F.col(id_col).alias("conversation")

@@ -15,22 +15,31 @@ from pyspark.sql import functions as F
 from clickmart.sources.storage import ensure_checkpoint_dir
 
 
+#: Digests in a bucket, about 128 MB; a small index still has buckets for several tasks.
+DIGESTS_PER_BUCKET, LEAST_BUCKETS = 3_000_000, 16
+
+
 class DigestIndex:
     """The digests seen so far, each with the id of the document that is kept for it.
 
     ``path`` is a folder that all executors reach; an index that is there is continued. Its
-    ``buckets`` are fixed when it is made: about one for each 128 MB that it will hold.
+    buckets are fixed when it is made, by the number of ``texts`` that it will hold. The session's
+    catalog knows the index as a table until :meth:`forget` is called; its files stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession, path: str, texts: int = 0, id_type: str = "bigint", buckets: int | None = None):
+        self.spark, self.buckets = spark, buckets or max(LEAST_BUCKETS, -(-texts // DIGESTS_PER_BUCKET))
         self.name = f"digest_index_{hashlib.md5(path.encode()).hexdigest()}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id {id_type}) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'")
 
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def forget(self) -> None:
+        """Take the table out of the catalog. Results of :func:`deduplicate` stay valid."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def append(self, rows: DataFrame) -> None:
         (rows.select("digest", "keep_id").repartition(self.buckets, "digest").write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name))

@@ -28,13 +28,13 @@ _letters = re.compile(r"[^\W\d_]+").findall
 
 
 def words_of(text: str | None) -> list[str]:
-    """A text's runs of letters in lower case."""
-    return _letters((text or "").lower())
+    """A text's runs of letters, and numerals such as ½ among them, in lower case."""
+    return [w for w in _letters((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def has_letter(text: Column) -> Column:
     """Whether :func:`words_of` finds a word in a text; false for NULL."""
-    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 @dataclass(frozen=True)

@@ -38,9 +38,11 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deduplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays for each text, against an index that starts empty."""
-    index = exact_dedup.DigestIndex(spark, fresh_path(spark, "digest_index"))
-    return (exact_dedup.deduplicate(documents(spark, base_dir), index)
-            .select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")))
+    docs = documents(spark, base_dir)
+    index = exact_dedup.DigestIndex(spark, fresh_path(spark, "digest_index"), docs.count())
+    decided = exact_dedup.deduplicate(docs, index)
+    index.forget()
+    return (decided.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")))
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -156,3 +156,49 @@ def test_pipeline(spark, tmp_path):
     assert kept == [[2, 3, 4, 5, 6], [3, 4, 5, 6], [3, 5, 6], [3, 5, 6]]
     assert {r.text for r in docs.where("doc_id = 5").collect()} == {"write to <email> soon"}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {3, 5, 6}
+
+
+def test_near_copies_without_an_id(spark):
+    words = [str(n) for n in range(100)]
+    texts = [" ".join([*words[:n], "new", *words[n:]]) for n in (0, 30, 60, 90)] + ["something else", "and more", None]
+    docs = table(spark, texts).withColumn("doc_id", F.when(F.col("doc_id").isin(1, 2, 4), F.col("doc_id")))
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.text or "")[:9] for r in kept)[-2:] == ["and more", "something"] and len(kept) == 4
+
+
+def test_pipeline_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    table(spark, ["one text", "one text", "another one"]).drop("set_key").write.parquet(f"{tmp_path}/documents.parquet")
+    whole = corpus_pipeline.run(spark, str(tmp_path)).count()
+    stages, done = corpus_pipeline.STAGES, []
+
+    def counted(name, stage, fails):
+        def run(*args):
+            done.append(name)
+            if fails:
+                raise RuntimeError("made up for the test")
+            return stage(*args)
+        return name, run
+
+    for stopped in range(len(stages)):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [counted(*s, n == stopped) for n, s in enumerate(stages)])
+        with pytest.raises(RuntimeError):
+            corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [counted(*s, False) for s in stages])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run").count() == whole
+    assert done == [name for name, _ in stages for _ in range(2)]
+
+
+def test_pipeline_over_an_empty_table(spark, tmp_path):
+    table(spark, ["a"]).drop("set_key").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_exact_deduplication_leaves_no_table(spark, tmp_path):
+    from clickmart.llm.queries import deduplicate_documents
+
+    table(spark, ["a", "b", "a", None, "", "b " * 100_000]).write.parquet(f"{tmp_path}/documents.parquet")
+    before = {t.name for t in spark.catalog.listTables()}
+    decided = deduplicate_documents(spark, str(tmp_path))
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert sorted((r.doc_id, r.keep_id) for r in decided.collect()) == [(0, 2), (1, 1), (2, 2), (3, 4), (4, 4), (5, 5)]
+    assert exact_dedup.DigestIndex(spark, f"{tmp_path}/large", texts=10**9).buckets == 334

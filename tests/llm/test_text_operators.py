@@ -35,6 +35,7 @@ def test_layouts_give_the_same_turns(spark):
     for table in tables:
         turns = chat.canonical_turns(table).orderBy("turn").collect()
         assert [(t.role, t.text) for t in turns] == want
+        assert chat.fingerprint(chat.schema_paths(table.schema) - {"conv_id"}) in chat._BY_FINGERPRINT or "source" in table.columns
     with pytest.raises(ValueError, match="no known"):
         chat.canonical_turns(spark.range(1))
 
@@ -150,9 +151,9 @@ def test_languages(spark):
                                   "doc_id long, text string, lang string")
     model = language.learn_languages(table)
     assert model.languages == ["de", "en"]
-    asked = rows(spark, ["the trees and the house", "der garten", "", None, "123 !", "😀"])
+    asked = rows(spark, ["the trees and the house", "der garten", "", None, "123 !", "😀", "½ ②"])
     got = [r.p for r in sorted(asked.select("doc_id", language.identify(F.col("text"), model).alias("p")).collect())]
-    assert [p.lang for p in got] == ["en", "de", "und", "und", "und", "und"] and got[0].score > 0.9
+    assert [p.lang for p in got] == ["en", "de", "und", "und", "und", "und", "und"] and got[0].score > 0.9
     nothing = language.learn_languages(table.limit(0))
     assert {r[0] for r in asked.select(language.identify(F.col("text"), nothing)["lang"]).collect()} == {"und"}
 
