@@ -9,6 +9,7 @@ another one.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from clickmart.streaming.sources import landed_raw_events
 
 #: Batches of the event history count from this date, forwards and backwards.
 FIRST_BATCH, BATCH_DAYS = "2026-03-02", 10
+#: Rows that are loaded before the next commit, unless one batch has more.
+ROWS_PER_COMMIT = 2_000_000_000
 
 
 def ingest_raw_event_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,14 +80,16 @@ def expand_sessions_to_events(spark: SparkSession, base_dir: str, events_path: s
     return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_event_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_event_history(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       rows_per_commit: int = ROWS_PER_COMMIT) -> DataFrame:
     """Load delivered events and the events of flagged sessions in batches of ten days.
 
     Both feeds are united first. A batch is a partition of the events table, which appears in
     full or not at all and has a row for each united row, so the table itself records which
     batches are finished and from how many rows. Later runs skip a batch while the feeds, which
-    only ever gain rows, have as many for it, and else load it again in full. One job loads all
-    that are missing or have grown.
+    only ever gain rows, have as many for it, and else load it again in full. Batches are
+    committed in order, a large one alone and small ones together up to ``rows_per_commit``, so a
+    run that stops keeps those it has finished.
     """
     target = out_dir or lasting_path(spark, "event_history", base_dir)
     tables = Tables(spark, base_dir)
@@ -92,9 +97,31 @@ def load_event_history(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = union_batches(tables.raw_events.select(*columns), sessions_to_events(tables.sessions).select(*columns))
     days = F.datediff(F.to_date("event_timestamp"), F.lit(FIRST_BATCH).cast("date"))
     rows = rows.select(F.date_add(F.lit(FIRST_BATCH).cast("date"), (F.floor(days / BATCH_DAYS) * BATCH_DAYS).cast("int")).alias("batch_start"), "*")
+    stored = {}
     if matching_paths(spark, os.path.join(target, "batch_start=*")):
-        batch = F.coalesce(F.col("batch_start").cast("string"), F.lit(""))
-        sizes = [t.groupBy(batch.alias("batch")).count() for t in (rows, spark.read.schema(rows.schema).parquet(target))]
-        rows = rows.where(~batch.isin([r.batch for r in sizes[0].intersect(sizes[1]).collect()]))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_start").parquet(target)
+        stored = _batch_sizes(spark.read.schema(rows.schema).parquet(target))
+    missing = {batch: size for batch, size in _batch_sizes(rows).items() if stored.get(batch) != size}
+    for batches in _commits(missing, rows_per_commit) or ([] if stored else [[]]):
+        # The range of times lets the scan skip other batches.
+        start, end = (F.lit(d).cast("timestamp_ntz") for d in (min(batches, default=None), max(batches, default=None)))
+        own = rows.where(F.col("event_timestamp") >= start).where(F.col("event_timestamp") < end + F.make_dt_interval(F.lit(BATCH_DAYS)))
+        (own.where(F.col("batch_start").isin(batches)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_start").parquet(target))
     return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+def _batch_sizes(rows: DataFrame) -> dict[date, int]:
+    """Rows of each batch; there is one for every ten days."""
+    return {r.batch_start: r["count"] for r in rows.groupBy("batch_start").count().collect()}
+
+
+def _commits(sizes: dict[date, int], rows_per_commit: int) -> list[list[date]]:
+    """The batches in order, neighbours together as long as they have few enough rows."""
+    commits, held = [], 0
+    for batch, size in sorted(sizes.items()):
+        if not commits or held + size > rows_per_commit:
+            commits.append([])
+            held = 0
+        commits[-1].append(batch)
+        held += size
+    return commits

@@ -201,3 +201,25 @@ def test_event_history_goes_on_after_a_stop(spark, sf0001, tmp_path):
     first = sorted((tmp_path / "out").glob("batch_start=*"))[0]
     first.rename(tmp_path / "taken out")  # as if the run had stopped before this batch
     assert _rows(stream_jobs.load_event_history(spark, sf0001, f"{tmp_path}/out")) == loaded
+
+
+def test_event_history_keeps_finished_batches(spark, sf0001, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    whole = stream_jobs.load_event_history(spark, sf0001, f"{tmp_path}/whole")
+    write, left = DataFrameWriter.parquet, [3]
+
+    def stops(self, path, *more):
+        left[0] -= 1
+        if left[0] < 0:
+            raise RuntimeError("made up for the test")
+        write(self, path, *more)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stops)
+    with pytest.raises(RuntimeError):
+        stream_jobs.load_event_history(spark, sf0001, f"{tmp_path}/out", rows_per_commit=1)
+    first = {p: p.stat().st_mtime_ns for p in (tmp_path / "out").glob("batch_start=*/*.parquet")}
+    assert len({p.parent for p in first}) == 3
+    left[0] = 10**6
+    again = stream_jobs.load_event_history(spark, sf0001, f"{tmp_path}/out", rows_per_commit=1)
+    assert all(p.stat().st_mtime_ns == t for p, t in first.items()) and _rows(again) == _rows(whole)
