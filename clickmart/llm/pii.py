@@ -27,6 +27,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: The tagger also takes card numbers whose groups are parted by dots.
+_TAGGED_CARD = re.compile(r"[0-9](?:[ .-]?[0-9])+")
+_WORDS = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_|\w")
 
 
@@ -87,19 +90,28 @@ def _shape(token: str) -> str:
     return f"d{min(len(token), 20)}" if "0" <= token[0] <= "9" else token
 
 
-def token_features(text: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
+def _word_before(text: str, at: int) -> str:
+    """The last word before a place, as in "call 555", in lower case."""
+    words = _WORDS.findall(text, max(0, at - 40), at)
+    return words[-1].lower() if words else ""
+
+
+def token_features(text: str, word_before: str = "") -> tuple[list[tuple[int, int]], list[list[str]]]:
     """The tokens of a stretch and the features of each: its shape and its neighbours', whether
-    blanks surround it, and whether it lies in a valid card number."""
+    blanks surround it, whether it lies in a valid card number, how many digits the stretch has,
+    and the word before the stretch."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     shapes = ["^^", "^", *(_shape(text[a:b]) for a, b in tokens), "$", "$$"]
-    cards = [m.span() for m in _CARD.finditer(text) if _is_card(m[0])]
+    cards = [m.span() for m in _TAGGED_CARD.finditer(text) if _is_card(m[0])]
+    size = f"{min(len(_digits(text)), 20)}"
     features = []
     for k, (a, b) in enumerate(tokens):
         before, own, after = shapes[k + 1:k + 4]
         glued = f"{a > 0 and not text[a - 1].isspace()}{b < len(text) and not text[b].isspace()}"
         in_card = any(s <= a and b <= e for s, e in cards)
         features.append([f"0{own}", f"-{before} {own}", f"+{own} {after}", f"<{shapes[k]} {before}", f">{after} {shapes[k + 4]}",
-                         f"g{glued} {own}", f"c{in_card}", "bias"])
+                         f"g{glued} {own}", f"c{in_card}", "bias",
+                         f"w{word_before}", f"w{word_before} {own[0]}", f"n{size} {own}", f"n{size} {shapes[2]}"])
     return tokens, features
 
 
@@ -143,29 +155,31 @@ def train(lines: Iterable[tuple[str, list[Span]]], steps: int = 300, penalty: fl
     examples = []
     for text, spans in lines:
         for a, b in stretches(text):
-            tokens, features = token_features(text[a:b])
+            tokens, features = token_features(text[a:b], _word_before(text, a))
             inside = lambda s, e: next((KINDS.index(k) + 1 for k, x, y in spans if x <= a + s and a + e <= y), 0)
             examples.append((features, [inside(s, e) for s, e in tokens]))
     index = {f: n for n, f in enumerate(sorted({f for features, _ in examples for own in features for f in own}))}
     kinds = len(KINDS) + 1
-    hot = [(np.array([[index[f] for f in own] for own in features]), np.array(labels)) for features, labels in examples]
+    by_size = defaultdict(list)
+    for features, labels in examples:
+        by_size[len(labels)].append(([[index[f] for f in own] for own in features], labels))
+    hot = [tuple(map(np.array, zip(*own))) for size, own in by_size.items() if size]
     weights, moves = np.zeros((len(index), kinds)), np.zeros((kinds, kinds))
     speed = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     for _ in range(steps):
         up = [-penalty * weights, -penalty * moves]
-        for ids, labels in hot:
-            emit = weights[ids].sum(1)
+        for ids, labels in hot:  # stretches of one length: (stretches, tokens, features or labels)
+            emit = weights[ids].sum(2)
             ahead, behind = emit.copy(), np.zeros_like(emit)
-            for k in range(1, len(emit)):
-                ahead[k] += np.logaddexp.reduce(ahead[k - 1][:, None] + moves, axis=0)
-            for k in range(len(emit) - 2, -1, -1):
-                behind[k] = np.logaddexp.reduce(moves + emit[k + 1] + behind[k + 1], axis=1)
-            whole = np.logaddexp.reduce(ahead[-1])
+            for k in range(1, emit.shape[1]):
+                ahead[:, k] += np.logaddexp.reduce(ahead[:, k - 1, :, None] + moves, axis=1)
+            for k in range(emit.shape[1] - 2, -1, -1):
+                behind[:, k] = np.logaddexp.reduce(moves + (emit[:, k + 1] + behind[:, k + 1])[:, None], axis=2)
+            whole = np.logaddexp.reduce(ahead[:, -1], axis=1)[:, None, None]
             gain = np.eye(kinds)[labels] - np.exp(ahead + behind - whole)
-            np.add.at(up[0], ids.ravel(), np.repeat(gain, ids.shape[1], axis=0))
-            if len(emit) > 1:
-                np.add.at(up[1], (labels[:-1], labels[1:]), 1)
-                up[1] -= np.exp(ahead[:-1, :, None] + moves + (emit + behind)[1:, None] - whole).sum(0)
+            np.add.at(up[0], ids.ravel(), np.repeat(gain.reshape(-1, kinds), ids.shape[2], axis=0))
+            np.add.at(up[1], (labels[:, :-1], labels[:, 1:]), 1)
+            up[1] -= np.exp(ahead[:, :-1, :, None] + moves + (emit + behind)[:, 1:, None] - whole[..., None]).sum((0, 1))
         for value, gain, sum_of_squares in zip((weights, moves), up, speed):
             sum_of_squares += gain * gain
             value += 0.5 * gain / np.sqrt(sum_of_squares)
@@ -177,7 +191,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     places, scores, tokens = [], [], []
     for n, text in enumerate(texts):
         for a, b in stretches(text):
-            own, features = token_features(text[a:b])
+            own, features = token_features(text[a:b], _word_before(text, a))
             places.append((n, a))
             tokens.append(own)
             scores.append(tagger.scores(features) if own else np.zeros((0, 1)))

@@ -1,13 +1,18 @@
 """A small labelled table of personal data in text, to train the tagger on.
 
 Every address, number and name in it is made up. Personal data stands in ``{kind|text}``; lines
-without it show numbers that are none.
+without it show numbers that are none. A # stands for any digit: such a line shows a format, and
+is used a few times with other digits.
 """
 
 from __future__ import annotations
 
+import random
 import re
 
+#: How often a line with # is used.
+COPIES = 3
+
 LABELLED = """\
 write to {email|anna.berg@example.com} or call later
 mail {email|j_smith42@mail.example.org}, please
@@ -53,6 +58,40 @@ score 3-1 after 90 minutes
 isbn 978-3-16-148410-0 is a book
 a @ b and c@d are no addresses
 user @anna_b said 5 things
+call {phone|###.###.####} before noon
+my phone is {phone|2##.###.####}, thanks
+phone {phone|##########} or come by
+call me on {phone|6#########} tonight
+mobile {phone|07### ######} is best
+tel {phone|0## #### ####} in London
+ring {phone|0### #### ####} for help
+telephone {phone|0#### ######}, office hours
+fax {phone|0##-#######} works too
+reach us at {phone|1-###-###-####} for free
+hotline {phone|1-8##-###-####} is open
+text {phone|###-###-####} to join
+mobile: {phone|### ### ####}.
+cell {phone|##########}, any time
+whatsapp {phone|### ### ## ##} only
+card {card|4012.8888.8888.1881} was used
+pay by {card|3782.822463.10005} please
+serial ########## is printed below
+serial number ###-###-#### on the back
+serial no ## #### #### of the device
+part number ###.###.#### is in stock
+order ########## was shipped
+invoice ### ### #### is due
+ticket 0## #### #### was closed
+account ########## has no funds
+reference 0### #### #### in the letter
+tracking 1-###-###-#### not found
+model ####.###.### was sold ########## times
+values ### ### #### in the table
+about ########## people and ######### cars
+the code ########## ends here
+timestamp 1######### in the log
+at 0.######## and 1.####### of it
+population ### ### ### in ####
 """
 
 _SPAN = re.compile(r"\{(\w+)\|([^}]*)\}")
@@ -60,8 +99,9 @@ _SPAN = re.compile(r"\{(\w+)\|([^}]*)\}")
 
 def labelled_lines(table: str = LABELLED) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """(text, [(kind, start, end)]) of each line."""
-    out = []
-    for line in table.splitlines():
+    out, digits = [], random.Random(7)
+    for line in (x for x in table.splitlines() for _ in range(COPIES if "#" in x else 1)):
+        line = re.sub("#", lambda _: str(digits.randint(0, 9)), line)
         text, spans, at = "", [], 0
         for m in _SPAN.finditer(line):
             text += line[at:m.start()]

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
+import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -119,6 +122,60 @@ def test_personal_data(spark):
     assert [r.m for r in got][:2] == ["write to <email>.", "call <phone> or <phone>"] and got[7].m is None
 
 
+# Made-up numbers in formats and sentences that the tagger wasn't trained on.
+UNSEEN_LINES = """\
+call 415.555.0134 now
+tel 020 7946 0018 please
+phone 4155550134
+mobile 0151 5550 1234 works
+free call 1-800-555-0199 today
+card 5500.0055.5555.5559 expired
+Ring 0161 496 0753 after work
+fax (030) 5550 1234
+the phone is 2125550136
+tel: 212 555 0187
+!serial number 4155550177 is worn off
+!order no 3035550142
+!invoice 415 555 0134
+!we sold 4155550134 units
+!version 415.555.0134
+!id 0151 5550 1234
+!the code 415-555-0134 is wrong
+!part 555.010.4455 fits"""
+
+
+def test_tagger_on_unseen_lines():
+    tagger = pii.train(labelled_lines())
+    right = found = wanted = 0
+    for line in UNSEEN_LINES.splitlines():
+        text = line.lstrip("!")
+        number = None if line[0] == "!" else re.search(r"[(\d][\d .()-]*\d", text).span()
+        got = [(a, b) for _, a, b, by_pattern in pii.all_spans([text], tagger)[0] if not by_pattern]
+        right, found, wanted = right + (number in got), found + len(got), wanted + (number is not None)
+    assert right / wanted >= 0.9 and right / found >= 0.9
+
+
+def test_best_labels_are_the_best_of_all():
+    draw = np.random.default_rng(3)
+    for size in (1, 2, 4):
+        tagger, scores = pii.Tagger({}, np.zeros((0, 5)), draw.normal(size=(5, 5))), draw.normal(size=(size, 5))
+        value = lambda path: sum(scores[k, x] for k, x in enumerate(path)) + sum(tagger.moves[x, y] for x, y in zip(path, path[1:]))
+        assert tuple(tagger.labels([scores])[0]) == max(itertools.product(range(5), repeat=size), key=value)
+
+
+def test_patterns_equal_plain_searches():
+    draw = random.Random(8)
+    parts = ["a@b.de", "@", ".", "-", " ", "+", "1", "10", "255", "300", "4111 1111 1111 1111", "+49 (30) 5550-1234", "x_y", "é", "4222222222222", "10.0.0.1"]
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 9)))
+        found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        found += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(x) < 256 for x in m[0].split("."))]
+        found += [("card", *m.span()) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 12 <= len(digits(m[0])) <= 19 and pii.luhn(digits(m[0]))]
+        found += [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m[0])) <= 15]
+        assert pii.pattern_spans(text) == sorted(found, key=lambda s: (s[1], pii.KINDS.index(s[0])))
+
+
 def test_lattice_sums_all_segmentations():
     own = lattice.pieces(bpe.model_path())
     words = ["there", "the", "x", "é😀", "in"]
