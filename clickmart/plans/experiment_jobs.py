@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickmart.operators import assignments as asg
 from clickmart.operators import experiment_timeline as tl
 from clickmart.operators import experiments as ev
+from clickmart.operators import persons
 from clickmart.operators import sensitive_readouts as sens
 from clickmart.operators.experiment_mart import MART_COLUMNS, experiment_users
 from clickmart import schemas
@@ -200,3 +201,9 @@ def experiment_revenue_payback(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     revenue = sens.contact_revenue(t.raw_events, t.experiments, t.experiment_assignments, t.contact_charges)
     return sens.revenue_payback(_mart(t), t.experiments, revenue)
+
+
+def person_level_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readout per person instead of per id, with those who saw both arms left out."""
+    t = Tables(spark, base_dir)
+    return persons.person_level_readout(t.raw_events, t.experiments, t.experiment_assignments, _mart(t))

@@ -267,3 +267,38 @@ def test_false_alarms_stay_rare_over_all_days(spark):
         first.alias("first_seen_at"), F.when(hash_of(3) < 300, first).alias("first_click_at"), F.lit(None).cast("timestamp_ntz").alias("first_contact_at"))
     ever = always_valid_readout(users, registry).groupBy("experiment_id").agg(F.max("significant").alias("ever"))
     assert ever.where("ever").count() <= 0.05 * 400 and ever.count() == 400
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_person_level_readout(spark, table):
+    from tests.conftest import data_dir
+
+    con, parent = duck(data_dir(table)), {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for ids in con.execute("SELECT DISTINCT user_id, cookie_id, fingerprint_id FROM raw_events").fetchall():
+        nodes = [(kind, i) for kind, i in enumerate(ids) if i and i != Z.strip("'")]
+        for other in nodes[1:]:
+            parent[root(other)] = root(nodes[0])
+    kept = con.execute(f"WITH {mart_ctes()} SELECT experiment_id, user_id, cookie_id, grp, event_type FROM kept").fetchall()
+    got = {r.experiment_id: tuple(r)[1:] for r in experiment_jobs.person_level_readout(spark, data_dir(table)).collect()}
+    known = {r[0]: r[1:] for r in con.execute("SELECT experiment_id, arms, primary_metric FROM experiments").fetchall()}
+    assert got.keys() == known.keys()
+    for e, (arms, metric) in known.items():
+        persons = {}
+        for own, user, cookie, arm, kind in kept:
+            if own == e:
+                seen = persons.setdefault(root((0, user) if user and user != Z.strip("'") else (1, cookie)), (set(), set()))
+                seen[0].add(arm)
+                seen[1].add(kind)
+        act = {"had_click": "listing_click", "had_contact": "contact_seller"}[metric]
+        c, t = ([act in kinds for own, kinds in persons.values() if own == {arm}] for arm in arms[:2])
+        test = B.ztest(sum(t), len(t), sum(c), len(c))
+        users = len([1 for r in mart_rows(con, "1") if r[0] == e])
+        want = (users, len(persons), sum(len(own) > 1 for own, _ in persons.values()), len(c), len(t),
+                *(test[k] for k in ("rate_control", "rate_treatment", "lift", "z", "p_value")))
+        assert all(close(a, b) for a, b in zip(got[e], want)), (got[e], want)
