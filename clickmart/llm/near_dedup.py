@@ -7,14 +7,16 @@ two bitmaps differ in, the less alike are the sets, which tells high similaritie
 Candidates whose sketches are far apart are dropped. The others gather in loose groups, within
 which the full sets decide every link.
 
-A loose group is never brought together in one task if it is large: it is cut into blocks, and
-each pair of blocks is searched on its own. A search returns a few links that connect what is
-linked, not all pairs.
+In a loose group every member is first compared with one of them, its root. Copies of one text are
+linked by that, and only members that are unlike the root meet the others. A large group is never
+brought together in one task: it is cut into blocks, and pairs of blocks are searched on their own.
+A search returns a few links that connect what is linked, not all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -215,6 +217,47 @@ def _alike_sets(percent: int) -> Callable[[list[str]], Callable[[int, np.ndarray
     return link
 
 
+@lru_cache(maxsize=4)
+def _root_runs(text: str) -> np.ndarray:
+    return word_runs(text)
+
+
+def _alike_texts(percent: int) -> Callable[[Column, Column], Column]:
+    """Whether the sets of two texts have a Jaccard similarity of ``percent`` or more."""
+    @F.arrow_udf("boolean")
+    def alike(texts: pa.Array, others: pa.Array) -> pa.Array:
+        found = []
+        for text, other in zip(texts, others):
+            own, its = word_runs(text.as_py()), _root_runs(other.as_py())
+            both = len(np.intersect1d(own, its, assume_unique=True))
+            found.append(100 * both >= percent * (len(own) + len(its) - both))
+        return pa.array(found, pa.bool_())
+
+    return alike
+
+
+def _with_strangers(texts: DataFrame) -> DataFrame:
+    """Where to compare the members (_group, doc_id, text, runs, near) of groups that have
+    strangers, members not near the root.
+
+    Both kinds are cut into blocks. A block of near members meets each block of strangers, as do
+    those each other; near members never meet for their own sake. With few strangers the rows
+    sent grow in proportion to the group.
+    """
+    sizes = texts.groupBy("_group").agg(*[F.ceil(F.sum(F.when(kind, F.col("runs"))) / BLOCK_RUNS).cast("bigint").alias(name)
+                                          for name, kind in (("_near", F.col("near")), ("_far", ~F.col("near")))]).where("_far > 0")
+    near, far, zero = F.col("_near"), F.col("_far"), F.lit(0).cast("bigint")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("near"), near).otherwise(far))
+    pair = lambda low, high: F.struct(low.alias("low"), high.alias("high"))
+    meets_strangers = F.transform(F.sequence(zero, far - 1), lambda n: pair(own, near + n))
+    meets_near = F.transform(F.sequence(zero, near - 1), lambda n: pair(n, near + own))
+    others = F.filter(F.sequence(zero, far - 1), lambda n: n != own)
+    meets_others = F.transform(others, lambda n: pair(near + F.least(own, n), near + F.greatest(own, n)))
+    places = F.when(F.col("near"), meets_strangers).otherwise(F.concat(meets_near, meets_others))
+    return (texts.join(sizes, "_group").select("_group", "doc_id", "text", F.explode(places).alias("_pair"))
+            .withColumns({"_low": F.col("_pair.low"), "_high": F.col("_pair.high")}))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The groups of documents linked by a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -238,16 +281,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     samples = int(np.prod(band_plan(percent)))
     alike_sketches = _alike_sketches(percent / 100 - _margin(percent, samples), samples)
     loose = component_roots(_search(candidates, "sketch", alike_sketches)).checkpoint()
-    # The members of each loose group, with their whole texts, linked by their full sets.
+    # The members of each loose group, with their whole texts, are first compared with its root.
     members = loose.select("node", "root").unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
-    sized = members.join(alike.select(F.col("doc_id").alias("node"), "runs"), "node")
-    weights = sized.groupBy("root").agg(F.sum("runs").alias("runs")).checkpoint()
-    blocks = F.ceil(F.col("runs") / BLOCK_RUNS).cast("bigint")
-    placed = (members.join(weights, "root").select(F.col("node").alias("doc_id"), F.col("root").alias("_group"), blocks.alias("_blocks")))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(placed, "doc_id")
-    texts = (texts.select("_group", "doc_id", "text", _in_block_pairs(F.col("_blocks")))
-             .withColumns({"_low": F.col("_pair.low"), "_high": F.col("_pair.high")}))
-    roots = component_roots(_search(texts, "text", _alike_sets(percent)))
+    members = members.join(alike.select(F.col("doc_id").alias("node"), "runs"), "node").select(F.col("node").alias("doc_id"), F.col("root").alias("_group"), "runs")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(members, "doc_id").checkpoint()
+    roots = texts.where("doc_id = _group").select("_group", F.col("text").alias("_root_text"))
+    texts = (texts.join(roots, "_group").withColumn("near", _alike_texts(percent)(F.col("text"), F.col("_root_text")))
+             .drop("_root_text").checkpoint())
+    # Those near the root are linked by that. Only the others are compared with all members.
+    links = texts.where("near AND doc_id <> _group").select(F.col("_group").alias("a"), F.col("doc_id").alias("b"))
+    roots = component_roots(links.unionByName(_search(_with_strangers(texts), "text", _alike_sets(percent))))
     named = (alike.select("set_key", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("set_key", F.coalesce("root", "doc_id").alias("component_id")).checkpoint())
     found = signed.where("runs > 0").join(named, "set_key").select("doc_id", F.col("runs").alias("n_shingles"), "component_id")

@@ -202,3 +202,19 @@ def test_exact_deduplication_leaves_no_table(spark, tmp_path):
     assert {t.name for t in spark.catalog.listTables()} == before
     assert sorted((r.doc_id, r.keep_id) for r in decided.collect()) == [(0, 2), (1, 1), (2, 2), (3, 4), (4, 4), (5, 5)]
     assert exact_dedup.DigestIndex(spark, f"{tmp_path}/large", texts=10**9).buckets == 334
+
+
+def test_rows_sent_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    from clickmart.llm import near_dedup
+
+    monkeypatch.setattr(near_dedup, "BLOCK_RUNS", 1000)  # many blocks
+    words, sent = [str(n) for n in range(200)], []
+    search = near_dedup._search
+    monkeypatch.setattr(near_dedup, "_search", lambda rows, value, link: sent.append(rows.count() if value == "text" else 0) or search(rows, value, link))
+    for copies in (100, 400):
+        # Made-up copies with one word changed, and three documents that are near some of these only.
+        texts = [" ".join([*words[:n % 200], f"x{n}", *words[n % 200 + 1:]]) for n in range(copies)]
+        texts += [" ".join([*words[12 * n + 9:], *(f"y{k}" for k in range(12))]) for n in (1, 2)] + ["something else"]
+        got = near_duplicates(table(spark, texts), percent=85).collect()
+        assert {r.component_id for r in got if r.doc_id < copies} == {0} and max(got).component_id == copies + 2
+    assert sent[3] < 5 * max(sent[1], 100)
