@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.operators.staging import sessions_to_events
-from clickmart.plans.common import Tables
+from clickmart.plans.common import Tables, write_named
 from clickmart.schemas import EVENT_COLUMNS, RAW_EVENTS
-from clickmart.sources.storage import lasting_path, matching_paths
+from clickmart.sources.storage import ensure_checkpoint_dir, lasting_path, matching_paths
 from clickmart.sources.tables import append_batch, union_batches
-from clickmart.streaming import counters
+from clickmart.streaming import counters, visits
 from clickmart.streaming.ingest import load_landed_raw_events
 from clickmart.streaming.sources import landed_raw_events
 
@@ -68,6 +68,19 @@ def stream_experiment_monitor(spark: SparkSession, base_dir: str, out_dir: str |
     return counters.run_experiment_monitor(landed_raw_events(spark, base_dir), t.experiments, t.experiment_assignments, out)
 
 
+def stream_visits(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Visits of all trackable visitors, kept current as events stream in.
+
+    Every run writes the visits that have ended, with late events worked in, as the stored table
+    visits; those still open are part of the result only.
+    """
+    out = out_dir or lasting_path(spark, "stream_visits", base_dir)
+    ensure_checkpoint_dir(spark)
+    found = visits.run_visits(landed_raw_events(spark, base_dir), out).checkpoint()
+    write_named(found.where("ended").drop("ended"), "visits")
+    return found.drop("ended")
+
+
 def expand_sessions_to_events(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """Expand flagged sessions into event rows, append them to an events table and return them.
 

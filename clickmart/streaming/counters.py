@@ -23,7 +23,8 @@ from clickmart.streaming.sources import changelog_writer, read_latest, run_avail
 SKETCH_LG_K = 14
 
 
-def _start_changelog(agg: DataFrame, out_dir: str, name: str, once: bool) -> StreamingQuery:
+def start_changelog(agg: DataFrame, out_dir: str, name: str, once: bool) -> StreamingQuery:
+    """Start a query that writes each micro-batch's changed groups to the changelog."""
     w = (agg.writeStream.outputMode("update").foreachBatch(changelog_writer(os.path.join(out_dir, "changelog")))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).queryName(name))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
@@ -38,7 +39,7 @@ def daily_dashboard_counts(stream: DataFrame) -> DataFrame:
 
 def run_daily_dashboard_counts(stream: DataFrame, out_dir: str, once: bool = True) -> DataFrame:
     """Bring the dashboard counters up to date and return the current table."""
-    run_available([_start_changelog(daily_dashboard_counts(stream), out_dir, "daily_dashboard_counts", once)])
+    run_available([start_changelog(daily_dashboard_counts(stream), out_dir, "daily_dashboard_counts", once)])
     keys = ["event_date", *DASHBOARD_DIMS]
     out = read_latest(stream.sparkSession, os.path.join(out_dir, "changelog"), keys)
     return out.select(*keys, *[F.col(c).cast("bigint").alias(c) for c in EVENT_COUNTERS.values()])
@@ -54,7 +55,7 @@ def active_user_sketches(stream: DataFrame, sections=SECTIONS) -> DataFrame:
 
 def run_active_users_approx(stream: DataFrame, out_dir: str, once: bool = True) -> DataFrame:
     """Bring the DAU sketches up to date and return the estimates."""
-    run_available([_start_changelog(active_user_sketches(stream), out_dir, "active_users_approx", once)])
+    run_available([start_changelog(active_user_sketches(stream), out_dir, "active_users_approx", once)])
     out = read_latest(stream.sparkSession, os.path.join(out_dir, "changelog"), ["section", "event_date"])
     return out.select("section", "event_date", F.hll_sketch_estimate("sketch").cast("double").alias("dau_est"))
 
@@ -78,7 +79,7 @@ def run_experiment_monitor(stream: DataFrame, experiments: DataFrame, assignment
     The arms meet the counted visitors, one row each, not the events. Visitors without an
     account or a cookie get spread-out keys there, so they don't share a task.
     """
-    run_available([_start_changelog(visitor_counters(stream, experiments), out_dir, "experiment_monitor", once)])
+    run_available([start_changelog(visitor_counters(stream, experiments), out_dir, "experiment_monitor", once)])
     visitors = read_latest(stream.sparkSession, os.path.join(out_dir, "changelog"), ["experiment_id", "user_id", "cookie_id"])
     return kept_pairs(visitors, experiments, assignments).groupBy("experiment_id", "experiment_group").agg(
         F.countDistinct("analysis_id").cast("bigint").alias("n_users"),

@@ -13,6 +13,7 @@ from clickmart.operators.quality import dedupe_events, rejection_reason
 from clickmart.plans import stream_jobs
 from clickmart.plans.common import Tables
 from tests.compare import normalise
+from tests.fixtures import raw_events
 
 
 def _land(spark, base: str, landing: str, parts: list[tuple[str, str | None]]):
@@ -223,3 +224,32 @@ def test_event_history_keeps_finished_batches(spark, sf0001, tmp_path, monkeypat
     left[0] = 10**6
     again = stream_jobs.load_event_history(spark, sf0001, f"{tmp_path}/out", rows_per_commit=1)
     assert all(p.stat().st_mtime_ns == t for p, t in first.items()) and _rows(again) == _rows(whole)
+
+
+def test_visits_with_late_events_and_restarts(spark, sf001, tmp_path):
+    from clickmart.sources.storage import stored_table
+
+    whole = stream_jobs.stream_visits(spark, sf001, f"{tmp_path}/whole")
+    (tmp_path / "in").mkdir()
+    _land(spark, sf001, f"{tmp_path}/in", PARTS[::-1])  # the oldest events land last
+    files = sorted((tmp_path / "in").glob("raw_events_*.parquet"))
+    for f in files[1:]:
+        f.rename(f"{f}.later")
+    seen = []
+    for f in files:
+        if not f.exists():
+            (tmp_path / "in" / f"{f.name}.later").rename(f)
+        seen.append(_rows(stream_jobs.stream_visits(spark, f"{tmp_path}/in", f"{tmp_path}/out")))
+    assert len(seen[0]) < len(seen[2]) and seen[2] == _rows(whole)
+    assert _rows(stream_jobs.stream_visits(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == seen[2]
+    ended = stored_table(spark, "visits")
+    assert len(seen[2]) - 50 < ended.count() and not set(_rows(ended)) - set(seen[2])
+
+
+def test_pauses_between_visits(spark):
+    from clickmart.streaming.visits import half_hours, visits_from_half_hours
+
+    times = ["10:29:00", "10:59:00", "11:29:00.5", "11:31:00", "12:01:00.000001"]
+    events = raw_events(spark, [dict(event_timestamp=f"2026-04-01 {t}", event_type="page_view", cookie_id="c", event_id=t[:5]) for t in times * 2])
+    got = [(str(r.visit_start.time()), r.n_events, r.ended) for r in visits_from_half_hours(half_hours(events)).orderBy("visit_start").collect()]
+    assert got == [("10:29:00", 2, True), ("11:29:00.500000", 2, True), ("12:01:00.000001", 1, False)]
