@@ -13,12 +13,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from clickmart.plans import dashboard_jobs, experiment_jobs, planning_jobs, quality_jobs, stream_jobs
+from clickmart.plans import dashboard_jobs, experiment_jobs, planning_jobs, quality_jobs, refresh_jobs, stream_jobs
 
 
 def jobs() -> dict:
     found = {}
-    for module in (experiment_jobs, dashboard_jobs, planning_jobs, quality_jobs, stream_jobs):
+    for module in (experiment_jobs, dashboard_jobs, planning_jobs, quality_jobs, refresh_jobs, stream_jobs):
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "").startswith("clickmart.plans"):
                 params = list(inspect.signature(fn).parameters)
