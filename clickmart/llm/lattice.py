@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -19,6 +20,36 @@ START = "▁"
 WHOLE, FIRST, LAST, INNER = 0, 1, 2, 3
 
 
+class Cuts(NamedTuple):
+    """All pieces that occur in a list of words, as steps between places of the joined text."""
+
+    begins: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    gains: np.ndarray
+    owner: np.ndarray
+    #: Of the pieces of the vocabulary; the last steps are characters spelt as bytes.
+    place: np.ndarray
+    ids: np.ndarray
+    spelt: list[tuple[str, bool]]
+    size: int
+
+
+def _ways(starts: np.ndarray, ends: np.ndarray, gains: np.ndarray, roots: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """The log probability of all ways together from a word's root to each place of the text."""
+    alpha = np.full((size + 1, gains.shape[1]), -np.inf)
+    alpha[roots] = 0.0
+    step = ends - roots[owner]
+    order = np.lexsort((ends, step))
+    starts, ends, gains, step = starts[order], ends[order], gains[order], step[order]
+    borders = np.flatnonzero(np.diff(step, prepend=0))
+    for a, b in zip(borders, [*borders[1:], len(step)]):
+        at = np.flatnonzero(np.diff(ends[a:b], prepend=-1))
+        alpha[ends[a + at]] = np.logaddexp.reduceat(alpha[starts[a:b]] + gains[a:b], at, axis=0)
+    return alpha
+
+
 class Pieces:
     """The vocabulary of a sentencepiece model, with an automaton that finds its pieces."""
 
@@ -62,6 +93,32 @@ class Pieces:
         """
         if not words:
             return np.zeros((0, weights.shape[2]))
+        cuts = self._cuts(words, weights)
+        return _ways(cuts.starts, cuts.ends, cuts.gains, cuts.begins, cuts.owner, cuts.size)[cuts.begins + cuts.sizes]
+
+    def expected_pieces(self, words: list[str], times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often pieces are expected, by place: (4, pieces, m), when each word occurs ``times``
+        (words, m) and all its segmentations count by their share under the weights (4, pieces, 1)."""
+        counts = np.zeros((4, self.count, times.shape[1]))
+        if not words:
+            return counts
+        cuts = self._cuts(words, weights)
+        last = cuts.begins + cuts.sizes
+        before = _ways(cuts.starts, cuts.ends, cuts.gains, cuts.begins, cuts.owner, cuts.size)
+        # The ways from a place to its word's end are those of the mirrored text.
+        after = _ways(cuts.size - cuts.ends, cuts.size - cuts.starts, cuts.gains, cuts.size - last, cuts.owner, cuts.size)[::-1]
+        share = np.exp(before[cuts.starts] + cuts.gains + after[cuts.ends] - before[last][cuts.owner]) * times[cuts.owner]
+        found = len(cuts.ids)
+        flat = cuts.place * self.count + cuts.ids
+        for k in range(times.shape[1]):
+            counts[:, :, k] = np.bincount(flat, share[:found, k], 4 * self.count).reshape(4, -1)
+        for (character, ends_word), own in zip(cuts.spelt, share[found:]):
+            ids = self.byte[list(character.encode("utf-8", "replace"))]
+            np.add.at(counts[INNER], ids[:-1], own)
+            counts[LAST if ends_word else INNER, ids[-1]] += own
+        return counts
+
+    def _cuts(self, words: list[str], weights: np.ndarray) -> Cuts:
         text = "\n".join([START + w.replace(START, "_").replace("\n", " ") for w in words]) + "\n"
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         begins = np.cumsum(sizes + 1) - sizes - 1
@@ -75,22 +132,13 @@ class Pieces:
         gains = weights[place, ids]
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         odd = [k for c in np.unique(codes) if c != 10 and chr(c) not in self.characters for k in np.flatnonzero(codes == c)]
+        spelt = [(text[k], bool(k + 1 == begins[word[k]] + sizes[word[k]])) for k in odd]
         if odd:
             at = np.array(odd)
-            own = np.array([self._spelt(text[k], k + 1 == begins[word[k]] + sizes[word[k]], weights) for k in odd])
+            own = np.array([self._spelt(*s, weights) for s in spelt])
             starts, ends, gains = np.concatenate([starts, at]), np.concatenate([ends, at + 1]), np.concatenate([gains, own])
             owner = np.concatenate([owner, word[at]])
-        # alpha[p]: log probability of all ways to reach position p of the text.
-        alpha = np.full((len(text) + 1, weights.shape[2]), -np.inf)
-        alpha[begins] = 0.0
-        step = ends - begins[owner]
-        order = np.lexsort((ends, step))
-        starts, ends, gains, step = starts[order], ends[order], gains[order], step[order]
-        borders = np.flatnonzero(np.diff(step, prepend=0))
-        for a, b in zip(borders, [*borders[1:], len(step)]):
-            at = np.flatnonzero(np.diff(ends[a:b], prepend=-1))
-            alpha[ends[a + at]] = np.logaddexp.reduceat(alpha[starts[a:b]] + gains[a:b], at, axis=0)
-        return alpha[begins + sizes]
+        return Cuts(begins, sizes, starts, ends, gains, owner, place, ids, spelt, len(text))
 
     def _spelt(self, character: str, ends_word: bool, weights: np.ndarray) -> np.ndarray:
         ids = self.byte[list(character.encode("utf-8", "replace"))]

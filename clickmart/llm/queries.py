@@ -57,7 +57,7 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model scores of all documents, learned from four fifths of them."""
     held_out = fold(5) == 1
-    scores = lm_score.score_texts(documents(spark, base_dir), ~held_out)
+    scores = lm_score.score_texts(documents(spark, base_dir), ~held_out, kind_col="lang")
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

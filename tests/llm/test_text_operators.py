@@ -201,6 +201,35 @@ def test_lattice_sums_all_segmentations():
         assert 2.718281828459045 ** log == pytest.approx(ways("▁" + word), rel=1e-9)
 
 
+def test_expected_pieces_are_those_of_all_segmentations():
+    own = lattice.pieces(bpe.model_path())
+    words = ["there", "x", "é😀", "in"]
+    times = np.array([[2.0, 0], [1, 1], [3, 1], [0, 5]])
+    weights = lattice.log_weights(own.count_pieces([*words, "the"], np.ones(5))[:, :, None])
+
+    def cuts(word, at=0):
+        """Each segmentation: its log weight and its (place, piece) pairs."""
+        if at == len(word):
+            yield 0.0, []
+        for end in range(at + 1, len(word) + 1):
+            place = (lattice.WHOLE if end == len(word) else lattice.FIRST) if at == 0 else (lattice.LAST if end == len(word) else lattice.INNER)
+            piece = own.automaton.get(word[at:end], None)
+            if piece is None and end > at + 1:
+                continue
+            spelt = own.byte[list(word[at].encode())]
+            step = [(place, piece)] if piece is not None else [*[(lattice.INNER, i) for i in spelt[:-1]], (place, spelt[-1])]
+            for log, rest in cuts(word, end):
+                yield log + sum(weights[p, i, 0] for p, i in step), step + rest
+
+    expected = np.zeros((4, own.count, 2))
+    for word, often in zip(words, times):
+        found = [(np.exp(log), steps) for log, steps in cuts("▁" + word)]
+        for share, steps in found:
+            for place, piece in steps:
+                expected[place, piece] += often * share / sum(s for s, _ in found)
+    assert np.allclose(own.expected_pieces(words, times, weights), expected)
+
+
 def test_languages(spark):
     # Made-up sentences in two languages.
     english, german = "the house and the garden with the trees", "das haus und der garten mit den bäumen"
@@ -240,3 +269,26 @@ def test_word_scores(spark):
         assert got[n].base_score == pytest.approx(sum(log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in own))
         assert got[n].score < 0
     assert lm_score.score_texts(rows(spark, texts).limit(0), F.lit(True)).count() == 0
+
+
+def test_held_out_texts_are_likelier_than_under_the_word_model(spark):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = lm_score.score_texts(docs, ~held, kind_col="lang").where(held)
+    found = scores.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
+    assert found[0] > found[1]
+
+
+def test_a_text_s_score_is_the_mean_over_kinds(spark):
+    # Made-up texts of two kinds; one has none, and a repeated row counts twice.
+    docs = spark.createDataFrame([(1, "aa bb aa", "x"), (2, "cc dd", "y"), (3, "aa", None), (4, "aa bb", None), (4, "aa bb", None), (5, "w" * 100_000, "y")],
+                                 "doc_id int, text string, kind string")
+    got = {r.doc_id: r for r in lm_score.score_texts(docs, F.col("doc_id") < 4, kind_col="kind").collect()}
+    assert got[4].n_tokens == 6 and all(r.score < 0 for r in got.values())
+    ending = 3.5 / 10
+    # Each kind has seen "aa" 2 of 3, 0 of 2 and (all texts) 3 of 6 times; new words' pieces add little.
+    likely = sum(ending * (1 - ending) * max(n - lm_score.DISCOUNT, 0) / size for n, size in ((2, 3), (0, 2), (3, 6))) / 3
+    assert likely < 10 ** got[3].score < 1.5 * likely
