@@ -134,7 +134,7 @@ class PieceTable(dict):
             if ids[0] == self.known[SPACE]:
                 blanks, ids = blanks + 1, ids[1:]
         run = []
-        for size, piece in self.runs:  # blanks merge last, and the longest run wins
+        for size, piece in self.runs if blanks else ():  # blanks merge last, and the longest run wins
             run += [piece] * (blanks // size)
             blanks %= size
         out = np.array(run + ids, dtype="<i4").tobytes()
@@ -156,6 +156,16 @@ def piece_table(path: str) -> PieceTable:
     return PieceTable(path)
 
 
+def _ids(texts: pa.Array, path: str, end_id: bool) -> pa.Array:
+    """The token ids of each text, those of a NULL text being none."""
+    table = piece_table(path)
+    tail = np.array([table.end_id] * end_id, dtype="<i4").tobytes()
+    found = [table.encode(x.as_py() or "") + tail for x in texts]
+    offsets = np.cumsum([0] + [len(x) // 4 for x in found])
+    flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
+
+
 def encode(text: Column, path: str | None = None, end_id: bool = False) -> Column:
     """The token ids of whole texts, array<int>, as the sentencepiece library gives them.
 
@@ -164,12 +174,7 @@ def encode(text: Column, path: str | None = None, end_id: bool = False) -> Colum
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        table = piece_table(model_path(path))
-        tail = np.array([table.end_id] * end_id, dtype="<i4").tobytes()
-        found = [table.encode(x.as_py() or "") + tail for x in texts]
-        offsets = np.cumsum([0] + [len(x) // 4 for x in found])
-        flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
+        return _ids(texts, model_path(path), end_id)
 
     return ids(text)
 
@@ -190,25 +195,45 @@ def _piece_bytes(path: str) -> pa.Array:
     return pa.array([of(i) for i in range(model.get_piece_size())], pa.large_binary())
 
 
+def _texts(lists: pa.Array, path: str) -> pa.Array:
+    """The text of each list of token ids."""
+    table = _piece_bytes(path)
+    lists = lists.fill_null([]) if lists.null_count else lists
+    token = lists.offsets.to_numpy().astype(np.int64)
+    flat = lists.values.slice(token[0], token[-1] - token[0])
+    taken = table.take(flat)
+    _, offsets, data = taken.buffers()
+    at = np.frombuffer(offsets, np.int64)[taken.offset:][token - token[0]] if len(flat) else np.zeros(len(token), np.int64)
+    whole = memoryview(data) if data else b""
+    out = []
+    for a, b in zip(at.tolist(), at[1:].tolist()):
+        one = bytes(whole[a:b])
+        # The blank before the first word was put there by the encoder.
+        out.append((one[1:] if one[:1] == b" " else one).decode("utf-8", "replace"))
+    return pa.array(out, pa.string())
+
+
 def decode(ids: Column, path: str | None = None) -> Column:
     """The texts of token ids, string. NULL ids count as none; bytes that form no UTF-8 text
     become replacement characters."""
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        table = _piece_bytes(model_path(path))
-        lists = lists.fill_null([]) if lists.null_count else lists
-        token = lists.offsets.to_numpy().astype(np.int64)
-        flat = lists.values.slice(token[0], token[-1] - token[0])
-        taken = table.take(flat)
-        _, offsets, data = taken.buffers()
-        at = np.frombuffer(offsets, np.int64)[taken.offset:][token - token[0]] if len(flat) else np.zeros(len(token), np.int64)
-        whole = memoryview(data) if data else b""
-        out = []
-        for a, b in zip(at.tolist(), at[1:].tolist()):
-            one = bytes(whole[a:b])
-            # The blank before the first word was put there by the encoder.
-            out.append((one[1:] if one[:1] == b" " else one).decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        return _texts(lists, model_path(path))
 
     return text(ids)
+
+
+def encode_and_decode(text: Column, path: str | None = None, end_id: bool = False) -> Column:
+    """The token ids of whole texts and what these ids decode to, struct<ids, text>.
+
+    The same as :func:`encode` and then :func:`decode`. With those two, Spark encodes every text
+    once for the ids and again for decoding them; here both come from one encoding.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, model_path(path), end_id)
+        return pa.StructArray.from_arrays([ids, _texts(ids, model_path(path))], ["ids", "text"])
+
+    return both(text)

@@ -30,10 +30,10 @@ def fold(parts: int, id_col: str = "doc_id") -> Column:
 
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subword ids of every document with an end id, and what they decode to, as digests."""
-    ids = documents(spark, base_dir).select("doc_id", bpe.encode(F.col("text"), end_id=True).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = documents(spark, base_dir).select("doc_id", bpe.encode_and_decode(F.col("text"), end_id=True).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2(F.col("coded.text"), 256).alias("decoded_sha256"))
 
 
 def deduplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickmart.llm import bpe, chat, language, lattice, lm_score, merkle, pii
 from clickmart.llm.numbering import with_next_row
 from clickmart.llm.pii_lines import labelled_lines
+from clickmart.llm.queries import encode_documents
 
 # Made-up texts with odd white space, control strings and letters of several scripts.
 TEXTS = ["", " ", "\n\n  a", "The end.\nThe  end.", "<s> </s> ▁x", "é😀 你好 ıß", "a" * 5000, "<|end|> <\\|turn|> \\", "1 2  3   4", None]
@@ -75,6 +76,15 @@ def test_subword_ids_are_the_library_s(spark):
     for n, text in enumerate(texts):
         ids = model.encode(text or "") + [model.eos_id()]
         assert got[n] == (ids, model.decode(ids))
+    both = rows(spark, texts).select("doc_id", bpe.encode_and_decode(F.col("text"), end_id=True).alias("coded"))
+    assert {r.doc_id: tuple(r.coded) for r in both.collect()} == got
+
+
+def test_documents_are_encoded_once(spark, tmp_path, capsys):
+    rows(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    encode_documents(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
 
 
 def test_fingerprints_locate_edits(spark):
