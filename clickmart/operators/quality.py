@@ -71,13 +71,13 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     Ties on ingested_at go to the least (event_timestamp, session_id, event_type), and any
     remaining tie to the least of the other columns in table order (NULL first), so the
     choice never depends on task order. Only duplicates are removed; invalid values and
-    NULLs stay. min_by is combined map-side, so a key's copies meet in one task only once.
+    NULLs stay. The minimum is combined map-side, so a key's copies meet in one task only once.
+    The ordering holds all columns, so the least one is the row, which is shuffled only once.
     """
-    cols = [c for c in events.columns]
     first = ["ingested_at", "event_timestamp", "session_id", "event_type"]
-    order = F.struct(*first, *[c for c in cols if c not in first and c != "event_id"])
-    best = F.min_by(F.struct(*cols), order).alias("_row")
-    return events.groupBy("event_id").agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    order = F.struct(*first, *[c for c in events.columns if c not in first and c != "event_id"])
+    least = events.groupBy("event_id").agg(F.min(order).alias("_row"))
+    return least.select(*[F.col(c if c == "event_id" else f"_row.{c}").alias(c) for c in events.columns])
 
 
 def late_arrival_report(events: DataFrame) -> DataFrame:

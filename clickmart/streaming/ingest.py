@@ -55,7 +55,8 @@ def start_raw_event_loader(stream: DataFrame, events_path: str, quarantine_path:
 
 def deduplicated_events(spark: SparkSession, events_path: str) -> DataFrame:
     """One row per event_id loaded so far: the copy that arrived first."""
-    return read_changelog(spark, events_path, lambda log: dedupe_events(log.select(*RAW_EVENT_COLUMNS)))
+    found = read_changelog(spark, events_path, lambda log: dedupe_events(log.select(*RAW_EVENT_COLUMNS)), reduced=True)
+    return found.select(*RAW_EVENT_COLUMNS)
 
 
 def load_landed_raw_events(stream: DataFrame, out_dir: str, deduplicate: bool = False) -> tuple[DataFrame, DataFrame]:

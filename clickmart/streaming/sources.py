@@ -65,12 +65,15 @@ def _numbers(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(os.path.basename(os.path.dirname(p)).partition("=")[2]) for p, _ in done)
 
 
-def read_changelog(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame],
+                   reduced: bool = False) -> DataFrame:
     """The current table of a changelog: ``reduce`` applied to all its rows, each with the
     number of its ``_batch``.
 
     After every ``MERGE_AFTER`` micro-batches the reduced rows are stored too, and later reads
     start from there, so reading takes no longer the more micro-batches there have been.
+    ``reduced`` tells that each micro-batch was written reduced in the same way: a lone one is
+    then the table already, and is returned as stored.
     """
     merged = os.path.join(path, "merged")
     last = max(_numbers(spark, merged), default=-1)
@@ -86,7 +89,7 @@ def read_changelog(spark: SparkSession, path: str, reduce: Callable[[DataFrame],
     if len(new) >= MERGE_AFTER:
         reduce(rows()).write.mode("overwrite").parquet(os.path.join(merged, f"_batch={new[-1]}"))
         last, new = new[-1], []
-    return reduce(rows())
+    return rows() if reduced and len(new) + (last >= 0) == 1 else reduce(rows())
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

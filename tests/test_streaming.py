@@ -171,6 +171,20 @@ def test_copies_in_any_order_over_many_batches(spark, sf0001, tmp_path, monkeypa
     assert len(list((tmp_path / "out" / "events" / "merged").glob("_batch=*"))) == 2
 
 
+def test_first_load_is_deduplicated_once(spark, sf0001, tmp_path, capsys):
+    """The stored rows of a first load are distinct, so reading them shuffles nothing."""
+    raw = Tables(spark, sf0001).raw_events
+    late = raw.withColumn("ingested_at", F.expr("ingested_at + INTERVAL 3 DAYS"))
+    late.unionByName(raw).write.parquet(f"{tmp_path}/in/raw_events_0.parquet")
+    want = _rows(dedupe_events(raw.where(rejection_reason().isNull())))
+    first = stream_jobs.stream_ingest_raw_events(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    first.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert _rows(first) == want
+    late.write.parquet(f"{tmp_path}/in/raw_events_1.parquet")
+    assert _rows(stream_jobs.stream_ingest_raw_events(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == want
+
+
 def test_event_history_takes_in_late_rows(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     t.sessions.write.parquet(f"{tmp_path}/in/sessions.parquet")
