@@ -14,11 +14,11 @@ theirs in a join, in which no word can be hot.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ from clickmart.sources.storage import ensure_checkpoint_dir
 
 #: A word of at most 64 bytes with at least this share of all words is frequent.
 FREQUENT_SHARE = 2.0**-17
-_COUNTED_WORDS = 500_000
+#: Bytes of text that are cut into words at once.
+_BYTES_AT_ONCE = 2**24
 _WORDS_AT_ONCE = 5000
 #: The most frequent kinds of text have weights of their own; all texts together are one more kind.
 MAX_KINDS = 15
@@ -43,11 +44,27 @@ _SHARED_PIECES = 300
 END = ""
 
 
-def words_of(text: str | None) -> list[str]:
-    """A text's words between ASCII white space, A-Z in lower case."""
-    # Bytes know ASCII letters and white space only.
-    words = b"\n".join((text or "").encode("utf-8", "replace").lower().split()).decode()
-    return words.split("\n") if words else []
+def _words(texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.ndarray]]:
+    """The words of texts between ASCII white space, A-Z in lower case, and an end for each text.
+
+    Some texts come at once: the first, the one after the last, words that have no repeats, and for
+    each word of these texts the number of its text, from the first, and its place among those words.
+    """
+    texts = pc.fill_null(texts, "")
+    parts = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _BYTES_AT_ONCE
+    borders = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
+    for first, end in zip(borders, [*borders[1:], len(texts)]):
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(first, end - first)))
+        found = lists.flatten().dictionary_encode()
+        text = np.repeat(np.arange(end - first), pc.list_value_length(lists).to_numpy())
+        place, words = found.indices.to_numpy(), found.dictionary
+        # White space at the start or end of a text leaves an empty word beside it.
+        if (empty := words.index(END).as_py()) >= 0:
+            kept = np.flatnonzero(place != empty)
+            text, place = text[kept], place[kept]
+        else:
+            empty, words = len(words), pa.concat_arrays([words, pa.array([END])])
+        yield first, end, words, np.concatenate([text, np.arange(end - first)]), np.concatenate([place, np.full(end - first, empty)])
 
 
 def _counted(docs: DataFrame, kinds: int) -> DataFrame:
@@ -55,22 +72,13 @@ def _counted(docs: DataFrame, kinds: int) -> DataFrame:
     (text, kind), where kind is 1 to ``kinds``, 0 for another kind and NULL outside training."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here = defaultdict(Counter)
-
-        def out() -> pa.RecordBatch:
-            word = [w for own in here.values() for w in own]
-            kind = [k for k, own in here.items() for _ in own]
-            times = [n for own in here.values() for n in own.values()]
-            here.clear()
-            return pa.RecordBatch.from_arrays([pa.array(word, pa.string()), pa.array(kind, pa.int32()), pa.array(times, pa.int64())],
-                                              names=["word", "kind", "times"])
-
         for batch in batches:
-            for text, kind in zip(batch.column(0), batch.column(1).to_pylist()):
-                here[kind].update([*words_of(text.as_py()), END])
-                if sum(map(len, here.values())) > _COUNTED_WORDS:
-                    yield out()
-        yield out()
+            kinds_of = pc.fill_null(batch.column(1), -1).to_numpy()
+            for first, end, words, text, place in _words(batch.column(0)):
+                found, times = np.unique((kinds_of[first:end][text] + 1) * len(words) + place, return_counts=True)
+                kind = found // len(words) - 1
+                yield pa.RecordBatch.from_arrays([words.take(pa.array(found % len(words))), pa.array(kind, pa.int32(), mask=kind < 0), pa.array(times)],
+                                                 names=["word", "kind", "times"])
 
     of = lambda which: F.sum(F.when(which, F.col("times")).otherwise(0))
     return (docs.select("text", "kind").mapInArrow(count, "word string, kind int, times bigint").groupBy("word")
@@ -165,35 +173,29 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         "word", "everywhere", (times[0] > 0).cast("bigint").alias("known"),
         (F.log10(times[0] + 0.5) - F.lit(float(room))).alias("base"), lattice("word", "times").alias("model")).checkpoint()
     rows = scored.where((F.col("everywhere") >= max(1, everywhere * FREQUENT_SHARE)) & (F.octet_length("word") <= 64)).drop("everywhere").toPandas()
-    frequent = {END: 0} | {w: n + 1 for n, w in enumerate(rows["word"])}
-    # Of each frequent word: one, whether it is known, and its scores.
+    frequent = pa.array([END, *rows["word"]], pa.string())
+    # Of each frequent word: one, whether it is known, and its scores. The last row is for the other words.
     scores = np.array([[1, ends > 0, np.log10(ends + 0.5) - room, *[np.log10(ending)] * (kinds + 1)],
-                       *[[1, k, b, *m] for k, b, m in zip(rows["known"], rows["base"], rows["model"])]], float)
+                       *[[1, k, b, *m] for k, b, m in zip(rows["known"], rows["base"], rows["model"])], [0] * (kinds + 4)], float)
     shared = spark.sparkContext.broadcast((frequent, scores))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, scores = shared.value[0].get, shared.value[1]
+        frequent, scores = shared.value
         for batch in batches:
-            doc, word, times, sums = [], [], [], []
-            for n, text in enumerate(batch.column(1)):
-                rare, places, often = 0, [], []
-                for w, t in Counter([*words_of(text.as_py()), END]).items():
-                    if (place := known(w)) is None:
-                        word.append(w)
-                        times.append(t)
-                        rare += 1
-                    else:
-                        places.append(place)
-                        often.append(t)
-                own = (np.array(often, float) @ scores[places]).tolist()
-                doc += [n] * (rare + 1)
-                sums += [None] * rare + [own]
-                # No word has a blank: this row meets no other in the join.
-                word.append(f" {batch.column(0)[n]}")
-                times.append(0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc, pa.int64())), pa.array(word, pa.string()), pa.array(times, pa.int64()),
-                 pa.array(sums, pa.list_(pa.float64()))], names=["doc_id", "word", "times", "sums"])
+            for first, end, words, text, place in _words(batch.column(1)):
+                known = pc.fill_null(pc.index_in(words, frequent), -1).to_numpy()
+                own = np.stack([np.bincount(text, column[known][place], end - first) for column in scores.T], 1)
+                rare = np.flatnonzero(known[place] < 0)
+                found, times = np.unique(text[rare] * len(words) + place[rare], return_counts=True)
+                doc_id = batch.column(0).slice(first, end - first)
+                # No word has a blank: the rows with a text's sums meet no other in the join.
+                word = pa.concat_arrays([words.take(pa.array(found % len(words))), pa.array([f" {n}" for n in doc_id], pa.string())])
+                is_rare = np.arange(len(word)) < len(found)
+                sums = pa.ListArray.from_arrays(pa.array(np.maximum(np.arange(len(word) + 1) - len(found), 0) * own.shape[1], pa.int32()),
+                                                pa.array(own.ravel()), mask=pa.array(is_rare))
+                yield pa.RecordBatch.from_arrays(
+                    [doc_id.take(pa.array(np.concatenate([found // len(words), np.arange(end - first)]))), word,
+                     pa.array(np.concatenate([times, np.zeros(end - first, np.int64)])), sums], names=["doc_id", "word", "times", "sums"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = docs.select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, word string, times bigint, sums array<double>")

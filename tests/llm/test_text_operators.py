@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -240,6 +241,33 @@ def test_expected_pieces_are_those_of_all_segmentations():
     assert np.allclose(own.expected_pieces(words, times, weights), expected)
 
 
+def test_ordinary_words_need_no_log_space(monkeypatch):
+    own = lattice.pieces(bpe.model_path())
+    # The last two are made up: too unlikely for a float, and spelt as bytes.
+    words = ["there", "the", "é😀", "there" * 60, "😀🤖" * 40]
+    weights = lattice.log_weights(own.count_pieces(words, np.ones(5))[:, :, None])
+    got, pieces = own.log_probabilities(words, weights), own.expected_pieces(words, np.ones((5, 1)), weights)
+    monkeypatch.setattr(lattice, "_RANGE", -1)
+    assert np.isfinite(got).all() and np.allclose(own.log_probabilities(words, weights), got)
+    assert np.allclose(own.expected_pieces(words, np.ones((5, 1)), weights), pieces)
+    monkeypatch.undo()
+    monkeypatch.setattr(np, "logaddexp", None)
+    assert np.array_equal(own.log_probabilities(words[:3], weights), got[:3])
+
+
+def test_words_of_many_texts_at_once(monkeypatch):
+    # Made-up texts with all kinds of white space; \x1c and the no-break space don't part words.
+    texts = ["The cat the", None, "", " \t", "\x0bÉ é\r\n", "a" * 50, "x\x1cy\u00a0z X"]
+    plain = [sorted([*(w.decode() for w in (t or "").encode().lower().split()), ""]) for t in texts]
+    for size in (1, 20, 2**24):
+        monkeypatch.setattr(lm_score, "_BYTES_AT_ONCE", size)
+        got = [[] for _ in texts]
+        for first, _, words, text, place in lm_score._words(pa.array(texts)):
+            for n, w in zip(text, words.take(pa.array(place)).to_pylist()):
+                got[first + n].append(w)
+        assert [*map(sorted, got)] == plain
+
+
 def test_languages(spark):
     # Made-up sentences in two languages.
     english, german = "the house and the garden with the trees", "das haus und der garten mit den bäumen"
