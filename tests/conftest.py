@@ -12,21 +12,23 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+#: One for all test folders of a run: they share the session, and new sessions keep its first settings.
+SCRATCH = tempfile.mkdtemp(prefix="clickmart-tests-")
+
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="clickmart-tests-")
     session = (SparkSession.builder.master("local[8]")
                .appName("clickmart-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+               .config("spark.checkpoint.dir", os.path.join(SCRATCH, "checkpoints"))
+               .config("spark.sql.warehouse.dir", os.path.join(SCRATCH, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd-checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(SCRATCH, "rdd-checkpoints"))
     yield session
     session.stop()
 
